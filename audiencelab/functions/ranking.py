@@ -27,6 +27,7 @@ def global_row_number(
     out: str = "row_number",
     total_out: str | None = None,
     ranges: int | None = None,
+    bucket: Column | None = None,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order_by`` order.
 
@@ -35,18 +36,26 @@ def global_row_number(
     ``group`` the numbering restarts for every value of that column; meant
     for a handful of groups (a population label, a metric name).  With
     ``total_out`` the size of the row's group is added as well.
+
+    ``bucket``, when given, must be a deterministic column that never
+    decreases along ``order_by`` and takes a bounded number of values (for
+    example a prefix of a uniform hash); rows are then grouped by it
+    directly.  Without it, rows are range-partitioned on the whole key and
+    the assignment is frozen with a reliable checkpoint, because range bounds
+    come from sampling and a recomputed stage could otherwise move rows.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = ([F.col(group)] if group else []) + list(order_by)
-    # Range-partition on the whole key, then freeze which range each row is in:
-    # range bounds come from sampling, so a recomputed stage could move rows.
-    ranged = (
-        df.repartitionByRange(n_ranges, *keys)
-        .withColumn("_range", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    if bucket is not None:
+        ranged = df.withColumn("_range", bucket)
+    else:
+        ensure_checkpoint_dir(spark)
+        n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keys = ([F.col(group)] if group else []) + list(order_by)
+        ranged = (
+            df.repartitionByRange(n_ranges, *keys)
+            .withColumn("_range", F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
     gcols = [group] if group else []
     counts = ranged.groupBy(*gcols, "_range").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*gcols).orderBy("_range").rowsBetween(
@@ -55,7 +64,7 @@ def global_row_number(
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     if total_out:
         offsets = offsets.withColumn(total_out, F.sum("_n").over(Window.partitionBy(*gcols)))
-    # At most (ranges + groups) rows: bounded by a parameter, safe to broadcast.
+    # At most (ranges or bucket values) x groups rows: bounded, safe to broadcast.
     offsets = F.broadcast(offsets.drop("_n"))
     inside = Window.partitionBy(*gcols, "_range").orderBy(*order_by)
     return (
