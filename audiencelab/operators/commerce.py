@@ -30,6 +30,14 @@ from audiencelab.functions.trends import label_periods, latest_struct
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout")
 ALL_CUSTOMERS = "All customers"
 
+# Scalar columns that order exact-key copies of an event (then the nested ones).
+COPY_ORDER = (
+    "transaction_id", "purchase_revenue_usd", "total_item_quantity", "ga_session_id",
+    "ga_session_number", "event_source", "event_medium", "event_campaign", "page_location",
+    "event_date", "user_id", "device_category", "country", "first_touch_source",
+    "first_touch_medium", "first_touch_campaign",
+)
+
 FLAT_EVENT_COLUMNS = (
     "event_id",
     "session_key",
@@ -92,9 +100,7 @@ def flatten_events(raw: DataFrame) -> DataFrame:
         F.col("device.operating_system").alias("_os"),
     )
     copies = Window.partitionBy("user_pseudo_id", "event_timestamp", "event_name").orderBy(
-        "event_date", "user_id", "_params", "_os", "device_category", "country",
-        "first_touch_source", "first_touch_medium", "first_touch_campaign",
-        "transaction_id", "purchase_revenue_usd", "total_item_quantity", "items",
+        *COPY_ORDER, "_os", "_params", "items"
     )
     seq = F.row_number().over(copies)
     return flat.select(
