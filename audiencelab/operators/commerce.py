@@ -30,12 +30,9 @@ from audiencelab.functions.trends import label_periods, latest_struct
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout")
 ALL_CUSTOMERS = "All customers"
 
-# Scalar columns that order exact-key copies of an event (then the nested ones).
+# Raw columns that order the copies of an event sharing user, time and name.
 COPY_ORDER = (
-    "transaction_id", "purchase_revenue_usd", "total_item_quantity", "ga_session_id",
-    "ga_session_number", "event_source", "event_medium", "event_campaign", "page_location",
-    "event_date", "user_id", "device_category", "country", "first_touch_source",
-    "first_touch_medium", "first_touch_campaign",
+    "ecommerce", "event_params", "event_date", "user_id", "device", "geo", "traffic_source", "items",
 )
 
 FLAT_EVENT_COLUMNS = (
@@ -70,10 +67,27 @@ def flatten_events(raw: DataFrame) -> DataFrame:
 
     ``event_id`` is ``user-micros-name-n`` where ``n`` numbers rows sharing the
     first three parts.  Copies are numbered in the order of all their other
-    columns, so a recomputed task numbers them the same way.
+    columns, so a recomputed task numbers them the same way.  This is the
+    one shuffle of the full event rows; everything else reads this table.
     """
+    # Number copies sharing (user, micros, name) on the raw rows, before any
+    # parsing, so the parsing runs in parallel after the shuffle.
+    copies = Window.partitionBy("user_pseudo_id", "event_timestamp", "event_name").orderBy(*COPY_ORDER)
+    numbered = raw.withColumn("_copy", F.row_number().over(copies))
     params = F.col("event_params")
-    flat = raw.select(
+    return numbered.select(
+        F.concat_ws(
+            "-",
+            "user_pseudo_id",
+            F.col("event_timestamp").cast("string"),
+            "event_name",
+            F.col("_copy").cast("string"),
+        ).alias("event_id"),
+        F.concat(
+            F.col("user_pseudo_id"),
+            F.lit("."),
+            event_param(params, "ga_session_id", "int_value").cast("string"),
+        ).alias("session_key"),
         parse_shard_date("event_date").alias("event_date"),
         F.timestamp_micros("event_timestamp").alias("event_ts"),
         "event_timestamp",
@@ -95,26 +109,6 @@ def flatten_events(raw: DataFrame) -> DataFrame:
         F.col("ecommerce.purchase_revenue_in_usd").alias("purchase_revenue_usd"),
         F.col("ecommerce.total_item_quantity").alias("total_item_quantity"),
         "items",
-        # Kept only to order exact copies deterministically.
-        F.col("event_params").alias("_params"),
-        F.col("device.operating_system").alias("_os"),
-    )
-    copies = Window.partitionBy("user_pseudo_id", "event_timestamp", "event_name").orderBy(
-        *COPY_ORDER, "_os", "_params", "items"
-    )
-    seq = F.row_number().over(copies)
-    return flat.select(
-        F.concat_ws(
-            "-",
-            "user_pseudo_id",
-            F.col("event_timestamp").cast("string"),
-            "event_name",
-            seq.cast("string"),
-        ).alias("event_id"),
-        F.concat(F.col("user_pseudo_id"), F.lit("."), F.col("ga_session_id").cast("string")).alias(
-            "session_key"
-        ),
-        *[c for c in FLAT_EVENT_COLUMNS if c not in ("event_id", "session_key")],
     )
 
 
