@@ -1,0 +1,96 @@
+"""Every query that DuckDB SQL can state is compared with that SQL, row for row."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import os
+
+import duckdb
+import pytest
+
+from audiencelab.operators import commerce_sql as CS
+from audiencelab.operators import content_sql as ES
+from audiencelab.plans import commerce_jobs as cj
+from audiencelab.plans import content_jobs as ej
+from audiencelab.plans import reporting_jobs as rj
+
+CASES = {
+    "event_param_lookup": (cj.event_param_lookup, CS.EVENT_PARAM_LOOKUP_SQL),
+    "placeholder_flags": (cj.placeholder_flags, CS.PLACEHOLDER_FLAGS_SQL),
+    "clean_label_values": (cj.clean_label_values, CS.CLEAN_LABEL_VALUES_SQL),
+    "week_start_dates": (cj.week_start_dates, CS.WEEK_START_DATES_SQL),
+    "channel_grouping": (cj.channel_grouping, CS.CHANNEL_GROUPING_SQL),
+    "read_event_shards": (cj.read_event_shards, CS.READ_EVENT_SHARDS_SQL),
+    "dedupe_purchases": (cj.dedupe_purchases, CS.DEDUPE_PURCHASES_SQL),
+    "explode_items": (cj.explode_items, CS.EXPLODE_ITEMS_SQL),
+    "build_sessions": (cj.build_sessions, CS.BUILD_SESSIONS_SQL),
+    "funnel_daily": (cj.funnel_daily, CS.FUNNEL_DAILY_SQL),
+    "channel_performance": (cj.channel_performance, CS.CHANNEL_PERFORMANCE_SQL),
+    "acquisition_channel": (cj.acquisition_channel, CS.ACQUISITION_CHANNEL_SQL),
+    "attribution": (cj.attribution, CS.ATTRIBUTION_SQL),
+    "weekly_revenue_trend": (cj.weekly_revenue_trend, CS.WEEKLY_REVENUE_TREND_SQL),
+    "customer_revenue_trend": (cj.customer_revenue_trend, CS.CUSTOMER_REVENUE_TREND_SQL),
+    "product_affinity": (cj.product_affinity, CS.PRODUCT_AFFINITY_SQL),
+    "next_category": (cj.next_category, CS.NEXT_CATEGORY_SQL),
+    "rfm_churn": (cj.rfm_churn, CS.RFM_CHURN_SQL),
+    "cohort_retention": (cj.cohort_retention, CS.COHORT_RETENTION_SQL),
+    "placeholder_share": (cj.placeholder_share, CS.PLACEHOLDER_SHARE_SQL),
+    "read_split_tsv": (ej.read_split_tsv, ES.READ_SPLIT_TSV_SQL),
+    "dedupe_articles": (ej.dedupe_articles, ES.DEDUPE_ARTICLES_SQL),
+    "parse_impressions": (ej.parse_impressions, ES.PARSE_IMPRESSIONS_SQL),
+    "explode_impressions": (ej.explode_impressions, ES.EXPLODE_IMPRESSIONS_SQL),
+    "click_history": (ej.click_history, ES.CLICK_HISTORY_SQL),
+    "daily_engagement": (ej.daily_engagement, ES.DAILY_ENGAGEMENT_SQL),
+    "reader_engagement_trend": (ej.reader_engagement_trend, ES.READER_ENGAGEMENT_TREND_SQL),
+    "category_performance": (ej.category_performance, ES.CATEGORY_PERFORMANCE_SQL),
+    "topic_drift": (ej.topic_drift, ES.TOPIC_DRIFT_SQL),
+    "disengagement": (ej.disengagement, ES.DISENGAGEMENT_SQL),
+    "pre_disengagement_reads": (ej.pre_disengagement_reads, ES.PRE_DISENGAGEMENT_READS_SQL),
+    "content_quality_summary": (ej.content_quality_summary, ES.CONTENT_QUALITY_SUMMARY_SQL),
+    "daily_categories": (rj.daily_categories, ES.DAILY_CATEGORIES_SQL),
+}
+
+TABLES = ("web_events", "behavior_lines", "news_lines")
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _sorted(rows):
+    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.fixture(scope="module")
+def duck(small_dir):
+    con = duckdb.connect()
+    con.sql("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(small_dir, t)}.parquet'")
+    yield con
+    con.close()
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql(name, spark, duck, small_dir):
+    job, sql = CASES[name]
+    df = job(spark, small_dir)
+    cols = [c for c in df.columns if c != "event_id"]
+    got = _sorted([tuple(_norm(r[c]) for c in cols) for r in df.collect()])
+    rel = duck.sql(sql)
+    want = _sorted([tuple(_norm(x) for x in r) for r in rel.select(*[f'"{c}"' for c in cols]).fetchall()])
+    assert len(got) == len(want)
+    assert got == want
