@@ -34,38 +34,49 @@ def article_text(title: Column, abstract: Column) -> Column:
     return F.concat(F.coalesce(title, F.lit("")), F.lit(". "), F.coalesce(abstract, F.lit("")))
 
 
-def hashing_encoder(text: Column, dim: int = DEFAULT_DIM) -> Column:
-    """Deterministic lexical encoder: signed token hashing, L2-normalised.
+TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
-    Each lower-cased word adds +1 or -1 (by a second hash) to one of ``dim``
-    slots.  It is lexical, not semantic; it runs entirely as Spark
-    expressions and stands in where no language model is available.
-    """
-    tokens = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != "")
-    zero = F.array_repeat(F.lit(0.0), dim)
 
-    def add(acc: Column, token: Column) -> Column:
-        slot = F.pmod(F.xxhash64(token), F.lit(dim))
-        sign = F.when(F.pmod(F.xxhash64(token, F.lit("sign")), F.lit(2)) == 0, 1.0).otherwise(-1.0)
-        return F.transform(acc, lambda x, i: x + F.when(i == slot, sign).otherwise(0.0))
+def hashing_embed(texts: DataFrame, key: str, text: str, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Deterministic lexical embedding: signed token hashing, L2-normalised.
 
-    summed = F.aggregate(tokens, zero, add)
-    norm = F.sqrt(F.aggregate(summed, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(summed, lambda x: (x / norm).cast("float")))
+    Each lower-cased word adds +1 or -1 (by a second hash) to one of ``dim``
+    slots.  Tokens are exploded and summed per ``(key, slot)`` with a hash
+    aggregate, so long texts cost no more than their length and the work
+    spreads over the cluster.  Texts with no word get no row.  It is lexical,
+    not semantic; it stands in where no language model is available.
+    """
+    tokens = texts.select(
+        key, F.explode(F.split(F.lower(F.col(text)), TOKEN_PATTERN)).alias("_t")
+    ).where(F.col("_t") != "")
+    slots = tokens.groupBy(
+        key,
+        F.pmod(F.xxhash64("_t"), F.lit(dim)).cast("int").alias("_slot"),
+    ).agg(
+        F.sum(F.when(F.pmod(F.xxhash64("_t", F.lit("sign")), F.lit(2)) == 0, 1.0).otherwise(-1.0)).alias("_v")
+    )
+    dense = slots.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_v"))).alias("_m"))
+    vector = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
+    norm = F.sqrt(F.aggregate(F.col("_vec"), F.lit(0.0), lambda acc, x: acc + x * x))
+    return (
+        dense.select(key, vector.alias("_vec"))
+        .where(norm > 0)
+        .select(key, F.transform("_vec", lambda x: (x / norm).cast("float")).alias("embedding"))
+    )
 
 
 def embed_articles(
     articles: DataFrame,
-    encoder: Callable[[Column], Column] = hashing_encoder,
+    encoder: Callable[[DataFrame, str, str], DataFrame] = hashing_embed,
     model: str = HASHING_MODEL,
 ) -> DataFrame:
     """Embed each article's title and abstract; articles with no vector are dropped.
 
-    ``encoder`` maps the text column to an ``array<float>`` column; a real
-    model can be plugged in as an iterator ``pandas_udf``.
+    ``encoder(texts, key, text)`` returns ``key, embedding``; a real model can
+    be plugged in as a ``mapInPandas`` over batches of texts.
     """
-    text = article_text(F.col("title"), F.col("abstract"))
-    embedded = articles.select("news_id", text.alias("text")).withColumn("embedding", encoder(F.col("text")))
+    texts = articles.select("news_id", article_text(F.col("title"), F.col("abstract")).alias("text"))
+    embedded = encoder(texts, "news_id", "text")
     return embedded.where(F.col("embedding").isNotNull() & (F.size("embedding") > 0)).select(
         "news_id", "embedding", F.lit(model).alias("model")
     )

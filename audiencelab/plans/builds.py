@@ -12,6 +12,7 @@ Tables go under :func:`audiencelab.session.table_root`.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ REPORT_TABLES = ("kpis", "trend_distribution", "retention_status", "weekly_chann
 RAW_CONTENT_TABLES = ("raw_news", "raw_behaviors")
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
+# Independent tables written at the same time by one build.
+PARALLEL_WRITES = 8
 
 
 class _Writer:
@@ -66,6 +69,26 @@ class _Writer:
         self.counts.append((name, table.count()))
         return table
 
+    def put_all(self, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+        """Write independent models at once: one Spark job per table, run concurrently.
+
+        The tables only read tables already written, so their order does not
+        matter; running them together keeps the cluster busy while small
+        tables finish.
+        """
+        todo = list(builds)
+        if not self.started and self.start_at in todo:
+            self.started = True
+        if self.started:
+            with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(todo))) as pool:
+                for future in [pool.submit(write_table, builds[n](), self.root, n) for n in todo]:
+                    future.result()
+        tables = {}
+        for name in todo:
+            tables[name] = read_written(self.spark, self.root, name)
+            self.counts.append((name, tables[name].count()))
+        return tables
+
     def result(self) -> DataFrame:
         return self.spark.createDataFrame(self.counts, RESULT_SCHEMA)
 
@@ -80,22 +103,21 @@ def build_commerce(
     items = w.put("explode_items", lambda: C.explode_items(ev, purchases))
     sessions = w.put("build_sessions", lambda: C.build_sessions(ev, purchases))
     acquisition = w.put("acquisition_channel", lambda: C.acquisition_channel(ev))
-    w.put("funnel_daily", lambda: C.funnel_daily(sessions))
-    w.put("channel_performance", lambda: C.channel_performance(sessions))
-    w.put("attribution", lambda: C.attribution(purchases, sessions, acquisition))
     weekly = w.put(
         "weekly_revenue_trend",
         lambda: C.weekly_revenue_trend(purchases, commerce_jobs.TREND_THRESHOLD),
     )
-    w.put("customer_revenue_trend", lambda: C.customer_revenue_trend(weekly))
-    w.put("product_affinity", lambda: C.product_affinity(items))
-    w.put("next_category", lambda: C.next_category(purchases, items, acquisition))
-    w.put(
-        "rfm_churn",
-        lambda: C.rfm_churn(ev, purchases, commerce_jobs.AS_OF, commerce_jobs.CHURN_DAYS),
-    )
-    w.put("cohort_retention", lambda: C.cohort_retention(sessions))
-    w.put("placeholder_share", lambda: C.placeholder_share(ev))
+    w.put_all({
+        "funnel_daily": lambda: C.funnel_daily(sessions),
+        "channel_performance": lambda: C.channel_performance(sessions),
+        "attribution": lambda: C.attribution(purchases, sessions, acquisition),
+        "customer_revenue_trend": lambda: C.customer_revenue_trend(weekly),
+        "product_affinity": lambda: C.product_affinity(items),
+        "next_category": lambda: C.next_category(purchases, items, acquisition),
+        "rfm_churn": lambda: C.rfm_churn(ev, purchases, commerce_jobs.AS_OF, commerce_jobs.CHURN_DAYS),
+        "cohort_retention": lambda: C.cohort_retention(sessions),
+        "placeholder_share": lambda: C.placeholder_share(ev),
+    })
     return w.result()
 
 
@@ -140,18 +162,18 @@ def build_content(
     daily = w.put(
         "daily_engagement", lambda: E.daily_engagement(items, articles, content_jobs.TREND_THRESHOLD)
     )
-    w.put("reader_engagement_trend", lambda: E.reader_engagement_trend(daily))
-    w.put("category_performance", lambda: E.category_performance(items, history, articles))
-    w.put(
-        "topic_drift",
-        lambda: E.topic_drift(items, history, articles, content_jobs.MIN_CLICKS, content_jobs.DRIFT_THRESHOLD),
-    )
     status = w.put("disengagement", lambda: E.disengagement(imps, items, content_jobs.DISENGAGED_DAYS))
-    w.put(
-        "pre_disengagement_reads",
-        lambda: E.pre_disengagement_reads(status, items, history, articles, content_jobs.RECENT_READS),
-    )
-    w.put("content_quality_summary", lambda: E.content_quality_summary(articles, imps, items, history))
+    w.put_all({
+        "reader_engagement_trend": lambda: E.reader_engagement_trend(daily),
+        "category_performance": lambda: E.category_performance(items, history, articles),
+        "topic_drift": lambda: E.topic_drift(
+            items, history, articles, content_jobs.MIN_CLICKS, content_jobs.DRIFT_THRESHOLD
+        ),
+        "pre_disengagement_reads": lambda: E.pre_disengagement_reads(
+            status, items, history, articles, content_jobs.RECENT_READS
+        ),
+        "content_quality_summary": lambda: E.content_quality_summary(articles, imps, items, history),
+    })
     return w.result()
 
 
@@ -172,22 +194,27 @@ def build_crm(spark: SparkSession, t: crm_jobs.CommerceTables, root: str) -> Dat
         M.crm_people(t.rfm, t.acquisition, t.sessions, t.customer_trend), root, "crm_people_profile"
     )
     people = read_written(spark, root, "crm_people_profile")
-    w.put("crm_people", lambda: people.select(*M.PEOPLE_COLUMNS))
-    w.put("crm_accounts", lambda: M.crm_accounts(spark))
-    w.put("crm_campaigns", lambda: M.crm_campaigns(t.sessions))
     best = w.put(
         "next_best_category",
         lambda: M.next_best_category(people, t.purchases, t.items, t.next_category),
     )
-    w.put("crm_contacts", lambda: M.crm_contacts(people, best))
-    w.put("crm_leads", lambda: M.crm_leads(people))
-    w.put("crm_opportunities", lambda: M.crm_opportunities(t.purchases, people, t.sessions))
-    w.put("crm_campaign_members", lambda: M.crm_campaign_members(t.sessions, people))
+    w.put_all({
+        "crm_people": lambda: people.select(*M.PEOPLE_COLUMNS),
+        "crm_accounts": lambda: M.crm_accounts(spark),
+        "crm_campaigns": lambda: M.crm_campaigns(t.sessions),
+        "crm_contacts": lambda: M.crm_contacts(people, best),
+        "crm_leads": lambda: M.crm_leads(people),
+        "crm_opportunities": lambda: M.crm_opportunities(t.purchases, people, t.sessions),
+        "crm_campaign_members": lambda: M.crm_campaign_members(t.sessions, people),
+    })
     return w.result()
 
 
 def crm_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_crm(spark, crm_jobs.commerce_tables(spark, data_dir), table_root(spark))
+    """Write the commerce tables, then the CRM tables shaped from them."""
+    root = table_root(spark)
+    commerce_build(spark, data_dir)
+    return build_crm(spark, written_commerce(spark, root), root)
 
 
 def written_commerce(spark: SparkSession, root: str) -> crm_jobs.CommerceTables:
@@ -220,26 +247,32 @@ def build_reports(
 ) -> DataFrame:
     """Write the five report tables; shop and news rows sit side by side, never joined."""
     w = _Writer(spark, root)
-    w.put("kpis", lambda: R.kpis(sessions, rfm, status, reader_trend, drift))
-    w.put("trend_distribution", lambda: R.trend_distribution(customer_trend, reader_trend))
-    w.put("retention_status", lambda: R.retention_status(rfm, status))
-    w.put("weekly_channels", lambda: R.weekly_channels(sessions, R.TOP_CHANNELS))
-    w.put("daily_categories", lambda: R.daily_categories(items, articles, R.TOP_CATEGORIES))
+    w.put_all({
+        "kpis": lambda: R.kpis(sessions, rfm, status, reader_trend, drift),
+        "trend_distribution": lambda: R.trend_distribution(customer_trend, reader_trend),
+        "retention_status": lambda: R.retention_status(rfm, status),
+        "weekly_channels": lambda: R.weekly_channels(sessions, R.TOP_CHANNELS),
+        "daily_categories": lambda: R.daily_categories(items, articles, R.TOP_CATEGORIES),
+    })
     return w.result()
 
 
 def reporting_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = crm_jobs.commerce_tables(spark, data_dir)
-    imps = content_jobs.parse_impressions(spark, data_dir)
-    items = E.explode_impressions(imps)
-    history = E.click_history(imps)
-    articles = content_jobs.articles(spark, data_dir)
-    status = E.disengagement(imps, items, content_jobs.DISENGAGED_DAYS)
-    reader_trend = E.reader_engagement_trend(E.daily_engagement(items, articles, content_jobs.TREND_THRESHOLD))
-    drift = E.topic_drift(items, history, articles, content_jobs.MIN_CLICKS, content_jobs.DRIFT_THRESHOLD)
+    """Write the commerce and content tables, then the reports built from them."""
+    root = table_root(spark)
+    commerce_build(spark, data_dir)
+    content_build(spark, data_dir)
+    return reports_from_tables(spark, root)
+
+
+def reports_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    def read(name: str) -> DataFrame:
+        return read_written(spark, root, name)
+
     return build_reports(
-        spark, t.sessions, t.rfm, t.customer_trend, items, articles, status, reader_trend, drift,
-        table_root(spark),
+        spark, read("build_sessions"), read("rfm_churn"), read("customer_revenue_trend"),
+        read("explode_impressions"), read("dedupe_articles"), read("disengagement"),
+        read("reader_engagement_trend"), read("topic_drift"), root,
     )
 
 
@@ -265,19 +298,8 @@ def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     parts.append(
         build_content(spark, read_written(spark, root, "raw_news"), read_written(spark, root, "raw_behaviors"), root)
     )
-    commerce = written_commerce(spark, root)
-    parts.append(build_crm(spark, commerce, root))
-
-    def read(name: str) -> DataFrame:
-        return read_written(spark, root, name)
-
-    parts.append(
-        build_reports(
-            spark, read("build_sessions"), read("rfm_churn"), read("customer_revenue_trend"),
-            read("explode_impressions"), read("dedupe_articles"), read("disengagement"),
-            read("reader_engagement_trend"), read("topic_drift"), root,
-        )
-    )
+    parts.append(build_crm(spark, written_commerce(spark, root), root))
+    parts.append(reports_from_tables(spark, root))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -376,7 +398,7 @@ def sync_crm(
 def crm_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the CRM tables, then validate, merge and stage them object by object."""
     root = table_root(spark)
-    build_crm(spark, crm_jobs.commerce_tables(spark, data_dir), root)
+    crm_build(spark, data_dir)
     names = {
         "Account": "crm_accounts", "Campaign": "crm_campaigns", "Contact": "crm_contacts",
         "Lead": "crm_leads", "Opportunity": "crm_opportunities", "CampaignMember": "crm_campaign_members",
