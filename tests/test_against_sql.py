@@ -11,9 +11,12 @@ import pytest
 
 from audiencelab.operators import commerce_sql as CS
 from audiencelab.operators import content_sql as ES
+from audiencelab.operators import reporting_sql as RS
 from audiencelab.plans import commerce_jobs as cj
 from audiencelab.plans import content_jobs as ej
+from audiencelab.plans import crm_jobs as mj
 from audiencelab.plans import reporting_jobs as rj
+from audiencelab.streaming import streams
 
 CASES = {
     "event_param_lookup": (cj.event_param_lookup, CS.EVENT_PARAM_LOOKUP_SQL),
@@ -49,9 +52,24 @@ CASES = {
     "pre_disengagement_reads": (ej.pre_disengagement_reads, ES.PRE_DISENGAGEMENT_READS_SQL),
     "content_quality_summary": (ej.content_quality_summary, ES.CONTENT_QUALITY_SUMMARY_SQL),
     "daily_categories": (rj.daily_categories, ES.DAILY_CATEGORIES_SQL),
+    "kpis": (rj.kpis, RS.KPIS_SQL),
+    "trend_distribution": (rj.trend_distribution, RS.TREND_DISTRIBUTION_SQL),
+    "retention_status": (rj.retention_status, RS.RETENTION_STATUS_SQL),
+    "weekly_channels": (rj.weekly_channels, RS.WEEKLY_CHANNELS_SQL),
+    "crm_people": (mj.crm_people, RS.CRM_PEOPLE_SQL),
+    "crm_campaigns": (mj.crm_campaigns, RS.CRM_CAMPAIGNS_SQL),
+    "next_best_category": (mj.next_best_category, RS.NEXT_BEST_CATEGORY_SQL),
+    "crm_contacts": (mj.crm_contacts, RS.CRM_CONTACTS_SQL),
+    "crm_leads": (mj.crm_leads, RS.CRM_LEADS_SQL),
+    "crm_opportunities": (mj.crm_opportunities, RS.CRM_OPPORTUNITIES_SQL),
+    "crm_campaign_members": (mj.crm_campaign_members, RS.CRM_CAMPAIGN_MEMBERS_SQL),
+    "crm_load_audit": (mj.crm_load_audit, RS.CRM_LOAD_AUDIT_SQL),
+    "purchase_dedupe_stream": (streams.purchase_dedupe_stream, RS.PURCHASE_DEDUPE_STREAM_SQL),
+    "session_rollup_stream": (streams.session_rollup_stream, RS.SESSION_ROLLUP_STREAM_SQL),
+    "article_engagement_stream": (streams.article_engagement_stream, ES.ARTICLE_ENGAGEMENT_STREAM_SQL),
 }
 
-TABLES = ("web_events", "behavior_lines", "news_lines")
+TABLES = ("web_events", "behavior_lines", "news_lines", "crm_load_results")
 
 
 def _norm(v):
