@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from audiencelab.session import ensure_checkpoint_dir
+from audiencelab.session import materialize
 
 
 def global_row_number(
@@ -41,20 +41,19 @@ def global_row_number(
     decreases along ``order_by`` and takes a bounded number of values (for
     example a prefix of a uniform hash); rows are then grouped by it
     directly.  Without it, rows are range-partitioned on the whole key and
-    the assignment is frozen with a reliable checkpoint, because range bounds
-    come from sampling and a recomputed stage could otherwise move rows.
+    the assignment is frozen by writing the rows once to the checkpoint
+    folder, because range bounds come from sampling and a recomputed stage
+    could otherwise move rows.
     """
     spark = df.sparkSession
     if bucket is not None:
         ranged = df.withColumn("_range", bucket)
     else:
-        ensure_checkpoint_dir(spark)
         n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
         keys = ([F.col(group)] if group else []) + list(order_by)
-        ranged = (
-            df.repartitionByRange(n_ranges, *keys)
-            .withColumn("_range", F.spark_partition_id())
-            .checkpoint(eager=True)
+        ranged = materialize(
+            df.repartitionByRange(n_ranges, *keys).withColumn("_range", F.spark_partition_id()),
+            "ranges",
         )
     gcols = [group] if group else []
     counts = ranged.groupBy(*gcols, "_range").agg(F.count(F.lit(1)).alias("_n"))

@@ -12,7 +12,9 @@ The jobs read two locations from the Spark session:
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 TABLES_DIR_CONF = "spark.audiencelab.tables.dir"
 
@@ -40,6 +42,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once (an unpersisted checkpoint computes it twice).  If an executor
+    is lost later, the rows are re-read from shared storage, not recomputed.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def build_session(
     master: str = "local[*]", app: str = "audiencelab", conf: dict[str, str] | None = None
 ) -> SparkSession:
