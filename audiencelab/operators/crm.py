@@ -447,46 +447,46 @@ MONEY_DIGITS = 14
 PERCENT_DIGITS = 3
 
 
-def _violations(
-    df: DataFrame,
+def _object_violations(
     obj: str,
+    df: DataFrame,
     key: Column,
+    key_field: str | None,
     texts: dict[str, int],
     money: Sequence[str] = (),
     percents: Sequence[str] = (),
+    lookups: Sequence[tuple[str, DataFrame, str]] = (),
+    extra_missing: Column | None = None,
 ) -> DataFrame:
-    rules = []
-    for field, limit in texts.items():
-        rules.append(F.when(F.length(F.col(field)) > limit, F.struct(F.lit(field).alias("field"), F.lit("too_long").alias("rule"))))
-    for field in money:
-        rules.append(F.when(F.abs(F.col(field)) >= 10**MONEY_DIGITS, F.struct(F.lit(field).alias("field"), F.lit("overflow").alias("rule"))))
-    for field in percents:
-        rules.append(F.when(F.abs(F.col(field)) >= 10**PERCENT_DIGITS, F.struct(F.lit(field).alias("field"), F.lit("overflow").alias("rule"))))
-    if not rules:
-        return df.sparkSession.createDataFrame([], "object string, key string, field string, rule string")
-    found = df.select(key.alias("key"), F.explode(F.filter(F.array(*rules), lambda r: r.isNotNull())).alias("_r"))
-    return found.select(F.lit(obj).alias("object"), "key", "_r.field", "_r.rule")
-
-
-def _key_checks(df: DataFrame, obj: str, key: Column, field: str) -> DataFrame:
-    keyed = df.select(key.alias("key"))
-    missing = keyed.where(F.col("key").isNull() | (F.col("key") == "")).select(
-        F.lit(obj).alias("object"), "key", F.lit(field).alias("field"), F.lit("missing_key").alias("rule")
-    )
-    repeated = (
-        keyed.where(F.col("key").isNotNull() & (F.col("key") != ""))
-        .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(F.lower("key"))))
-        .where(F.col("_n") > 1)
-        .select(F.lit(obj).alias("object"), "key", F.lit(field).alias("field"), F.lit("duplicate_key").alias("rule"))
-    )
-    return missing.unionByName(repeated)
-
+    """All rule breaks of one CRM object in one pass over its rows.
 
-def _orphans(df: DataFrame, obj: str, key: Column, field: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    parents = parent.select(F.lower(F.col(parent_key)).alias("_pk")).distinct()
-    child = df.select(key.alias("key"), F.col(field).alias("_fk")).where(F.col("_fk").isNotNull())
-    lost = child.join(parents, F.lower(child["_fk"]) == parents["_pk"], how="left_anti")
-    return lost.select(F.lit(obj).alias("object"), "key", F.lit(field).alias("field"), F.lit("orphan").alias("rule"))
+    Each lookup is a left join to the distinct lower-cased parent keys; the
+    duplicate check is a count over the lower-cased key.
+    """
+    rows = df.withColumn("_key", key)
+    for i, (field, parent, parent_key) in enumerate(lookups):
+        parents = parent.select(F.lower(F.col(parent_key)).alias(f"_pk{i}"), F.lit(True).alias(f"_hit{i}")).distinct()
+        rows = rows.join(parents, F.lower(rows[field]) == parents[f"_pk{i}"], how="left")
+
+    def rule(cond: Column, field: str, name: str) -> Column:
+        return F.when(cond, F.struct(F.lit(field).alias("field"), F.lit(name).alias("rule")))
+
+    blank = F.col("_key").isNull() | (F.col("_key") == "")
+    if extra_missing is not None:
+        blank = blank | extra_missing
+    checks = [rule(blank, key_field or "key", "missing_key")]
+    if key_field is not None:
+        rows = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(F.lower(F.col("_key")))))
+        checks.append(rule(~blank & (F.col("_copies") > 1), key_field, "duplicate_key"))
+    checks += [rule(F.length(F.col(f)) > limit, f, "too_long") for f, limit in texts.items()]
+    checks += [rule(F.abs(F.col(f)) >= 10**MONEY_DIGITS, f, "overflow") for f in money]
+    checks += [rule(F.abs(F.col(f)) >= 10**PERCENT_DIGITS, f, "overflow") for f in percents]
+    checks += [
+        rule(F.col(field).isNotNull() & F.col(f"_hit{i}").isNull(), field, "orphan")
+        for i, (field, _, _) in enumerate(lookups)
+    ]
+    found = rows.select("_key", F.explode(F.filter(F.array(*checks), lambda r: r.isNotNull())).alias("_r"))
+    return found.select(F.lit(obj).alias("object"), F.col("_key").alias("key"), "_r.field", "_r.rule")
 
 
 def crm_contract_violations(
@@ -497,21 +497,22 @@ def crm_contract_violations(
     opportunities: DataFrame,
     members: DataFrame,
 ) -> DataFrame:
-    """Rows of the CRM-ready tables that break key, length, number or lookup rules."""
+    """Rows of the CRM-ready tables that break key, length, number or lookup rules.
+
+    Keys must be present and unique ignoring case; text must fit its field;
+    money may have at most 14 integer digits and percentages 3; lookup keys
+    must exist in their parent table.  One row per ``(object, key, field, rule)``.
+    """
     user_limit = KEY_LIMITS["user_id"]
     member_key = F.concat_ws("|", F.col("campaign_key"), F.coalesce(F.col("contact_key"), F.col("lead_key")))
     parts = [
-        _key_checks(campaigns, "Campaign", F.col("campaign_key"), "campaign_key"),
-        _key_checks(contacts, "Contact", F.col("user_pseudo_id"), "user_pseudo_id"),
-        _key_checks(leads, "Lead", F.col("user_pseudo_id"), "user_pseudo_id"),
-        _key_checks(opportunities, "Opportunity", F.col("transaction_id"), "transaction_id"),
-        _violations(
-            campaigns, "Campaign", F.col("campaign_key"),
+        _object_violations(
+            "Campaign", campaigns, F.col("campaign_key"), "campaign_key",
             {"campaign_key": KEY_LIMITS["campaign_key"], "name": NAME_LIMIT, "channel_group": LABEL_LIMIT},
             money=["revenue_usd"], percents=["conversion_rate_pct"],
         ),
-        _violations(
-            contacts, "Contact", F.col("user_pseudo_id"),
+        _object_violations(
+            "Contact", contacts, F.col("user_pseudo_id"), "user_pseudo_id",
             {
                 "user_pseudo_id": user_limit, "account_key": KEY_LIMITS["account_key"],
                 "last_name": NAME_LIMIT, "acquisition_channel": LABEL_LIMIT,
@@ -519,41 +520,42 @@ def crm_contract_violations(
                 "next_best_category": CATEGORY_LIMIT,
             },
             money=["lifetime_revenue_usd"], percents=["next_best_category_probability_pct"],
+            lookups=[("account_key", accounts, "account_key")],
         ),
-        _violations(
-            leads, "Lead", F.col("user_pseudo_id"),
+        _object_violations(
+            "Lead", leads, F.col("user_pseudo_id"), "user_pseudo_id",
             {
                 "user_pseudo_id": user_limit, "last_name": NAME_LIMIT,
                 "acquisition_channel": LABEL_LIMIT, "highest_funnel_stage": LABEL_LIMIT,
             },
         ),
-        _violations(
-            opportunities, "Opportunity", F.col("transaction_id"),
+        _object_violations(
+            "Opportunity", opportunities, F.col("transaction_id"), "transaction_id",
             {
                 "transaction_id": KEY_LIMITS["transaction_id"], "account_key": KEY_LIMITS["account_key"],
                 "contact_key": user_limit, "campaign_key": KEY_LIMITS["campaign_key"], "name": NAME_LIMIT,
                 "stage": LABEL_LIMIT, "first_touch_channel": LABEL_LIMIT, "last_touch_channel": LABEL_LIMIT,
             },
             money=["amount"],
+            lookups=[
+                ("account_key", accounts, "account_key"),
+                ("contact_key", contacts, "user_pseudo_id"),
+                ("campaign_key", campaigns, "campaign_key"),
+            ],
         ),
-        _violations(
-            members, "CampaignMember", member_key,
+        _object_violations(
+            "CampaignMember", members, member_key, None,
             {"campaign_key": KEY_LIMITS["campaign_key"], "contact_key": user_limit, "lead_key": user_limit},
+            lookups=[
+                ("campaign_key", campaigns, "campaign_key"),
+                ("contact_key", contacts, "user_pseudo_id"),
+                ("lead_key", leads, "user_pseudo_id"),
+            ],
+            extra_missing=(
+                F.col("campaign_key").isNull() | (F.col("campaign_key") == "")
+                | (F.col("contact_key").isNull() & F.col("lead_key").isNull())
+            ),
         ),
-        members.where(
-            F.col("campaign_key").isNull() | (F.col("campaign_key") == "")
-            | (F.col("contact_key").isNull() & F.col("lead_key").isNull())
-        ).select(
-            F.lit("CampaignMember").alias("object"), member_key.alias("key"),
-            F.lit("campaign_key").alias("field"), F.lit("missing_key").alias("rule"),
-        ),
-        _orphans(contacts, "Contact", F.col("user_pseudo_id"), "account_key", accounts, "account_key"),
-        _orphans(opportunities, "Opportunity", F.col("transaction_id"), "account_key", accounts, "account_key"),
-        _orphans(opportunities, "Opportunity", F.col("transaction_id"), "contact_key", contacts, "user_pseudo_id"),
-        _orphans(opportunities, "Opportunity", F.col("transaction_id"), "campaign_key", campaigns, "campaign_key"),
-        _orphans(members, "CampaignMember", member_key, "campaign_key", campaigns, "campaign_key"),
-        _orphans(members, "CampaignMember", member_key, "contact_key", contacts, "user_pseudo_id"),
-        _orphans(members, "CampaignMember", member_key, "lead_key", leads, "user_pseudo_id"),
     ]
     out = parts[0]
     for part in parts[1:]:

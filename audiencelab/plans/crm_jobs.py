@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from audiencelab.operators import commerce as C
 from audiencelab.operators import crm as M
 from audiencelab.plans import commerce_jobs
+from audiencelab.session import materialize
 from audiencelab.sources import readers, schemas
 
 CONTACT_LOOKUPS = {"account_key": ("Account", "account_key")}
@@ -33,15 +34,20 @@ class CommerceTables:
 
 
 def commerce_tables(spark: SparkSession, data_dir: str) -> CommerceTables:
-    ev = commerce_jobs.events(spark, data_dir)
-    purchases = C.dedupe_purchases(ev)
+    """The commerce tables the CRM objects need, computed from the raw shards.
+
+    Events, orders and sessions each feed several models, so each is written
+    once and read back rather than recomputed (and reshuffled) per consumer.
+    """
+    ev = materialize(commerce_jobs.events(spark, data_dir), "flatten_events")
+    purchases = materialize(C.dedupe_purchases(ev), "dedupe_purchases")
     items = C.explode_items(ev, purchases)
     acquisition = C.acquisition_channel(ev)
     return CommerceTables(
         events=ev,
         purchases=purchases,
         items=items,
-        sessions=C.build_sessions(ev, purchases),
+        sessions=materialize(C.build_sessions(ev, purchases), "build_sessions"),
         acquisition=acquisition,
         rfm=C.rfm_churn(ev, purchases, commerce_jobs.AS_OF, commerce_jobs.CHURN_DAYS),
         customer_trend=C.customer_revenue_trend(
@@ -69,7 +75,11 @@ def crm_tables(
     max_contacts: int = M.MAX_CONTACTS,
     max_leads: int = M.MAX_LEADS,
 ) -> CrmTables:
-    people = M.crm_people(t.rfm, t.acquisition, t.sessions, t.customer_trend, max_contacts, max_leads)
+    # Every CRM object is shaped from the people table: write it once, read it back.
+    people = materialize(
+        M.crm_people(t.rfm, t.acquisition, t.sessions, t.customer_trend, max_contacts, max_leads),
+        "crm_people",
+    )
     best = M.next_best_category(people, t.purchases, t.items, t.next_category)
     return CrmTables(
         people=people,
@@ -147,6 +157,12 @@ def crm_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crm_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _crm(spark, data_dir)
-    return M.crm_contract_violations(
-        t.accounts, t.campaigns, t.contacts, t.leads, t.opportunities, t.members
-    )
+    # Each object is checked and also looked up as a parent: write each once.
+    objects = [
+        materialize(df, name)
+        for name, df in (
+            ("accounts", t.accounts), ("campaigns", t.campaigns), ("contacts", t.contacts),
+            ("leads", t.leads), ("opportunities", t.opportunities), ("members", t.members),
+        )
+    ]
+    return M.crm_contract_violations(*objects)
