@@ -203,25 +203,35 @@ def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).standard_normal((tables, bits, dim))
 
 
-def _signatures(vec: Column, planes: np.ndarray) -> Column:
-    """One ``(table, signature)`` struct per hash table, from hyperplane signs."""
-    sigs = []
-    for t in range(planes.shape[0]):
-        code = F.lit(0)
-        for b in range(planes.shape[1]):
-            w = [float(x) for x in planes[t, b]]
-            dot = F.aggregate(
-                F.zip_with(vec, F.array(*[F.lit(x) for x in w]), lambda a, c: a.cast("double") * c),
-                F.lit(0.0),
-                lambda acc, x: acc + x,
-            )
-            code = code + F.when(dot >= 0, F.lit(1 << b)).otherwise(F.lit(0))
-        sigs.append(F.struct(F.lit(t).alias("table"), code.alias("signature")))
-    return F.array(*sigs)
+def _signature_udf(tables: int, bits: int, seed: int):
+    """A vectorized UDF giving one bucket code per hash table for each vector.
+
+    Bit ``b`` of table ``t``'s code is set when the vector lies on the
+    non-negative side of hyperplane ``(t, b)``; the planes depend only on the
+    seed and the vector length, so articles and queries share them.
+    """
+    weights = 1 << np.arange(bits)
+
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def signatures(vectors: pd.Series) -> pd.Series:
+        out: list = [None] * len(vectors)
+        lengths = vectors.map(len).to_numpy()
+        for dim in np.unique(lengths):
+            rows = np.flatnonzero(lengths == dim)
+            mat = np.stack(vectors.iloc[rows].to_numpy()).astype(np.float64)
+            planes = _hyperplanes(int(dim), tables, bits, seed)
+            sides = np.einsum("nd,tbd->ntb", mat, planes) >= 0
+            codes = (sides * weights).sum(axis=2).astype(np.int32)
+            for row, code in zip(rows, codes):
+                out[row] = code
+        return pd.Series(out, index=vectors.index, dtype=object)
+
+    return signatures
 
 
 def cosine_distance(a: Column, b: Column) -> Column:
     """1 - cosine similarity of two float arrays, computed in double."""
+
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(
             F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")), F.lit(0.0), lambda acc, v: acc + v
@@ -234,36 +244,34 @@ def semantic_search_approx(
     vectors: DataFrame,
     requests: DataFrame,
     k: int = TOP_K,
-    tables: int = 24,
-    bits: int = 5,
-    dim: int = DEFAULT_DIM,
+    tables: int = 48,
+    bits: int = 6,
     seed: int = 7,
 ) -> DataFrame:
     """Approximate top ``k`` per search request via random-hyperplane hashing.
 
     Articles and queries are hashed into ``tables`` tables of ``2**bits``
     buckets; a query is scored exactly against the articles sharing a bucket
-    in any table (an equi-join on ``(table, signature)``), so each returned
-    distance is exact and only the candidate set is approximate.
+    in any table.  Candidates are found by an equi-join of ids on
+    ``(table, signature)`` and made distinct before any vector is attached,
+    so each returned distance is exact and only the candidate set is
+    approximate.
     """
-    planes = _hyperplanes(dim, tables, bits, seed)
-    arts = usable_vectors(vectors, "embedding").select(
-        "news_id", "embedding", F.explode(_signatures(F.col("embedding"), planes)).alias("_sig")
-    ).select("news_id", "embedding", "_sig.table", "_sig.signature")
+    signatures = _signature_udf(tables, bits, seed)
+    arts = usable_vectors(vectors, "embedding").select("news_id", "embedding")
     qs = (
         requests.where(F.col("kind") == "search")
         .transform(lambda d: usable_vectors(d, "query_vector"))
-        .select(
-            F.col("request_id").alias("query_id"),
-            "query_vector",
-            F.explode(_signatures(F.col("query_vector"), planes)).alias("_sig"),
-        )
-        .select("query_id", "query_vector", "_sig.table", "_sig.signature")
+        .select(F.col("request_id").alias("query_id"), "query_vector")
+    )
+    art_keys = arts.select("news_id", F.posexplode(signatures("embedding")).alias("table", "signature"))
+    query_keys = qs.select("query_id", F.posexplode(signatures("query_vector")).alias("table", "signature"))
+    candidates = query_keys.join(art_keys, on=["table", "signature"]).select("query_id", "news_id").distinct()
+    scored = (
+        candidates.join(qs, on="query_id")
+        .join(arts, on="news_id")
+        .select("query_id", "news_id", cosine_distance(F.col("query_vector"), F.col("embedding")).alias("distance"))
     )
-    pairs = qs.join(arts, on=["table", "signature"]).select(
-        "query_id", "news_id", "query_vector", "embedding"
-    ).dropDuplicates(["query_id", "news_id"])
-    scored = pairs.select("query_id", "news_id", cosine_distance(F.col("query_vector"), F.col("embedding")).alias("distance"))
     best = Window.partitionBy("query_id").orderBy("distance", "news_id")
     return (
         scored.withColumn("rank", F.row_number().over(best).cast("bigint"))
