@@ -31,13 +31,12 @@ def export_csv(df: DataFrame, path: str) -> int:
     Header row of the column names, NULL as an empty field, booleans as
     ``true``/``false``, ISO dates and timestamps, and fields holding commas,
     quotes or line breaks quoted with doubled inner quotes.  An empty table
-    gives empty output without a header.  Report tables are small, so each
-    is written as a single file.
+    gives empty output without a header.  Each task writes its own part file,
+    and every part file starts with the header row.
     """
     rows = df.count()
     (
-        df.coalesce(1)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("header", rows > 0)
         .option("nullValue", "")
         .option("quote", '"')

@@ -51,11 +51,15 @@ def test_csv_export_round_trip(spark, scratch_dir):
         "name string, note string, flag boolean, value double",
     )
     path = os.path.join(scratch_dir, "report")
-    assert export_csv(df, path) == 2
-    with open(glob.glob(os.path.join(path, "part-*.csv"))[0], newline="") as f:
-        rows = list(csv.reader(f))
-    assert rows[0] == ["name", "note", "flag", "value"]
-    assert sorted(rows[1:]) == sorted([["a,b", "", "true", "1.5"], ['say "hi"', "x", "false", ""]])
+    # Two partitions, so the rows land in separate part files.
+    assert export_csv(df.repartition(2), path) == 2
+    data = []
+    for part in glob.glob(os.path.join(path, "part-*.csv")):
+        with open(part, newline="") as f:
+            rows = list(csv.reader(f))
+        assert rows[0] == ["name", "note", "flag", "value"]
+        data += rows[1:]
+    assert sorted(data) == sorted([["a,b", "", "true", "1.5"], ['say "hi"', "x", "false", ""]])
     empty = os.path.join(scratch_dir, "empty")
     assert export_csv(df.limit(0), empty) == 0
     assert all(os.path.getsize(p) == 0 for p in glob.glob(os.path.join(empty, "part-*")))
