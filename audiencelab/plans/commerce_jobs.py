@@ -19,6 +19,7 @@ from audiencelab.functions.columns import (
     week_start,
 )
 from audiencelab.operators import commerce as C
+from audiencelab.session import materialize
 from audiencelab.sources import readers, schemas
 
 START, END = readers.DEFAULT_START, readers.DEFAULT_END
@@ -102,6 +103,15 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.flatten_events(readers.web_events(spark, data_dir, START, END))
 
 
+def shared_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flat events written once and read back, for jobs with several consumers.
+
+    Without this each consumer (orders, sessions, channels) would scan the raw
+    shards and shuffle every event again.
+    """
+    return materialize(events(spark, data_dir), "flatten_events")
+
+
 def flatten_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return events(spark, data_dir)
 
@@ -111,12 +121,12 @@ def dedupe_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
+    ev = shared_events(spark, data_dir)
     return C.explode_items(ev, C.dedupe_purchases(ev))
 
 
 def build_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
+    ev = shared_events(spark, data_dir)
     return C.build_sessions(ev, C.dedupe_purchases(ev))
 
 
@@ -133,8 +143,8 @@ def acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
-    purchases = C.dedupe_purchases(ev)
+    ev = shared_events(spark, data_dir)
+    purchases = materialize(C.dedupe_purchases(ev), "dedupe_purchases")
     return C.attribution(purchases, C.build_sessions(ev, purchases), C.acquisition_channel(ev))
 
 
@@ -151,13 +161,13 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
+    ev = shared_events(spark, data_dir)
     purchases = C.dedupe_purchases(ev)
     return C.next_category(purchases, C.explode_items(ev, purchases), C.acquisition_channel(ev))
 
 
 def rfm_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = events(spark, data_dir)
+    ev = shared_events(spark, data_dir)
     return C.rfm_churn(ev, C.dedupe_purchases(ev), AS_OF, CHURN_DAYS)
 
 
