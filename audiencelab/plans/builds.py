@@ -100,13 +100,14 @@ def build_commerce(
     w = _Writer(spark, root, start_at)
     ev = w.put("flatten_events", lambda: C.flatten_events(raw_events))
     purchases = w.put("dedupe_purchases", lambda: C.dedupe_purchases(ev))
-    items = w.put("explode_items", lambda: C.explode_items(ev, purchases))
-    sessions = w.put("build_sessions", lambda: C.build_sessions(ev, purchases))
-    acquisition = w.put("acquisition_channel", lambda: C.acquisition_channel(ev))
-    weekly = w.put(
-        "weekly_revenue_trend",
-        lambda: C.weekly_revenue_trend(purchases, commerce_jobs.TREND_THRESHOLD),
-    )
+    base = w.put_all({
+        "explode_items": lambda: C.explode_items(ev, purchases),
+        "build_sessions": lambda: C.build_sessions(ev, purchases),
+        "acquisition_channel": lambda: C.acquisition_channel(ev),
+        "weekly_revenue_trend": lambda: C.weekly_revenue_trend(purchases, commerce_jobs.TREND_THRESHOLD),
+    })
+    items, sessions = base["explode_items"], base["build_sessions"]
+    acquisition, weekly = base["acquisition_channel"], base["weekly_revenue_trend"]
     w.put_all({
         "funnel_daily": lambda: C.funnel_daily(sessions),
         "channel_performance": lambda: C.channel_performance(sessions),
