@@ -156,14 +156,21 @@ def build_content(
 ) -> DataFrame:
     """Write the eleven content tables from parsed news and behaviour rows."""
     w = _Writer(spark, root, start_at)
-    articles = w.put("dedupe_articles", lambda: E.dedupe_articles(news))
-    imps = w.put("parse_impressions", lambda: E.parse_impressions(behaviors))
-    items = w.put("explode_impressions", lambda: E.explode_impressions(imps))
-    history = w.put("click_history", lambda: E.click_history(imps))
-    daily = w.put(
-        "daily_engagement", lambda: E.daily_engagement(items, articles, content_jobs.TREND_THRESHOLD)
-    )
-    status = w.put("disengagement", lambda: E.disengagement(imps, items, content_jobs.DISENGAGED_DAYS))
+    first = w.put_all({
+        "dedupe_articles": lambda: E.dedupe_articles(news),
+        "parse_impressions": lambda: E.parse_impressions(behaviors),
+    })
+    articles, imps = first["dedupe_articles"], first["parse_impressions"]
+    second = w.put_all({
+        "explode_impressions": lambda: E.explode_impressions(imps),
+        "click_history": lambda: E.click_history(imps),
+    })
+    items, history = second["explode_impressions"], second["click_history"]
+    third = w.put_all({
+        "daily_engagement": lambda: E.daily_engagement(items, articles, content_jobs.TREND_THRESHOLD),
+        "disengagement": lambda: E.disengagement(imps, items, content_jobs.DISENGAGED_DAYS),
+    })
+    daily, status = third["daily_engagement"], third["disengagement"]
     w.put_all({
         "reader_engagement_trend": lambda: E.reader_engagement_trend(daily),
         "category_performance": lambda: E.category_performance(items, history, articles),
@@ -261,8 +268,11 @@ def build_reports(
 def reporting_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the commerce and content tables, then the reports built from them."""
     root = table_root(spark)
-    commerce_build(spark, data_dir)
-    content_build(spark, data_dir)
+    # Shop and news tables share nothing, so the two groups are built at once.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        shop = pool.submit(commerce_build, spark, data_dir)
+        news = pool.submit(content_build, spark, data_dir)
+        shop.result(), news.result()
     return reports_from_tables(spark, root)
 
 
@@ -295,10 +305,18 @@ def reporting_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commerce, content, CRM and reporting, in order; later groups read earlier tables."""
     root = table_root(spark)
-    parts = [commerce_build(spark, data_dir), content_load(spark, data_dir)]
-    parts.append(
-        build_content(spark, read_written(spark, root, "raw_news"), read_written(spark, root, "raw_behaviors"), root)
-    )
+
+    def news_side() -> list[DataFrame]:
+        loaded = content_load(spark, data_dir)
+        raw_news, raw_behaviors = read_written(spark, root, "raw_news"), read_written(spark, root, "raw_behaviors")
+        return [loaded, build_content(spark, raw_news, raw_behaviors, root)]
+
+    # Shop and news tables share nothing, so the two sides are built at once;
+    # CRM and reports wait for both.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        shop = pool.submit(commerce_build, spark, data_dir)
+        news = pool.submit(news_side)
+        parts = [shop.result(), *news.result()]
     parts.append(build_crm(spark, written_commerce(spark, root), root))
     parts.append(reports_from_tables(spark, root))
     out = parts[0]
