@@ -383,18 +383,21 @@ def sync_crm(
             "lead_key": ("Lead", "user_pseudo_id"),
         },
     }
-    rows = []
+    # Which objects load follows from the violation counts alone, so the
+    # statuses are settled first and the loaded objects are staged at once.
+    statuses = []
     failed_before = False
-    for order, obj in enumerate(M.OBJECT_ORDER, start=1):
+    for obj in M.OBJECT_ORDER:
         problems = int(per_object.get(obj, 0))
-        records = tables[obj].count()
         if failed_before:
-            rows.append((obj, order, records, problems, "blocked", None))
-            continue
-        if problems:
+            statuses.append((obj, problems, "blocked"))
+        elif problems:
             failed_before = True
-            rows.append((obj, order, records, problems, "failed", None))
-            continue
+            statuses.append((obj, problems, "failed"))
+        else:
+            statuses.append((obj, problems, "loaded"))
+
+    def stage(obj: str) -> str | None:
         outcome = None
         if obj in merged:
             name = "crm_contacts_merged" if obj == "Contact" else "crm_members_merged"
@@ -407,7 +410,16 @@ def sync_crm(
         payloads.select("payload").write.mode("overwrite").text(
             table_location(root, f"crm_outbox/{obj}")
         )
-        rows.append((obj, order, records, problems, "loaded", outcome))
+        return outcome
+
+    loaded = [obj for obj, _, status in statuses if status == "loaded"]
+    with ThreadPoolExecutor(max_workers=max(1, len(loaded))) as pool:
+        staged = {obj: pool.submit(stage, obj) for obj in loaded}
+        outcomes = {obj: future.result() for obj, future in staged.items()}
+    rows = [
+        (obj, order, tables[obj].count(), problems, status, outcomes.get(obj))
+        for order, (obj, problems, status) in enumerate(statuses, start=1)
+    ]
     return spark.createDataFrame(
         rows,
         "object string, object_order bigint, records bigint, violations bigint, status string, merge_outcomes string",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import json
 from datetime import datetime, timezone
 
@@ -224,3 +225,77 @@ def test_contract_violations(spark):
     assert ("Opportunity", "t1", "contact_key", "orphan") in found
     assert ("CampaignMember", "Nope|x|u1", "campaign_key", "orphan") in found
     assert not any(obj == "Opportunity" and field == "campaign_key" for obj, _, field, _ in found)
+
+
+def _sync_tables(spark, campaign_keys):
+    """Six small CRM objects; every lookup resolves and no text is too long."""
+    campaigns = spark.createDataFrame(
+        [(k, "n", "Email", 1.0, 1.0) for k in campaign_keys],
+        "campaign_key string, name string, channel_group string, revenue_usd double, conversion_rate_pct double",
+    )
+    contacts = spark.createDataFrame(
+        [("u1", "ga4-online-store", "GA4 Customer u1", 2), ("u2", "ga4-online-store", "GA4 Customer u2", 1)],
+        "user_pseudo_id string, account_key string, last_name string, transactions bigint",
+    )
+    for c in ("acquisition_channel", "rfm_segment", "revenue_trend", "next_best_category"):
+        contacts = contacts.withColumn(c, F.lit("Email"))
+    contacts = contacts.withColumn("lifetime_revenue_usd", F.lit(10.0)).withColumn(
+        "next_best_category_probability_pct", F.lit(50.0)
+    )
+    leads = spark.createDataFrame(
+        [("u3", "GA4 Visitor u3", "Email", "cart")],
+        "user_pseudo_id string, last_name string, acquisition_channel string, highest_funnel_stage string",
+    )
+    opps = spark.createDataFrame(
+        [("t1", "ga4-online-store", "u1", "Email|a", "n", "Closed Won", None, None, 1.0)],
+        "transaction_id string, account_key string, contact_key string, campaign_key string, name string, "
+        "stage string, first_touch_channel string, last_touch_channel string, amount double",
+    )
+    members = spark.createDataFrame(
+        [("Email|a", "u1", None, "Responded"), ("Email|a", None, "u3", "Sent")],
+        "campaign_key string, contact_key string, lead_key string, status string",
+    )
+    return {
+        "Account": M.crm_accounts(spark), "Campaign": campaigns, "Contact": contacts,
+        "Lead": leads, "Opportunity": opps, "CampaignMember": members,
+    }
+
+
+def _snapshots(spark):
+    contacts = _contacts(spark, [("r1", "U1", "old", 1)])
+    members = spark.createDataFrame([("m1", "email|A", "U1", None, "Sent", None)], schemas.CRM_MEMBERS)
+    return contacts, members
+
+
+def test_sync_loads_every_clean_object(spark, scratch_dir):
+    from audiencelab.plans import builds
+
+    current_contacts, current_members = _snapshots(spark)
+    out = builds.sync_crm(spark, _sync_tables(spark, ["Email|a"]), current_contacts, current_members, scratch_dir)
+    rows = {r["object"]: r for r in out.collect()}
+    assert [rows[o]["status"] for o in M.OBJECT_ORDER] == ["loaded"] * 6
+    assert [rows[o]["object_order"] for o in M.OBJECT_ORDER] == [1, 2, 3, 4, 5, 6]
+    assert rows["Contact"]["records"] == 2
+    assert rows["Contact"]["merge_outcomes"] == "inserted=1, updated=1"
+    assert rows["CampaignMember"]["merge_outcomes"] == "existing=1, inserted=1"
+    for obj in M.OBJECT_ORDER:
+        staged = spark.read.text(f"{scratch_dir}/crm_outbox/{obj}").collect()
+        assert len(staged) == rows[obj]["records"]
+        assert all(json.loads(r["value"]) for r in staged)
+
+
+def test_sync_stops_after_first_failing_object(spark, scratch_dir):
+    from audiencelab.plans import builds
+
+    current_contacts, current_members = _snapshots(spark)
+    # Two campaign keys equal ignoring case: the campaign object fails.
+    tables = _sync_tables(spark, ["Email|a", "email|A"])
+    out = builds.sync_crm(spark, tables, current_contacts, current_members, scratch_dir)
+    rows = {r["object"]: r for r in out.collect()}
+    assert [rows[o]["status"] for o in M.OBJECT_ORDER] == [
+        "loaded", "failed", "blocked", "blocked", "blocked", "blocked",
+    ]
+    assert rows["Campaign"]["violations"] == 2
+    assert rows["Contact"]["merge_outcomes"] is None
+    assert spark.read.text(f"{scratch_dir}/crm_outbox/Account").count() == 1
+    assert not os.path.exists(f"{scratch_dir}/crm_outbox/Contact")
