@@ -92,20 +92,29 @@ def _sorted(rows):
     return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    """The regular small tables, and a copy with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def duck(small_dir):
+def duck(folder):
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(small_dir, t)}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
     yield con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_sql(name, spark, duck, small_dir):
+def test_query_matches_sql(name, spark, duck, folder):
     job, sql = CASES[name]
-    df = job(spark, small_dir)
+    df = job(spark, folder)
     cols = [c for c in df.columns if c != "event_id"]
     got = _sorted([tuple(_norm(r[c]) for c in cols) for r in df.collect()])
     rel = duck.sql(sql)
