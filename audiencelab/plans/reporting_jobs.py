@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from audiencelab.operators import commerce as C
 from audiencelab.operators import content as E
 from audiencelab.operators import reporting as R
 from audiencelab.plans import commerce_jobs, content_jobs
@@ -14,9 +15,12 @@ def _status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Sessions and RFM segments both come from one written copy of the events.
+    ev = commerce_jobs.shared_events(spark, data_dir)
+    purchases = C.dedupe_purchases(ev)
     return R.kpis(
-        commerce_jobs.build_sessions(spark, data_dir),
-        commerce_jobs.rfm_churn(spark, data_dir),
+        C.build_sessions(ev, purchases),
+        C.rfm_churn(ev, purchases, commerce_jobs.AS_OF, commerce_jobs.CHURN_DAYS),
         _status(spark, data_dir),
         content_jobs.reader_engagement_trend(spark, data_dir),
         content_jobs.topic_drift(spark, data_dir),
