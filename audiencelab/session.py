@@ -48,10 +48,13 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     This cuts the lineage like a reliable checkpoint, but computes ``df``
     only once (an unpersisted checkpoint computes it twice).  If an executor
     is lost later, the rows are re-read from shared storage, not recomputed.
+    The folder is deleted when the application ends.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.parquet(path)
 
 
