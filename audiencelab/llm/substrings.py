@@ -84,18 +84,24 @@ def candidate_windows(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(scan, "window long, key long, start int")
 
 
+def whole_copies(texts: DataFrame) -> DataFrame:
+    """Keys of texts that equal one with a smaller key: their windows need no comparing."""
+    same = texts.select("key", F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"))
+    first = same.groupBy("a", "b").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return same.join(first, ["a", "b"]).where("key != first").select("key").distinct()
+
+
 def later_windows(texts: DataFrame, size: int) -> DataFrame:
-    """(key, starts): first words of windows whose sequence starts earlier too."""
+    """(key, starts): first words of windows whose sequence starts earlier too.
+
+    ``texts`` is used at several steps, always whole and by key, so that its
+    rows are shuffled once for all of them.
+    """
     found = seeds(texts, size)
     repeated = found.groupBy("seed").count().where("count > 1").select("seed")
     by_text = found.join(repeated, "seed").groupBy("key").agg(F.collect_set("seed").alias("repeated"))
     windows = candidate_windows(texts.join(by_text, "key"), size)
-    first = (
-        windows.groupBy("window")
-        .agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select("window", "first")
-    )
+    first = windows.groupBy("window").agg(F.min(F.struct("key", "start")).alias("first"))
     later = windows.join(first, "window").where(F.struct("key", "start") != F.col("first"))
     return later.groupBy("key").agg(F.collect_set("start").alias("starts"))
 
@@ -115,17 +121,19 @@ def remove_repeats(docs: DataFrame, *, size: int = 20) -> DataFrame:
     count as one document in one place: what only they share stays.
     """
     rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    keyed = docs.withColumn("_key", document_key())
-    texts = keyed.select(F.col("_key").alias("key"), "text")
+    texts = docs.select(document_key().alias("key"), "text", *[F.col(f"`{c}`").alias(f"_{c}") for c in rest])
+    copies = whole_copies(texts)
 
     @F.pandas_udf("struct<text string, n_words long, n_removed long>")
-    def cut(text, starts):
+    def cut(text: pd.Series, starts: pd.Series, copy: pd.Series) -> pd.DataFrame:
         rows = []
-        for value, found in zip(text, starts):
+        for value, found, whole in zip(text, starts, copy):
             raw = (value or "").encode()
             data = np.frombuffer(raw, np.uint8)
             begin, _ = spans(word_bytes(data), np.array([0, len(data)]))
             n = len(begin)
+            if whole and n >= size:
+                found = np.arange(n - size + 1)
             if found is None or not len(found):
                 rows.append((value, n, 0))
                 continue
@@ -139,6 +147,10 @@ def remove_repeats(docs: DataFrame, *, size: int = 20) -> DataFrame:
             rows.append((kept.decode(), n, int(gone.sum())))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    later = later_windows(texts, size).select(F.col("key").alias("_of"), "starts")
-    joined = keyed.join(later, F.col("_key") == F.col("_of"), "left")
-    return joined.withColumn("_cut", cut("text", "starts")).select(*[F.col(f"`{c}`") for c in rest], "_cut.*")
+    compared = texts.join(copies, "key", "left_anti")
+    later = later_windows(compared, size)
+    gone = later.withColumn("copy", F.lit(False)).unionByName(
+        copies.select("key", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy"))
+    )
+    joined = texts.join(gone, "key", "left").withColumn("_cut", cut("text", "starts", F.coalesce("copy", F.lit(False))))
+    return joined.select(*[F.col(f"`_{c}`").alias(c) for c in rest], "_cut.*")
