@@ -372,7 +372,7 @@ def _linear_credit(purchases: DataFrame, sessions: DataFrame, bucket_hours: int)
         .withColumn(
             "_fr", F.col("_wr_after") + F.coalesce(F.sum("_wr").over(onward), F.lit(0.0))
         )
-        .where(F.col("kind") == 0)
+        .where((F.col("kind") == 0) & (F.col("_f") > 0))
     )
     return credited.groupBy("channel_group").agg(
         F.sum("_f").alias("conversions"), F.sum("_fr").alias("revenue_usd")

@@ -1,10 +1,8 @@
 """Content engagement over the news site's impression logs.
 
-Readers are never joined to shoppers, and nothing here yields money.  The
-article catalogue is a dimension table: it is broadcast only after its row
-count is checked against a bound (see :func:`catalogue_join`), otherwise the
-join is left to a shuffle with adaptive skew handling, since popular articles
-are heavily skewed keys.
+Readers are never joined to shoppers, and nothing here yields money.  Joins
+to the article catalogue are left to Spark, which broadcasts it while its size
+allows and splits skewed keys of popular articles otherwise.
 """
 
 from __future__ import annotations
@@ -17,24 +15,6 @@ from audiencelab.functions.trends import label_periods, latest_struct
 
 UNKNOWN = "(unknown)"
 BEHAVIOR_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
-# Largest catalogue broadcast to every task; larger ones are shuffle-joined.
-MAX_BROADCAST_ARTICLES = 2_000_000
-# Size checks already made, by catalogue plan.
-_SMALL_CATALOGUES: dict[tuple[int, int], bool] = {}
-
-
-def catalogue_join(facts: DataFrame, articles: DataFrame, max_rows: int = MAX_BROADCAST_ARTICLES) -> DataFrame:
-    """Left join of fact rows to article attributes on ``news_id``.
-
-    The catalogue is broadcast only when a bounded count proves it holds at
-    most ``max_rows`` rows; the count reads at most ``max_rows + 1`` rows.
-    """
-    key = (articles.semanticHash(), max_rows)
-    if key not in _SMALL_CATALOGUES:
-        _SMALL_CATALOGUES[key] = articles.limit(max_rows + 1).count() <= max_rows
-    small = _SMALL_CATALOGUES[key]
-    side = F.broadcast(articles) if small else articles
-    return facts.join(side, on="news_id", how="left")
 
 
 def _blank_to_null(c: str):
@@ -122,7 +102,7 @@ def click_history(impressions: DataFrame) -> DataFrame:
 
 def with_category(facts: DataFrame, articles: DataFrame, fill_unknown: bool = True) -> DataFrame:
     cats = articles.select("news_id", "category", "subcategory")
-    joined = catalogue_join(facts, cats)
+    joined = facts.join(cats, on="news_id", how="left")
     if fill_unknown:
         joined = joined.withColumn("category", F.coalesce("category", F.lit(UNKNOWN))).withColumn(
             "subcategory", F.coalesce("subcategory", F.lit(UNKNOWN))
@@ -333,7 +313,7 @@ def pre_disengagement_reads(
         .join(at_risk, on="user_id")
     )
     attrs = articles.select("news_id", "category", "subcategory", "title", "abstract")
-    return catalogue_join(ranked, attrs).select(
+    return ranked.join(attrs, on="news_id", how="left").select(
         "user_id", "engagement_status", "read_rank", "news_id", "clicked_at", "source",
         "category", "subcategory", "title", "abstract",
     )
@@ -356,13 +336,13 @@ def content_quality_summary(
         F.min("impression_ts").alias("data_start_ts"),
         F.max("impression_ts").alias("data_end_ts"),
     )
-    shown = catalogue_join(items, known).agg(
+    shown = items.join(known, on="news_id", how="left").agg(
         F.count(F.lit(1)).alias("articles_shown"),
         F.count_if(F.col("clicked")).alias("clicks"),
         F.count_if(F.col("clicked").isNull()).alias("shown_without_click_label"),
         F.count_if(F.col("_known").isNull()).alias("shown_missing_from_news"),
     )
-    past = catalogue_join(history, known).agg(
+    past = history.join(known, on="news_id", how="left").agg(
         F.count(F.lit(1)).alias("history_clicks"),
         F.count_if(F.col("_known").isNull()).alias("history_missing_from_news"),
     )

@@ -159,10 +159,7 @@ def next_best_category(
     order, for the contact's acquisition channel and for all customers;
     categories already in that order are removed before choosing.
     """
-    # At most the contact cap: a proven bound, safe to broadcast.
-    contacts = F.broadcast(
-        _sampled(people, "Contact").select("user_pseudo_id", "acquisition_channel")
-    )
+    contacts = _sampled(people, "Contact").select("user_pseudo_id", "acquisition_channel")
     latest = (
         purchases.join(contacts, on="user_pseudo_id", how="left_semi")
         .groupBy("user_pseudo_id")
@@ -250,10 +247,7 @@ def crm_opportunities(
     purchases: DataFrame, people: DataFrame, sessions: DataFrame, account_key: str = ACCOUNT_KEY
 ) -> DataFrame:
     """Orders of sampled contacts as won opportunities with their last-touch campaign."""
-    # At most the contact cap: a proven bound, safe to broadcast.
-    contacts = F.broadcast(
-        _sampled(people, "Contact").select("user_pseudo_id", "acquisition_channel")
-    )
+    contacts = _sampled(people, "Contact").select("user_pseudo_id", "acquisition_channel")
     orders = purchases.join(contacts, on="user_pseudo_id", how="inner")
     touched = orders.join(
         sessions.select("session_key", "channel_group", "campaign"), on="session_key", how="left"
@@ -281,7 +275,7 @@ def crm_campaign_members(sessions: DataFrame, people: DataFrame) -> DataFrame:
     ``Responded`` needs a cart add or a purchase in one of those sessions.
     """
     # Sampled people: at most the two caps together.
-    sampled = F.broadcast(people.where(F.col("in_sample")).select("user_pseudo_id", "crm_type"))
+    sampled = people.where(F.col("in_sample")).select("user_pseudo_id", "crm_type")
     joined = sessions.join(sampled, on="user_pseudo_id", how="inner")
     grouped = joined.groupBy("channel_group", "campaign", "user_pseudo_id", "crm_type").agg(
         F.bool_or(F.col("reached_add_to_cart") | F.col("reached_purchase")).alias("_responded")

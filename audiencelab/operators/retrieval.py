@@ -23,7 +23,7 @@ HASHING_MODEL = "token-hash-32"
 TOP_K = 10
 # Largest number of query vectors sent to every task in one pass.
 MAX_QUERIES_PER_PASS = 50_000
-READER_ID_PATTERN = r"^U[0-9]{1,12}$"
+READER_ID_PATTERN = r"^U[0-9]{1,12}\z"
 
 
 # Embeddings.

@@ -1,18 +1,21 @@
 """Build jobs: rebuild whole groups of tables and write each one.
 
-Every table is replaced whole, and every model is deterministic (ties are
-broken on full keys, samples come from hashes), so a rerun after a stop,
-from the start or from the failed table on, leaves the same tables.  Within
+Every build writes to a run folder of its own and publishes it when complete,
+so builds may overlap and a stopped one changes nothing.  Every model is
+deterministic (ties are broken on full keys, samples come from hashes).  Within
 a group, each model reads the tables written before it, which also cuts the
 query lineage between models.  Shoppers and readers are never joined.
 
-Tables go under :func:`audiencelab.session.table_root`.
+Runs go under :func:`audiencelab.session.table_root`; ``current_run`` names the
+last one published.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ from audiencelab.operators import retrieval as V
 from audiencelab.plans import commerce_jobs, content_jobs, crm_jobs
 from audiencelab.session import table_root
 from audiencelab.sources import readers, schemas
-from audiencelab.sources.sinks import export_csv, read_written, table_location, write_table
+from audiencelab.sources.sinks import export_csv, new_run, publish, read_written, table_location, write_table
 
 COMMERCE_TABLES = (
     "flatten_events", "dedupe_purchases", "explode_items", "build_sessions", "funnel_daily",
@@ -46,6 +49,16 @@ REPORT_TABLES = ("kpis", "trend_distribution", "retention_status", "weekly_chann
 RAW_CONTENT_TABLES = ("raw_news", "raw_behaviors")
 
 RESULT_SCHEMA = "table_name string, row_count bigint"
+
+
+@contextmanager
+def _run(spark: SparkSession) -> Iterator[str]:
+    """Folder of a new run, published if the block ends well."""
+    run = new_run(table_root(spark))
+    yield run
+    publish(spark, table_root(spark), run)
+
+
 # Independent tables written at the same time by one build.
 PARALLEL_WRITES = 8
 
@@ -122,9 +135,14 @@ def build_commerce(
     return w.result()
 
 
-def commerce_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def _commerce(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     raw = readers.web_events(spark, data_dir, commerce_jobs.START, commerce_jobs.END)
-    return build_commerce(spark, raw, table_root(spark))
+    return build_commerce(spark, raw, run)
+
+
+def commerce_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _run(spark) as run:
+        return _commerce(spark, data_dir, run)
 
 
 def load_content(spark: SparkSession, news: DataFrame, behaviors: DataFrame, root: str) -> DataFrame:
@@ -142,15 +160,20 @@ def load_content(spark: SparkSession, news: DataFrame, behaviors: DataFrame, roo
     )
 
 
-def content_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def _content_load(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return load_content(
         spark,
         readers.read_split_tsv(spark, data_dir, "news"),
         readers.read_split_tsv(spark, data_dir, "behaviors"),
-        table_root(spark),
+        run,
     )
 
 
+def content_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _run(spark) as run:
+        return _content_load(spark, data_dir, run)
+
+
 def build_content(
     spark: SparkSession, news: DataFrame, behaviors: DataFrame, root: str, start_at: str | None = None
 ) -> DataFrame:
@@ -185,15 +208,20 @@ def build_content(
     return w.result()
 
 
-def content_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def _content(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return build_content(
         spark,
         readers.read_split_tsv(spark, data_dir, "news"),
         readers.read_split_tsv(spark, data_dir, "behaviors"),
-        table_root(spark),
+        run,
     )
 
 
+def content_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    with _run(spark) as run:
+        return _content(spark, data_dir, run)
+
+
 def build_crm(spark: SparkSession, t: crm_jobs.CommerceTables, root: str) -> DataFrame:
     """Write the eight CRM tables from commerce tables; people are sampled by user-id hash."""
     w = _Writer(spark, root)
@@ -220,9 +248,13 @@ def build_crm(spark: SparkSession, t: crm_jobs.CommerceTables, root: str) -> Dat
 
 def crm_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the commerce tables, then the CRM tables shaped from them."""
-    root = table_root(spark)
-    commerce_build(spark, data_dir)
-    return build_crm(spark, written_commerce(spark, root), root)
+    with _run(spark) as run:
+        return _crm(spark, data_dir, run)
+
+
+def _crm(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    _commerce(spark, data_dir, run)
+    return build_crm(spark, written_commerce(spark, run), run)
 
 
 def written_commerce(spark: SparkSession, root: str) -> crm_jobs.CommerceTables:
@@ -267,13 +299,17 @@ def build_reports(
 
 def reporting_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the commerce and content tables, then the reports built from them."""
-    root = table_root(spark)
+    with _run(spark) as run:
+        return _reports(spark, data_dir, run)
+
+
+def _reports(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     # Shop and news tables share nothing, so the two groups are built at once.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        shop = pool.submit(commerce_build, spark, data_dir)
-        news = pool.submit(content_build, spark, data_dir)
+        shop = pool.submit(_commerce, spark, data_dir, run)
+        news = pool.submit(_content, spark, data_dir, run)
         shop.result(), news.result()
-    return reports_from_tables(spark, root)
+    return reports_from_tables(spark, run)
 
 
 def reports_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -297,43 +333,31 @@ def export_reports(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 
 
 def reporting_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = table_root(spark)
-    reporting_build(spark, data_dir)
-    return export_reports(spark, root, root + "/exports")
+    with _run(spark) as run:
+        _reports(spark, data_dir, run)
+        return export_reports(spark, run, run + "/exports")
 
 
 def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commerce, content, CRM and reporting, in order; later groups read earlier tables."""
-    root = table_root(spark)
-
-    def news_side() -> list[DataFrame]:
-        loaded = content_load(spark, data_dir)
-        raw_news, raw_behaviors = read_written(spark, root, "raw_news"), read_written(spark, root, "raw_behaviors")
-        return [loaded, build_content(spark, raw_news, raw_behaviors, root)]
-
-    # Shop and news tables share nothing, so the two sides are built at once;
-    # CRM and reports wait for both.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        shop = pool.submit(commerce_build, spark, data_dir)
-        news = pool.submit(news_side)
-        parts = [shop.result(), *news.result()]
-    parts.append(build_crm(spark, written_commerce(spark, root), root))
-    parts.append(reports_from_tables(spark, root))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """Commerce, content, CRM and reporting, one after another; later groups read earlier tables."""
+    with _run(spark) as run:
+        parts = [_commerce(spark, data_dir, run), _content_load(spark, data_dir, run)]
+        raw_news, raw_behaviors = read_written(spark, run, "raw_news"), read_written(spark, run, "raw_behaviors")
+        parts.append(build_content(spark, raw_news, raw_behaviors, run))
+        parts.append(build_crm(spark, written_commerce(spark, run), run))
+        parts.append(reports_from_tables(spark, run))
+        return reduce(DataFrame.unionByName, parts)
 
 
 def embeddings_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every article and store the vectors for search."""
-    root = table_root(spark)
     vectors = V.embed_articles(content_jobs.articles(spark, data_dir)).withColumn(
         "embedded_at", F.current_timestamp()
     )
-    write_table(vectors, root, "article_embeddings")
-    table = read_written(spark, root, "article_embeddings")
-    return spark.createDataFrame([("article_embeddings", table.count())], RESULT_SCHEMA)
+    with _run(spark) as run:
+        write_table(vectors, run, "article_embeddings")
+        table = read_written(spark, run, "article_embeddings")
+        return spark.createDataFrame([("article_embeddings", table.count())], RESULT_SCHEMA)
 
 
 def sync_crm(
@@ -404,9 +428,7 @@ def sync_crm(
             write_table(merged[obj], root, name)
             tallies = read_written(spark, root, name).groupBy("outcome").count().collect()
             outcome = ", ".join(f"{r['outcome']}={r['count']}" for r in sorted(tallies))
-        payloads = M.crm_payloads(
-            tables[obj].withColumn("_record_key", F.col(keys[obj])), "_record_key", lookups.get(obj, {})
-        )
+        payloads = M.crm_payloads(tables[obj], keys[obj], lookups.get(obj, {}))
         payloads.select("payload").write.mode("overwrite").text(
             table_location(root, f"crm_outbox/{obj}")
         )
@@ -428,13 +450,17 @@ def sync_crm(
 
 def crm_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the CRM tables, then validate, merge and stage them object by object."""
-    root = table_root(spark)
-    crm_build(spark, data_dir)
+    with _run(spark) as run:
+        return _sync(spark, data_dir, run)
+
+
+def _sync(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    _crm(spark, data_dir, run)
     names = {
         "Account": "crm_accounts", "Campaign": "crm_campaigns", "Contact": "crm_contacts",
         "Lead": "crm_leads", "Opportunity": "crm_opportunities", "CampaignMember": "crm_campaign_members",
     }
-    tables = {obj: read_written(spark, root, name) for obj, name in names.items()}
+    tables = {obj: read_written(spark, run, name) for obj, name in names.items()}
     current_contacts = readers.read_table(spark, data_dir, "crm_contacts_export", schemas.CRM_CONTACTS)
     current_members = readers.read_table(spark, data_dir, "crm_members_export", schemas.CRM_MEMBERS)
-    return sync_crm(spark, tables, current_contacts, current_members, root)
+    return sync_crm(spark, tables, current_contacts, current_members, run)

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from audiencelab.operators import commerce as C
 from audiencelab.operators import crm as M
 from audiencelab.plans import commerce_jobs
-from audiencelab.session import materialize
+from audiencelab.session import materialize, table_root
 from audiencelab.sources import readers, schemas
+from audiencelab.sources.sinks import new_run, publish, read_written, write_table
 
 CONTACT_LOOKUPS = {"account_key": ("Account", "account_key")}
 
@@ -137,9 +138,13 @@ MEMBER_COLUMNS = ("record_id", "campaign_key", "contact_key", "lead_key", "statu
 
 
 def crm_upsert_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the merged contact snapshot as a new table and return it."""
     current = readers.read_table(spark, data_dir, "crm_contacts_export", schemas.CRM_CONTACTS)
     merged = M.crm_upsert(current, crm_contacts(spark, data_dir), "user_pseudo_id")
-    return merged.select(*UPSERT_COLUMNS)
+    run = new_run(table_root(spark))
+    write_table(merged, run, "crm_contacts_merged")
+    publish(spark, f"{table_root(spark)}/crm_snapshots", run)
+    return read_written(spark, run, "crm_contacts_merged").select(*UPSERT_COLUMNS)
 
 
 def crm_insert_members(spark: SparkSession, data_dir: str) -> DataFrame:

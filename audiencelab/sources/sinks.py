@@ -1,22 +1,45 @@
-"""Writers: whole-table replacement in Parquet, and CSV export for dashboard tools."""
+"""Writers: tables of a build run in Parquet, and CSV export for dashboard tools."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_location(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-def write_table(df: DataFrame, root: str, name: str) -> str:
-    """Replace table ``name`` under ``root`` with ``df``; returns its location.
+def new_run(root: str) -> str:
+    """A folder of its own for the tables of one build.
+
+    Builds never write where another reads, so they may overlap, and a build
+    that stops leaves the tables of earlier ones as they are.
+    """
+    return f"{root.rstrip('/')}/runs/{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, root: str, run: str) -> None:
+    """Make the tables of a complete run the current ones of ``root``."""
+    names = spark.createDataFrame([(time.time_ns(), run)], "published_at long, run string")
+    names.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
+
+
+def current_run(spark: SparkSession, root: str) -> str:
+    """Folder of the tables published last."""
+    return spark.read.parquet(f"{root.rstrip('/')}/published").agg(F.max_by("run", "published_at")).first()[0]
+
+
+def write_table(df: DataFrame, run: str, name: str) -> str:
+    """Write ``df`` as table ``name`` of a run; returns its location.
 
-    The whole table is rewritten, so a rerun after a failure leaves the same
-    table as an uninterrupted run.  Never point ``root`` at a table this
-    DataFrame reads from.
+    A run that is taken up again after a failure writes its tables anew, so they
+    equal those of an uninterrupted one.
     """
-    path = table_location(root, name)
+    path = table_location(run, name)
     df.write.mode("overwrite").parquet(path)
     return path
 
@@ -41,6 +64,8 @@ def export_csv(df: DataFrame, path: str) -> int:
         .option("nullValue", "")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
         .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")

@@ -21,7 +21,7 @@ from audiencelab.operators.content import explode_impressions, parse_impressions
 from audiencelab.session import ensure_checkpoint_dir, table_root
 from audiencelab.sources import readers, schemas
 
-FILES_PER_BATCH = 1
+FILES_PER_BATCH = 100
 
 
 def _stream_id(name: str, source: str) -> str:
@@ -56,7 +56,8 @@ def stream_files(spark: SparkSession, path: str, schema) -> DataFrame:
     """Stream the Parquet files at ``path``: a folder of files, or one file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     path = path.rstrip("/")
-    if path.endswith(".parquet"):
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
         # A single file: list its folder, keeping only that file name.
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -82,29 +83,28 @@ def _event_stream(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _purchase_state(spark: SparkSession, path: str) -> DataFrame:
-    """Streamed purchases, one state row per transaction (or per event when unkeyed)."""
+def _purchase_state(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Streamed purchases, one state row per transaction, or per user and instant when unkeyed.
+
+    ``name`` keeps the state apart from that of other streams over the same rows.
+    """
     events = _event_stream(spark, path).where(F.col("event_name") == "purchase")
     known = is_known("transaction_id")
     key = F.when(known, F.col("transaction_id")).otherwise(
         F.concat_ws("-", "user_pseudo_id", F.col("event_timestamp").cast("string"), F.lit("purchase"))
     )
+    purchase = F.struct("event_ts", "user_pseudo_id", "session_key", "revenue_usd")
     state = events.groupBy(key.alias("_key"), known.alias("_known")).agg(
-        F.min_by(
-            F.struct("user_pseudo_id", "session_key", "event_ts", "revenue_usd"),
-            F.struct("event_ts", "user_pseudo_id", "session_key", "revenue_usd"),
-        ).alias("_first"),
-        F.count(F.lit(1)).alias("_copies"),
-    )
-    snapshot = run_to_snapshot(state, "purchase_dedupe", path)
-    # Unkeyed purchases are keyed by their event id, so each copy is its own order.
-    copies = F.when(F.col("_known"), F.array(F.lit(None).cast("string"))).otherwise(
-        F.transform(F.sequence(F.lit(1), F.col("_copies").cast("int")), lambda i: i.cast("string"))
+        F.min(F.when(known, purchase)).alias("_kept"),
+        # Without a transaction id each event is its own order and keeps its own values.
+        F.collect_list(F.when(~known, purchase)).alias("_orders"),
     )
-    expanded = snapshot.select("*", F.explode(copies).alias("_n"))
+    snapshot = run_to_snapshot(state, name, path)
+    orders = F.when(F.col("_known"), F.array("_kept")).otherwise(F.array_sort("_orders"))
+    expanded = snapshot.select("_key", "_known", F.posexplode(orders).alias("_n", "_first"))
     return expanded.select(
         F.when(F.col("_known"), F.col("_key"))
-        .otherwise(F.concat_ws("-", F.col("_key"), F.col("_n")))
+        .otherwise(F.concat_ws("-", F.col("_key"), (F.col("_n") + 1).cast("string")))
         .alias("transaction_key"),
         F.col("_first.user_pseudo_id").alias("user_pseudo_id"),
         F.col("_first.session_key").alias("session_key"),
@@ -115,7 +115,7 @@ def _purchase_state(spark: SparkSession, path: str) -> DataFrame:
 
 def purchase_dedupe_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases deduplicated continuously: the earliest event of each transaction."""
-    return _purchase_state(spark, readers.table_path(data_dir, "web_events"))
+    return _purchase_state(spark, readers.table_path(data_dir, "web_events"), "purchase_dedupe")
 
 
 def session_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +141,7 @@ def session_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sessions = run_to_snapshot(rollup, "session_rollup", path)
     converted = (
-        _purchase_state(spark, path)
+        _purchase_state(spark, path, "session_purchases")
         .where(F.col("session_key").isNotNull())
         .select("session_key", F.lit(True).alias("_bought"))
         .distinct()

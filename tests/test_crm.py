@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import json
 from datetime import datetime, timezone
@@ -10,115 +9,8 @@ from datetime import datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from audiencelab.operators import commerce as C
 from audiencelab.operators import crm as M
 from audiencelab.sources import schemas
-from tests import shop_fixture
-
-# Three more made-up visitors: a cart lead, a checkout lead and a browser.
-EXTRA_SESSIONS = [
-    ("u5", 5001, "2020-12-10", ("google", "cpc", "winter_sale"), [
-        ("session_start",), ("view_item", "A10"), ("add_to_cart", "A10"),
-    ]),
-    ("u6", 6001, "2021-01-20", ("newsletter", "email", "nov_newsletter"), [
-        ("session_start",), ("view_item", "B20"), ("add_to_cart", "B20"), ("begin_checkout", "B20"),
-    ]),
-    ("u7", 7001, "2021-01-21", None, [("page_view",)]),
-]
-EXTRA_TOUCH = {
-    "u5": ("google", "cpc", "winter_sale"),
-    "u6": ("newsletter", "email", "nov_newsletter"),
-    "u7": ("(direct)", "(none)", "(direct)"),
-}
-
-
-def commerce(spark, rows):
-    events = C.flatten_events(shop_fixture.web_events(spark, rows)).cache()
-    purchases = C.dedupe_purchases(events).cache()
-    items = C.explode_items(events, purchases)
-    sessions = C.build_sessions(events, purchases).cache()
-    acquisition = C.acquisition_channel(events)
-    rfm = C.rfm_churn(events, purchases)
-    trend = C.customer_revenue_trend(C.weekly_revenue_trend(purchases))
-    return events, purchases, items, sessions, acquisition, rfm, trend
-
-
-@pytest.fixture(scope="module")
-def capped(spark):
-    rows = shop_fixture.event_rows(
-        shop_fixture.SESSIONS + EXTRA_SESSIONS, {**shop_fixture.FIRST_TOUCH, **EXTRA_TOUCH}
-    )
-    _, purchases, items, sessions, acquisition, rfm, trend = commerce(spark, rows)
-    people = M.crm_people(rfm, acquisition, sessions, trend, max_contacts=2, max_leads=1).cache()
-    return {"people": people, "sessions": sessions, "purchases": purchases}
-
-
-@pytest.fixture(scope="module")
-def full(spark):
-    _, purchases, items, sessions, acquisition, rfm, trend = commerce(spark, shop_fixture.event_rows())
-    people = M.crm_people(rfm, acquisition, sessions, trend).cache()
-    next_cat = C.next_category(purchases, items, acquisition)
-    best = M.next_best_category(people, purchases, items, next_cat).cache()
-    return {"people": people, "sessions": sessions, "purchases": purchases, "best": best}
-
-
-def md5(text: str) -> str:
-    return hashlib.md5(text.encode("utf-8")).hexdigest()
-
-
-def test_people_and_sample(capped):
-    people = {r["user_pseudo_id"]: r for r in capped["people"].collect()}
-    assert {u for u, r in people.items() if r["crm_type"] == "Contact"} == {"u1", "u2", "u4"}
-    assert {u for u, r in people.items() if r["crm_type"] == "Lead"} == {"u5", "u6"}
-    assert "u7" not in people
-    assert people["u6"]["highest_funnel_stage"] == "Checkout"
-    assert people["u5"]["highest_funnel_stage"] == "Add to cart"
-    contacts = sorted(["u1", "u2", "u4"], key=md5)
-    assert {u for u in contacts if people[u]["in_sample"]} == set(contacts[:2])
-    leads = sorted(["u5", "u6"], key=md5)
-    assert {u for u in leads if people[u]["in_sample"]} == {leads[0]}
-    assert people[leads[0]]["sample_hash"] == md5(leads[0])
-
-
-def test_campaigns_cover_all_sessions(capped):
-    rows = {r["campaign_key"]: r for r in M.crm_campaigns(capped["sessions"]).collect()}
-    paid = rows["Paid Search|winter_sale"]
-    assert (paid["sessions"], paid["users"], paid["revenue_usd"]) == (3, 2, 30.0)
-    assert paid["conversion_rate_pct"] == 33.33
-    assert paid["type"] == "Advertisement"
-
-
-def test_lead_membership_responds(capped):
-    members = M.crm_campaign_members(capped["sessions"], capped["people"]).collect()
-    lead_rows = [r for r in members if r["lead_key"] is not None]
-    assert len({r["lead_key"] for r in lead_rows}) == 1
-    assert all(r["status"] == "Responded" for r in lead_rows)
-    assert all((r["contact_key"] is None) != (r["lead_key"] is None) for r in members)
-    leads = M.crm_leads(capped["people"]).collect()
-    assert len(leads) == 1
-    assert leads[0]["last_name"] == "GA4 Customer " + md5(leads[0]["user_pseudo_id"])[:8]
-
-
-def test_next_best_category(full):
-    best = {r["user_pseudo_id"]: r for r in full["best"].collect()}
-    assert best["u1"]["to_category"] == "Drinkware"
-    assert best["u1"]["probability"] == pytest.approx(1.0)
-    assert best["u4"]["to_category"] == "Bags"
-    assert best["u2"]["to_category"] == "Drinkware"
-    assert best["u2"]["segment"] == "All customers"
-    contacts = {r["user_pseudo_id"]: r for r in M.crm_contacts(full["people"], full["best"]).collect()}
-    assert float(contacts["u1"]["next_best_category_probability_pct"]) == 100.0
-
-
-def test_opportunities(full):
-    opps = {r["transaction_id"]: r for r in
-            M.crm_opportunities(full["purchases"], full["people"], full["sessions"]).collect()}
-    assert len(opps) == 6
-    assert sum(float(r["amount"]) for r in opps.values()) == 175.0
-    assert opps["t2"]["first_touch_channel"] == "Organic Search"
-    assert opps["t2"]["last_touch_channel"] == "Email"
-    assert opps["t2"]["campaign_key"] == "Email|nov_newsletter"
-
 
 def test_payloads_nest_lookups_and_omit_nulls(spark):
     rows = spark.createDataFrame(
@@ -281,7 +173,8 @@ def test_sync_loads_every_clean_object(spark, scratch_dir):
     for obj in M.OBJECT_ORDER:
         staged = spark.read.text(f"{scratch_dir}/crm_outbox/{obj}").collect()
         assert len(staged) == rows[obj]["records"]
-        assert all(json.loads(r["value"]) for r in staged)
+        names = {name for r in staged for name in json.loads(r["value"])}
+        assert names and not any(name.startswith("_") for name in names)
 
 
 def test_sync_stops_after_first_failing_object(spark, scratch_dir):

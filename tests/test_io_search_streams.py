@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import glob
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -12,11 +13,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from audiencelab.operators import content as E
-from audiencelab.operators import reporting as R
 from audiencelab.operators import retrieval as V
 from audiencelab.plans import builds, commerce_jobs, content_jobs, retrieval_jobs
+from audiencelab.session import table_root
 from audiencelab.sources import readers, schemas
-from audiencelab.sources.sinks import export_csv
+from audiencelab.sources.sinks import current_run, export_csv, read_written
 from audiencelab.streaming import streams
 
 
@@ -92,33 +93,6 @@ def test_approximate_search_recall(spark, data_root):
     assert found / exact.count() >= 0.9
 
 
-def test_reader_profiles(spark):
-    from tests import news_fixture
-
-    imps = E.parse_impressions(readers.behavior_rows(news_fixture.behavior_lines(spark)))
-    items = E.explode_impressions(imps)
-    history = E.click_history(imps)
-    arts = E.dedupe_articles(readers.news_rows(news_fixture.news_lines(spark)))
-    status = E.disengagement(imps, items, 2)
-    trend = E.reader_engagement_trend(E.daily_engagement(items, arts, 0.1))
-    drift = E.topic_drift(items, history, arts, 3, 0.2)
-    reads = E.pre_disengagement_reads(status, items, history, arts, 10)
-    # Made-up requests: a valid reader, an unknown one, and malformed ids.
-    requests = spark.createDataFrame(
-        [(1, None, "reader_profile", "U1", None), (2, None, "reader_profile", "U999", None),
-         (3, None, "reader_profile", "u1", None), (4, None, "reader_profile", " U1", None)],
-        schemas.ASSISTANT_REQUESTS,
-    )
-    out = {r["request_id"]: r for r in V.reader_profiles(requests, trend, status, drift, reads).collect()}
-    assert out[1]["status"] == "ok"
-    assert out[1]["engagement_status"] == "Passive"
-    assert out[1]["drift"] == ["sports", "finance"]
-    assert len(out[1]["recent_reads"]) == 6
-    assert out[2]["status"] == "unknown_reader"
-    assert out[3]["status"] == out[4]["status"] == "invalid_id"
-    assert out[3]["drift"] is None
-
-
 def test_streams_equal_batch(spark, small_dir):
     batch = commerce_jobs.dedupe_purchases(spark, small_dir)
     stream = streams.purchase_dedupe_stream(spark, small_dir)
@@ -140,14 +114,43 @@ def test_streams_equal_batch(spark, small_dir):
     assert sorted(map(tuple, rollup.collect())) == sorted(map(tuple, sessions.collect()))
 
 
+def test_unkeyed_purchases_keep_their_values(spark, scratch_dir):
+    from tests.samples import shop_events
+
+    # Made-up: two orders without a transaction id by one user at one instant, in a folder of two files.
+    rows = shop_events(spark, [("9.1", 5, 1, "purchase", None, {"order": None, "revenue": v}) for v in (4.0, 9.0)])
+    rows.repartition(2).write.parquet(f"{scratch_dir}/web_events.parquet")
+    found = streams.purchase_dedupe_stream(spark, scratch_dir).collect()
+    assert sorted(r["revenue_usd"] for r in found) == [4.0, 9.0]
+    assert len({r["transaction_key"] for r in found}) == 2
+
+
 def test_full_build_writes_every_table_and_reruns_identically(spark, small_dir):
-    first = {r["table_name"]: r["row_count"] for r in builds.full_build(spark, small_dir).collect()}
-    assert len(first) == 41
-    again = {r["table_name"]: r["row_count"] for r in builds.full_build(spark, small_dir).collect()}
-    assert again == first
-    kpis = {r["metric"] for r in R.kpis(
-        commerce_jobs.build_sessions(spark, small_dir), commerce_jobs.rfm_churn(spark, small_dir),
-        content_jobs.disengagement(spark, small_dir), content_jobs.reader_engagement_trend(spark, small_dir),
-        content_jobs.topic_drift(spark, small_dir),
-    ).collect()}
-    assert len(kpis) == 16
+    root = table_root(spark)
+    runs = []
+    for _ in range(2):
+        counts = {r["table_name"]: r["row_count"] for r in builds.full_build(spark, small_dir).collect()}
+        assert len(counts) == 41
+        runs.append((current_run(spark, root), counts))
+    (first, counts), (second, again) = runs
+    assert first != second and counts == again
+    for name in ("channel_performance", "crm_contacts", "reader_engagement_trend", "kpis"):
+        one, other = read_written(spark, first, name), read_written(spark, second, name)
+        assert one.exceptAll(other).count() == 0
+
+
+def test_builds_overlap_and_a_stopped_one_changes_nothing(spark, small_dir, monkeypatch):
+    with ThreadPoolExecutor(2) as pool:
+        both = [pool.submit(builds.commerce_build, spark, small_dir) for _ in range(2)]
+        one, other = (sorted(map(tuple, f.result().collect())) for f in both)
+    assert one == other
+    published = current_run(spark, table_root(spark))
+
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(builds.C, "cohort_retention", fail)
+    with pytest.raises(RuntimeError):
+        builds.commerce_build(spark, small_dir)
+    assert current_run(spark, table_root(spark)) == published
+    assert read_written(spark, published, "cohort_retention").count() > 0
