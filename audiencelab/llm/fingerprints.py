@@ -2,8 +2,8 @@
 
 A fingerprint is the sum, modulo powers of two, of one wide vector per
 paragraph.  The sum is the same in any order; adding or subtracting a
-paragraph's vector inserts or deletes that paragraph.  Two entries sum whole
-hashes and settle equality.  The others count, for each of 64 hash bits, the
+paragraph's vector inserts or deletes that paragraph.  One entry sums whole
+hashes and settles equality.  The others count, for each of 60 hash bits, the
 paragraphs in which it is set; from these counts follows how many paragraphs two
 documents share.
 """
@@ -22,13 +22,14 @@ from audiencelab.llm.keys import document_key
 PARAGRAPH_END = r"(?<=[.!?\n])\s*"
 #: Entries are kept modulo this power of two.
 MODULUS = 1 << 62
-#: Each count entry holds three 20-bit counts, for hash bits k, k + 21 and k + 42.
-LANES, LANE_BITS = (0, 21, 42), 21
+#: Each count entry k holds four 15-bit counts, for hash bits k, k + 15, k + 30 and
+#: k + 45. Beyond 32,767 paragraphs counts run over, which only blurs the likeness.
+LANES, LANE_BITS = (0, 15, 30, 45), 15
 LANE_MASK = sum(1 << lane for lane in LANES)
 
 
 def fingerprint(text: Column) -> Column:
-    """Vector of a text: array of number of paragraphs, two hash sums and 22 count entries.
+    """Vector of a text: array of number of paragraphs, hash sum and 15 count entries.
 
     A null or empty text has no paragraphs: all entries are 0.
     """
@@ -38,18 +39,15 @@ def fingerprint(text: Column) -> Column:
 
 def vector(paragraphs: Column) -> Column:
     """Vector of an array of paragraphs."""
-    hashes = F.transform(paragraphs, lambda p: F.struct(F.xxhash64(p).alias("a"), F.xxhash64(p, F.lit(1)).alias("b")))
+    hashes = F.transform(paragraphs, lambda p: F.xxhash64(p))
 
     def summed(term) -> Column:
         return F.aggregate(hashes, F.lit(0).cast("long"), lambda acc, h: (acc + term(h)).bitwiseAND(F.lit(MODULUS - 1)))
 
     counts = [
-        summed(lambda h, k=k: F.shiftrightunsigned(h["a"], k).bitwiseAND(F.lit(LANE_MASK)))
-        for k in range(21)
+        summed(lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(LANE_MASK))) for k in range(LANE_BITS)
     ]
-    counts.append(summed(lambda h: F.shiftrightunsigned(h["a"], 63)))
-    sums = [summed(lambda h, c=c: h[c].bitwiseAND(F.lit(MODULUS - 1))) for c in ("a", "b")]
-    return F.array(F.size(hashes).cast("long"), *sums, *counts)
+    return F.array(F.size(hashes).cast("long"), summed(lambda h: h.bitwiseAND(F.lit(MODULUS - 1))), *counts)
 
 
 def insert(one: Column, other: Column) -> Column:
@@ -69,7 +67,7 @@ def as_text(prints: Column) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of common paragraphs, from 0 to 1; equal fingerprints have 1."""
-    counts = [(3 + k, lane) for lane in LANES for k in range(21)] + [(24, 0)]
+    counts = [(2 + k, lane) for lane in LANES for k in range(LANE_BITS)]
 
     def signs(v: Column) -> list[Column]:
         mask = F.lit((1 << LANE_BITS) - 1)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from audiencelab.session import materialize
 
 #: Distinct words whose ids a task remembers; beyond it, the memory starts anew.
-WORD_CACHE = 400_000
+WORD_CACHE = 800_000
 #: Pieces packed together in one task. Each such group can leave one sequence underfull.
 GROUP_PIECES = 50_000
 
@@ -54,7 +54,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
                     if len(known) > WORD_CACHE:
                         known = {"": b""}
                         new = [w for w in set(words) if w]
-                    found = tokenizer.encode_batch(new, add_special_tokens=False)
+                    found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
                     known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
                 ids = b"".join([known[w] for w in words]) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
