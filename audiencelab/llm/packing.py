@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from audiencelab.session import materialize
 
 #: Distinct words whose ids a task remembers; beyond it, the memory starts anew.
-WORD_CACHE = 800_000
+WORD_CACHE = 250_000
 #: Pieces packed together in one task. Each such group can leave one sequence underfull.
 GROUP_PIECES = 50_000
 

@@ -17,7 +17,7 @@ BYTE_BASE = 0x9E3779B97F4A7C15 | 1
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 #: Bytes hashed at a time, and texts handled at a time; both bound memory only.
 HASH_BYTES = 1 << 20
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
