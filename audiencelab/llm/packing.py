@@ -7,8 +7,10 @@ whenever that raises the sum of squared fills, until sequences run empty.
 
 from __future__ import annotations
 
+import json
 import random
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -20,10 +22,59 @@ from audiencelab.session import materialize
 
 #: Distinct words whose ids a task remembers; beyond it, the memory starts anew.
 WORD_CACHE = 250_000
+#: Letters that are composed already and have one lower-case form, and punctuation
+#: that starts no contraction: what most words consist of.
+LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
+PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 #: Pieces packed together in one task. Each such group can leave one sequence underfull.
 GROUP_PIECES = 50_000
 
 
+def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
+    """Function from words without spaces to their ids, by the tokenizer of this definition.
+
+    Words of plain letters, with or without punctuation behind, skip the
+    tokenizer's normaliser and splitter, which take most of its time: what these
+    make of each letter is looked up once.  Such words are merged together, and
+    parted again where a token ends a word.
+    """
+    import os
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_str(definition)
+    split, normal = whole.pre_tokenizer, whole.normalizer
+    letters = str.maketrans({c: split.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in LETTERS})
+    parts = json.loads(definition)
+    suffix = parts["model"]["end_of_word_suffix"]
+    merging = Tokenizer.from_str(
+        json.dumps(parts | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []})
+    )
+    vocabulary = merging.get_vocab()
+    is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+    is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(words: list[str]) -> list[bytes]:
+        plain = [PLAIN_WORD.fullmatch(word) for word in words]
+        pieces = " ".join([f"{m[1]} {m[2]}" for m in plain if m]).translate(letters)
+        ids = np.array(merging.encode_batch_fast([pieces], add_special_tokens=False)[0].ids, "<u4")
+        ends = (4 * np.flatnonzero(is_end[ids]) + 4).tolist()
+        merged, begin, piece = ids.tobytes(), 0, -1
+        others = iter(whole.encode_batch_fast([w for w, m in zip(words, plain) if not m], add_special_tokens=False))
+        out = []
+        for m in plain:
+            if m:
+                piece += 2 if m[2] else 1
+                out.append(merged[begin : ends[piece]])
+                begin = ends[piece]
+            else:
+                out.append(np.array(next(others).ids, "<u4").tobytes())
+        return out
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize ``text`` and cut what is longer than ``capacity`` into pieces.
 
@@ -31,18 +82,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
     piece), length, and ids: unsigned little-endian 32-bit token ids.  A
     document's ids end with ``end_id``; a null or empty text has that id
     alone.  Rows that repeat an id are separate documents.  The tokenizer must
-    part words at white space and ignore the white space itself.
+    have a normaliser, a splitter and a suffix for the ends of words, drop white
+    space, and keep runs of letters and runs of punctuation whole.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     end = np.uint32(end_id).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_str(definition)
+        encode = word_encoder(definition)
         known: dict[str, bytes] = {"": b""}
         for batch in batches:
             rows: tuple[list, ...] = ([], [], [], [], [])
@@ -54,8 +101,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
                     if len(known) > WORD_CACHE:
                         known = {"": b""}
                         new = [w for w in set(words) if w]
-                    found = tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                    known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+                    known.update(zip(new, encode(new)))
                 ids = b"".join([known[w] for w in words]) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]

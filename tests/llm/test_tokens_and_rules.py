@@ -33,6 +33,19 @@ def test_pieces_hold_all_tokens_and_fill_sequences(odd_docs, no_docs):
     assert packing.pack(packing.token_pieces(no_docs, path)).count() == 0
 
 
+def test_words_have_the_ids_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = jobs.tokenizer_path("word_bpe_49k.json")
+    words = "don't It's, 's x' naïve ÅNGSTRÖM... ΑΣ İx ß. É_ _É a_b 1a !a x\u0301 a!\u0301 ½ µm × a× K ﬁ 中文, 😀".split()
+    words += ["<|endoftext|>", "a<|endoftext|>b", "a~`\\]^[", "a\xa0b", "a\tb.", "x" * 5000]
+    tokenizer = Tokenizer.from_file(path)
+    found = packing.word_encoder(tokenizer.to_str())(words)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [
+        tokenizer.encode(w, add_special_tokens=False).ids for w in words
+    ]
+
+
 def test_exchanges_empty_bins_and_lose_nothing():
     lengths = np.array([6, 5, 5, 4, 4, 3, 3])
     bins = packing.exchange([[0, 5], [1, 3], [2, 4], [6]], lengths, 10)
