@@ -288,13 +288,17 @@ def crm_campaign_members(sessions: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def crm_payloads(records: DataFrame, key: str, lookups: dict[str, tuple[str, str]]) -> DataFrame:
+def crm_payloads(
+    records: DataFrame, key: str, lookups: dict[str, tuple[str, str]], names: dict[str, str] | None = None
+) -> DataFrame:
     """JSON payload per record: NULLs omitted, dates ISO, lookups nested.
 
     ``lookups`` maps a column to ``(relationship, parent_key)``; that column
     becomes ``{relationship: {parent_key: value}}``, left out entirely when
-    the value is NULL.
+    the value is NULL.  ``names`` maps columns to the CRM's own field names;
+    others keep theirs.
     """
+    names = names or {}
     fields: list[Column] = []
     for name in records.columns:
         if name in lookups:
@@ -302,7 +306,7 @@ def crm_payloads(records: DataFrame, key: str, lookups: dict[str, tuple[str, str
             nested = F.struct(F.col(name).alias(parent_key))
             fields.append(F.when(F.col(name).isNotNull(), nested).alias(relationship))
         else:
-            fields.append(F.col(name))
+            fields.append(F.col(name).alias(names.get(name, name)))
     options = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
     return records.select(
         F.col(key), F.to_json(F.struct(*fields), options).alias("payload")
@@ -445,7 +449,7 @@ def _object_violations(
     obj: str,
     df: DataFrame,
     key: Column,
-    key_field: str | None,
+    key_field: str,
     texts: dict[str, int],
     money: Sequence[str] = (),
     percents: Sequence[str] = (),
@@ -468,10 +472,14 @@ def _object_violations(
     blank = F.col("_key").isNull() | (F.col("_key") == "")
     if extra_missing is not None:
         blank = blank | extra_missing
-    checks = [rule(blank, key_field or "key", "missing_key")]
-    if key_field is not None:
-        rows = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(F.lower(F.col("_key")))))
-        checks.append(rule(~blank & (F.col("_copies") > 1), key_field, "duplicate_key"))
+    # Blank keys aren't compared: each is spread by its row's values instead of meeting in one task.
+    compared = F.when(~blank, F.lower(F.col("_key")))
+    spread = F.when(blank, F.xxhash64(*df.columns))
+    rows = rows.withColumn("_copies", F.count(F.lit(1)).over(Window.partitionBy(compared, spread)))
+    checks = [
+        rule(blank, key_field, "missing_key"),
+        rule(~blank & (F.col("_copies") > 1), key_field, "duplicate_key"),
+    ]
     checks += [rule(F.length(F.col(f)) > limit, f, "too_long") for f, limit in texts.items()]
     checks += [rule(F.abs(F.col(f)) >= 10**MONEY_DIGITS, f, "overflow") for f in money]
     checks += [rule(F.abs(F.col(f)) >= 10**PERCENT_DIGITS, f, "overflow") for f in percents]
@@ -538,7 +546,7 @@ def crm_contract_violations(
             ],
         ),
         _object_violations(
-            "CampaignMember", members, member_key, None,
+            "CampaignMember", members, member_key, "key",
             {"campaign_key": KEY_LIMITS["campaign_key"], "contact_key": user_limit, "lead_key": user_limit},
             lookups=[
                 ("campaign_key", campaigns, "campaign_key"),

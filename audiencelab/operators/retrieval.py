@@ -21,8 +21,9 @@ from pyspark.sql import types as T
 DEFAULT_DIM = 32
 HASHING_MODEL = "token-hash-32"
 TOP_K = 10
-# Largest number of query vectors sent to every task in one pass.
-MAX_QUERIES_PER_PASS = 50_000
+# Vectors compared at a time: blocks of queries meet blocks of articles.
+QUERY_BLOCK = 256
+ARTICLE_BLOCK = 4096
 READER_ID_PATTERN = r"^U[0-9]{1,12}\z"
 
 
@@ -92,72 +93,56 @@ def usable_vectors(vectors: DataFrame, column: str) -> DataFrame:
     return vectors.where(v.isNotNull() & (F.size(v) > 0) & nonzero)
 
 
-_PARTIAL = T.StructType(
-    [
-        T.StructField("query_id", T.LongType()),
-        T.StructField("news_id", T.StringType()),
-        T.StructField("distance", T.DoubleType()),
-    ]
-)
+def _blocks(vectors: DataFrame, key: str, column: str, size: int) -> DataFrame:
+    """Rows of up to ``size`` unit vectors each: their keys, length and numbers."""
 
-
-def _partial_top_k(queries: list[tuple[int, list[float]]], k: int):
-    ids = np.array([q[0] for q in queries], dtype=np.int64)
-    mat = np.array([q[1] for q in queries], dtype=np.float64)
-    mat = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if batch.empty:
-                continue
-            news = batch["news_id"].to_numpy()
-            vecs = np.stack(batch["embedding"].to_numpy()).astype(np.float64)
-            vecs = vecs / np.linalg.norm(vecs, axis=1, keepdims=True)
-            dist = 1.0 - mat @ vecs.T  # queries x articles
-            keep = min(k, dist.shape[1])
-            rows_q, rows_n, rows_d = [], [], []
-            for qi in range(dist.shape[0]):
-                # Sort by distance, then article id, and keep the first k.
-                order = np.lexsort((news, dist[qi]))[:keep]
-                rows_q.append(np.full(keep, ids[qi]))
-                rows_n.append(news[order])
-                rows_d.append(dist[qi, order])
-            yield pd.DataFrame(
-                {
-                    "query_id": np.concatenate(rows_q),
-                    "news_id": np.concatenate(rows_n),
-                    "distance": np.concatenate(rows_d),
-                }
-            )
-
-    return score
+            for dim, rows in batch.groupby(batch[column].map(len)):
+                for at in range(0, len(rows), size):
+                    part = rows.iloc[at : at + size]
+                    numbers = np.stack(part[column].to_numpy()).astype(np.float64)
+                    numbers /= np.linalg.norm(numbers, axis=1, keepdims=True)
+                    yield pd.DataFrame({f"{key}s": [part[key].to_numpy()], "dim": [dim], column: [numbers.tobytes()]})
+
+    kind = vectors.schema[key].dataType.simpleString()
+    return vectors.select(key, column).mapInPandas(pack, f"{key}s array<{kind}>, dim int, {column} binary")
 
 
 def nearest_articles(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
     """Exact top-``k`` articles by cosine distance for each query vector.
 
     ``vectors`` has ``news_id, embedding``; ``queries`` has ``query_id,
-    query_vector``.  Queries are sent to the tasks in passes of at most
-    ``MAX_QUERIES_PER_PASS`` vectors, so what is broadcast never exceeds that
-    bound, whatever the number of requests.
+    query_vector``.  Both are packed into blocks, and each block of queries
+    meets each block of articles as one small matrix, so memory does not depend
+    on the number of either.  Up to ``k`` articles a query leave each meeting;
+    equal distances go by article id.
     """
-    articles = usable_vectors(vectors, "embedding").select("news_id", "embedding")
-    usable = usable_vectors(queries, "query_vector").select("query_id", "query_vector")
-    total = usable.count()
-    passes = max(1, -(-total // MAX_QUERIES_PER_PASS))
-    keyed = usable.withColumn("_pass", F.pmod(F.xxhash64("query_id"), F.lit(passes)))
-    partials = None
-    for p in range(passes):
-        chunk = [
-            (int(r["query_id"]), [float(x) for x in r["query_vector"]])
-            for r in keyed.where(F.col("_pass") == p).toLocalIterator()
-        ]
-        if not chunk:
-            continue
-        part = articles.mapInPandas(_partial_top_k(chunk, k), _PARTIAL)
-        partials = part if partials is None else partials.unionByName(part)
-    if partials is None:
-        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank bigint, news_id string, distance double")
+    articles = _blocks(usable_vectors(vectors, "embedding"), "news_id", "embedding", ARTICLE_BLOCK)
+    asked = _blocks(usable_vectors(queries, "query_vector"), "query_id", "query_vector", QUERY_BLOCK)
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for query_ids, left, dim, news_ids, right, other_dim in batch.itertuples(index=False):
+                if dim != other_dim:
+                    continue
+                wanted = np.frombuffer(left).reshape(-1, dim)
+                held = np.frombuffer(right).reshape(-1, dim)
+                near = wanted @ held.T
+                # The product's last bits depend on the blocks: what is close to the
+                # k-th place is compared again, number by number.
+                edge = np.partition(near, -k, axis=1)[:, -k] if k < len(held) else np.full(len(wanted), -2.0)
+                q, n = np.nonzero(near >= edge[:, None] - 1e-9)
+                found = pd.DataFrame(
+                    {"query_id": query_ids[q], "news_id": news_ids[n], "distance": 1.0 - (wanted[q] * held[n]).sum(axis=1)}
+                )
+                yield found.sort_values(["query_id", "distance", "news_id"]).groupby("query_id").head(k)
+
+    # Blocks, not rows, are paired: every query must be held against every article.
+    pairs = asked.select("query_ids", "query_vector", "dim").crossJoin(
+        articles.select("news_ids", "embedding", F.col("dim").alias("other_dim"))
+    )
+    partials = pairs.mapInPandas(score, "query_id bigint, news_id string, distance double")
     best = Window.partitionBy("query_id").orderBy("distance", "news_id")
     return (
         partials.withColumn("rank", F.row_number().over(best).cast("bigint"))

@@ -366,6 +366,9 @@ def sync_crm(
     current_contacts: DataFrame,
     current_members: DataFrame,
     root: str,
+    *,
+    results: DataFrame | None = None,
+    names: dict[str, dict[str, str]] | None = None,
 ) -> DataFrame:
     """Validate, merge and stage the CRM objects in load order.
 
@@ -374,8 +377,19 @@ def sync_crm(
     CRM load stops at its first failing object.  Contacts are merged into
     the current contact snapshot and memberships appended to the current
     ones, each written as a new table; loaded objects are staged as JSON
-    payload folders.  Returns one row per object.
+    payload folders.
+
+    ``results`` holds the CRM's answers to earlier loads.  If the latest load
+    had records of an object rejected, that object is staged again (``retried``)
+    and those after it are blocked until the CRM has accepted it, as their
+    records may refer to it.  ``names`` maps an object's columns to the CRM's own
+    field names.  Returns one row per object.
     """
+    rejected = None
+    if results is not None:
+        latest = results.join(results.agg(F.max("load_id").alias("load_id")), "load_id")
+        first = M.crm_load_audit(latest).where("failed > 0").orderBy("object_order").first()
+        rejected = first["object"] if first else None
     violations = M.crm_contract_violations(
         tables["Account"], tables["Campaign"], tables["Contact"], tables["Lead"],
         tables["Opportunity"], tables["CampaignMember"],
@@ -418,6 +432,9 @@ def sync_crm(
         elif problems:
             failed_before = True
             statuses.append((obj, problems, "failed"))
+        elif obj == rejected:
+            failed_before = True
+            statuses.append((obj, problems, "retried"))
         else:
             statuses.append((obj, problems, "loaded"))
 
@@ -428,13 +445,13 @@ def sync_crm(
             write_table(merged[obj], root, name)
             tallies = read_written(spark, root, name).groupBy("outcome").count().collect()
             outcome = ", ".join(f"{r['outcome']}={r['count']}" for r in sorted(tallies))
-        payloads = M.crm_payloads(tables[obj], keys[obj], lookups.get(obj, {}))
+        payloads = M.crm_payloads(tables[obj], keys[obj], lookups.get(obj, {}), (names or {}).get(obj))
         payloads.select("payload").write.mode("overwrite").text(
             table_location(root, f"crm_outbox/{obj}")
         )
         return outcome
 
-    loaded = [obj for obj, _, status in statuses if status == "loaded"]
+    loaded = [obj for obj, _, status in statuses if status in ("loaded", "retried")]
     with ThreadPoolExecutor(max_workers=max(1, len(loaded))) as pool:
         staged = {obj: pool.submit(stage, obj) for obj in loaded}
         outcomes = {obj: future.result() for obj, future in staged.items()}
@@ -463,4 +480,5 @@ def _sync(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     tables = {obj: read_written(spark, run, name) for obj, name in names.items()}
     current_contacts = readers.read_table(spark, data_dir, "crm_contacts_export", schemas.CRM_CONTACTS)
     current_members = readers.read_table(spark, data_dir, "crm_members_export", schemas.CRM_MEMBERS)
-    return sync_crm(spark, tables, current_contacts, current_members, run)
+    results = readers.read_table(spark, data_dir, "crm_load_results", schemas.CRM_LOAD_RESULTS)
+    return sync_crm(spark, tables, current_contacts, current_members, run, results=results)

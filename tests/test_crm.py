@@ -192,3 +192,37 @@ def test_sync_stops_after_first_failing_object(spark, scratch_dir):
     assert rows["Contact"]["merge_outcomes"] is None
     assert spark.read.text(f"{scratch_dir}/crm_outbox/Account").count() == 1
     assert not os.path.exists(f"{scratch_dir}/crm_outbox/Contact")
+
+
+def test_sync_waits_for_objects_the_crm_rejected(spark, scratch_dir):
+    from audiencelab.plans import builds
+
+    current_contacts, current_members = _snapshots(spark)
+    # Made-up answers: an old load failed at accounts, the latest one at contacts.
+    answers = spark.createDataFrame(
+        [
+            (1, 1, "Account", 1, "a", False, "INVALID", "x", None),
+            (2, 2, "Campaign", 1, "Email|a", False, "DUPLICATE_VALUE", "x", None),
+            (3, 2, "Contact", 1, "u1", False, "INVALID", "x", None),
+        ],
+        schemas.CRM_LOAD_RESULTS,
+    )
+    out = builds.sync_crm(
+        spark, _sync_tables(spark, ["Email|a"]), current_contacts, current_members, scratch_dir,
+        results=answers, names={"Contact": {"last_name": "LastName"}},
+    )
+    status = {r["object"]: r["status"] for r in out.collect()}
+    assert [status[o] for o in M.OBJECT_ORDER] == ["loaded", "loaded", "retried", "blocked", "blocked", "blocked"]
+    staged = [json.loads(r["value"]) for r in spark.read.text(f"{scratch_dir}/crm_outbox/Contact").collect()]
+    assert {p["LastName"] for p in staged} == {"GA4 Customer u1", "GA4 Customer u2"}
+    assert not any("last_name" in p for p in staged)
+
+
+def test_repeated_memberships_are_reported(spark):
+    tables = _sync_tables(spark, ["Email|a"])
+    twice = spark.createDataFrame([("email|A", "U1", None, "Sent")], tables["CampaignMember"].schema)
+    tables["CampaignMember"] = tables["CampaignMember"].unionByName(twice)
+    found = M.crm_contract_violations(*(tables[o] for o in ("Account", "Campaign", "Contact", "Lead", "Opportunity", "CampaignMember")))
+    assert {(r["object"], r["key"], r["rule"]) for r in found.collect()} == {
+        ("CampaignMember", "Email|a|u1", "duplicate_key"), ("CampaignMember", "email|A|U1", "duplicate_key"),
+    }

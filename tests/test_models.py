@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from datetime import date
+
 import pytest
 
 from audiencelab.operators import commerce as C
 from audiencelab.operators import content as E
 from audiencelab.operators import crm as M
+from audiencelab.operators import reporting, sketches
 from audiencelab.operators import retrieval as V
 from audiencelab.sources import readers, schemas
 from tests.samples import shop_events, text_lines
@@ -118,3 +122,24 @@ def test_reader_profiles(spark, news):
     )
     found = V.reader_profiles(requests, E.reader_engagement_trend(daily), status, drift, reads)
     assert [r["status"] for r in found.orderBy("request_id").collect()] == ["ok", "unknown_reader", "invalid_id", "invalid_id"]
+
+
+def test_readers_of_folded_categories_count_once(spark):
+    days = [date(2019, 11, 9), date(2019, 11, 10)]
+    rows = [(days[i % 2], f"U{i % 7}", f"N{i % 5}", i % 3 == 0) for i in range(200)] + [(days[0], None, "N1", None)]
+    items = spark.createDataFrame(rows, "impression_date date, user_id string, news_id string, clicked boolean")
+    articles = spark.createDataFrame([(f"N{i}", f"c{i}", None) for i in range(5)], "news_id string, category string, subcategory string")
+    clicks = Counter(f"c{n[1]}" for _, _, n, clicked in rows if clicked)
+    shown = Counter(f"c{n[1]}" for _, _, n, _ in rows)
+    top = sorted(shown, key=lambda c: (-clicks[c], -shown[c], c))[:2]
+    want = defaultdict(lambda: [0, 0, set()])
+    for day, user, news, clicked in rows:
+        group = want[day, f"c{news[1]}" if f"c{news[1]}" in top else "Other"]
+        group[0] += 1
+        group[1] += bool(clicked)
+        group[2] |= {user} - {None}
+    want = {key: (n, hits, len(users)) for key, (n, hits, users) in want.items()}
+    exact = reporting.daily_categories(items, articles, 2).collect()
+    assert {(r[0], r[1]): (r.times_shown, r.clicks, r.readers) for r in exact} == want
+    estimated = sketches.daily_readers_approx(items, articles, 2).collect()
+    assert {(r[0], r[1]): (r.times_shown, r.clicks, r.readers_approx) for r in estimated} == want
