@@ -23,14 +23,18 @@ def new_run(root: str) -> str:
 
 
 def publish(spark: SparkSession, root: str, run: str) -> None:
-    """Make the tables of a complete run the current ones of ``root``."""
+    """Make the tables of a complete run the current ones of ``root``.
+
+    Each run is recorded in a folder of its own: writers that append to one
+    folder at the same time delete each other's unfinished files.
+    """
     names = spark.createDataFrame([(time.time_ns(), run)], "published_at long, run string")
-    names.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/published")
+    names.coalesce(1).write.parquet(f"{root.rstrip('/')}/published_runs/entry={uuid.uuid4().hex}")
 
 
 def current_run(spark: SparkSession, root: str) -> str:
     """Folder of the tables published last."""
-    return spark.read.parquet(f"{root.rstrip('/')}/published").agg(F.max_by("run", "published_at")).first()[0]
+    return spark.read.parquet(f"{root.rstrip('/')}/published_runs").agg(F.max_by("run", "published_at")).first()[0]
 
 
 def write_table(df: DataFrame, run: str, name: str) -> str:
