@@ -3,15 +3,13 @@
 A fingerprint is the sum, modulo powers of two, of one wide vector per
 paragraph.  The sum is the same in any order; adding or subtracting a
 paragraph's vector inserts or deletes that paragraph.  One entry sums whole
-hashes and settles equality.  The others count, for each of 60 hash bits, the
+hashes and settles equality.  The others count, for each of 62 hash bits, the
 paragraphs in which it is set; from these counts follows how many paragraphs two
 documents share.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,14 +20,14 @@ from audiencelab.llm.keys import document_key
 PARAGRAPH_END = r"(?<=[.!?\n])\s*"
 #: Entries are kept modulo this power of two.
 MODULUS = 1 << 62
-#: Each count entry k holds four 15-bit counts, for hash bits k, k + 15, k + 30 and
-#: k + 45. Beyond 32,767 paragraphs counts run over, which only blurs the likeness.
-LANES, LANE_BITS = (0, 15, 30, 45), 15
+#: Each count entry k holds two 31-bit counts, for hash bits k and k + 31. No text has
+#: more paragraphs than bytes, and none has 2^31 bytes, so counts never run over.
+LANES, LANE_BITS = (0, 31), 31
 LANE_MASK = sum(1 << lane for lane in LANES)
 
 
 def fingerprint(text: Column) -> Column:
-    """Vector of a text: array of number of paragraphs, hash sum and 15 count entries.
+    """Vector of a text: array of number of paragraphs, hash sum and 31 count entries.
 
     A null or empty text has no paragraphs: all entries are 0.
     """
@@ -39,15 +37,20 @@ def fingerprint(text: Column) -> Column:
 
 def vector(paragraphs: Column) -> Column:
     """Vector of an array of paragraphs."""
-    hashes = F.transform(paragraphs, lambda p: F.xxhash64(p))
 
-    def summed(term) -> Column:
-        return F.aggregate(hashes, F.lit(0).cast("long"), lambda acc, h: (acc + term(h)).bitwiseAND(F.lit(MODULUS - 1)))
+    def entries(hashes: Column) -> Column:
+        def summed(term) -> Column:
+            return F.aggregate(
+                hashes, F.lit(0).cast("long"), lambda acc, h: (acc + term(h)).bitwiseAND(F.lit(MODULUS - 1))
+            )
+
+        counts = [
+            summed(lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(LANE_MASK))) for k in range(LANE_BITS)
+        ]
+        return F.array(F.size(hashes).cast("long"), summed(lambda h: h.bitwiseAND(F.lit(MODULUS - 1))), *counts)
 
-    counts = [
-        summed(lambda h, k=k: F.shiftrightunsigned(h, k).bitwiseAND(F.lit(LANE_MASK))) for k in range(LANE_BITS)
-    ]
-    return F.array(F.size(hashes).cast("long"), summed(lambda h: h.bitwiseAND(F.lit(MODULUS - 1))), *counts)
+    # As an element of an array, the hashes are computed once and not again for every entry.
+    return F.transform(F.array(F.transform(paragraphs, lambda p: F.xxhash64(p))), entries)[0]
 
 
 def insert(one: Column, other: Column) -> Column:
@@ -67,15 +70,18 @@ def as_text(prints: Column) -> Column:
 
 def likeness(one: Column, other: Column) -> Column:
     """Estimated share of common paragraphs, from 0 to 1; equal fingerprints have 1."""
-    counts = [(2 + k, lane) for lane in LANES for k in range(LANE_BITS)]
 
-    def signs(v: Column) -> list[Column]:
-        mask = F.lit((1 << LANE_BITS) - 1)
-        return [2.0 * F.shiftrightunsigned(v[i], lane).bitwiseAND(mask) - v[0] for i, lane in counts]
+    def signs(v: Column) -> Column:
+        def lanes(entry: Column) -> Column:
+            mask = F.lit((1 << LANE_BITS) - 1)
+            return F.array(*[2.0 * F.shiftrightunsigned(entry, lane).bitwiseAND(mask) - v[0] for lane in LANES])
+
+        return F.flatten(F.transform(F.slice(v, 3, LANE_BITS), lanes))
+
+    def summed(term) -> Column:
+        return F.aggregate(F.zip_with(signs(one), signs(other), term), F.lit(0.0), lambda acc, x: acc + x)
 
-    pairs = list(zip(signs(one), signs(other)))
-    both = reduce(lambda x, y: x + y, [a * b for a, b in pairs])
-    size = reduce(lambda x, y: x + y, [a * a + b * b for a, b in pairs])
+    both, size = summed(lambda a, b: a * b), summed(lambda a, b: a * a + b * b)
     share = F.when(size > 0, 2 * both / size).otherwise(0.0)
     return F.when(one == other, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), share)))
 

@@ -105,6 +105,21 @@ def test_fingerprints_ignore_order_and_can_be_updated(spark):
     assert r.joined == a and r.without == less and 0.4 < r.near < 1 and r.same == 1
 
 
+def test_likeness_of_texts_with_many_paragraphs(spark):
+    def numbered(name: str, n: int):
+        return F.concat_ws("\n", F.transform(F.sequence(F.lit(1), F.lit(n)), lambda i: F.concat(F.lit(name), i.cast("string"))))
+
+    texts = {"a": numbered("a", 70_000), "half": numbered("a", 35_000), "b": numbered("b", 70_000)}
+    texts |= {"line": F.repeat(F.lit("same\n"), 40_000), "less": F.repeat(F.lit("same\n"), 20_000)}
+    prints = spark.range(1).select(*[fingerprints.fingerprint(text).alias(name) for name, text in texts.items()])
+    pairs = [("a", "b"), ("a", "half"), ("line", "less"), ("line", "b")]
+    other, half, line, apart = spark.createDataFrame(prints.collect()).select(
+        *[fingerprints.likeness(F.col(x), F.col(y)).alias(x + y) for x, y in pairs]
+    ).first()
+    # Sharing half of one's paragraphs gives 2 * 1/2 / (1 + 1/2) or, for one repeated line, 2 * 1/2 / (1 + 1/4).
+    assert other < 0.4 and 0.5 < half < 0.85 and abs(line - 0.8) < 0.01 and apart < 0.4
+
+
 def test_next_document_across_blocks(odd_docs, no_docs):
     rows = fingerprints.with_next(odd_docs.where("doc_id != 1"), block=8).collect()
     texts = {r.doc_id: r.text for r in rows if r.doc_id is not None}
