@@ -22,6 +22,8 @@ from audiencelab.llm.words import buffer_of, per_row, slices, span_hashes, spans
 
 #: Words in the runs from which seeds are chosen.
 SEED_WORDS = 8
+#: What tells documents apart: ids may repeat with different texts.
+DOCUMENT = ["key", "text_hash"]
 
 
 def window_seeds(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
@@ -46,21 +48,21 @@ def window_seeds(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, ...]:
 
 
 def seeds(texts: DataFrame, size: int) -> DataFrame:
-    """(key, seed) for each place in a document that is the seed of some window."""
+    """(key, text_hash, seed) for each place in a document that is the seed of some window."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 row, _, _, seed, place = window_seeds(part, size)
                 new = np.flatnonzero(np.diff(place, prepend=-1))
-                key = part["key"].to_numpy()[row[new]]
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(seed[new].view(np.int64))], ["key", "seed"])
+                ids = [pa.array(part[c].to_numpy()[row[new]]) for c in DOCUMENT]
+                yield pa.RecordBatch.from_arrays([*ids, pa.array(seed[new].view(np.int64))], [*DOCUMENT, "seed"])
 
-    return texts.mapInArrow(scan, "key long, seed long")
+    return texts.mapInArrow(scan, "key long, text_hash long, seed long")
 
 
 def candidate_windows(texts: DataFrame, size: int) -> DataFrame:
-    """(window, key, start) of the windows whose seed is in the row's ``repeated``."""
+    """(window, key, text_hash, start) of the windows whose seed is in the row's ``repeated``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,35 +77,36 @@ def candidate_windows(texts: DataFrame, size: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(window[hit].view(np.int64)),
-                        pa.array(part["key"].to_numpy()[row[hit]]),
+                        *[pa.array(part[c].to_numpy()[row[hit]]) for c in DOCUMENT],
                         pa.array(start[hit].astype(np.int32)),
                     ],
-                    ["window", "key", "start"],
+                    ["window", *DOCUMENT, "start"],
                 )
 
-    return texts.mapInArrow(scan, "window long, key long, start int")
+    return texts.mapInArrow(scan, "window long, key long, text_hash long, start int")
 
 
 def whole_copies(texts: DataFrame) -> DataFrame:
-    """Keys of texts that equal one with a smaller key: their windows need no comparing."""
-    same = texts.select("key", F.xxhash64("text").alias("a"), F.crc32(F.col("text").cast("binary")).alias("b"))
-    first = same.groupBy("a", "b").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return same.join(first, ["a", "b"]).where("key != first").select("key").distinct()
+    """(key, text_hash) of texts that equal one with a smaller key: their windows need no comparing."""
+    same = texts.select(*DOCUMENT, F.crc32(F.col("text").cast("binary")).alias("check"))
+    first = same.groupBy("text_hash", "check").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
+    return same.join(first, ["text_hash", "check"]).where("key != first").select(*DOCUMENT).distinct()
 
 
 def later_windows(texts: DataFrame, size: int) -> DataFrame:
-    """(key, starts): first words of windows whose sequence starts earlier too.
+    """(key, text_hash, starts): first words of windows whose sequence starts earlier too.
 
-    ``texts`` is used at several steps, always whole and by key, so that its
-    rows are shuffled once for all of them.
+    ``texts`` is used at several steps, always whole and by the same two
+    columns, so that its rows are shuffled once for all of them.
     """
     found = seeds(texts, size)
     repeated = found.groupBy("seed").count().where("count > 1").select("seed")
-    by_text = found.join(repeated, "seed").groupBy("key").agg(F.collect_set("seed").alias("repeated"))
-    windows = candidate_windows(texts.join(by_text, "key"), size)
-    first = windows.groupBy("window").agg(F.min(F.struct("key", "start")).alias("first"))
-    later = windows.join(first, "window").where(F.struct("key", "start") != F.col("first"))
-    return later.groupBy("key").agg(F.collect_set("start").alias("starts"))
+    by_text = found.join(repeated, "seed").groupBy(*DOCUMENT).agg(F.collect_set("seed").alias("repeated"))
+    windows = candidate_windows(texts.join(by_text, DOCUMENT), size)
+    place = F.struct(*DOCUMENT, "start")
+    first = windows.groupBy("window").agg(F.min(place).alias("first"))
+    later = windows.join(first, "window").where(place != F.col("first"))
+    return later.groupBy(*DOCUMENT).agg(F.collect_set("start").alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, *, size: int = 20) -> DataFrame:
@@ -117,11 +120,13 @@ def remove_repeats(docs: DataFrame, *, size: int = 20) -> DataFrame:
 
     ``n_words`` counts the words of the given text, ``n_removed`` those removed
     (columns of these names are replaced).  A null text stays null and has no
-    words.  Rows without a doc_id come last in order.  Rows that repeat an id
-    count as one document in one place: what only they share stays.
+    words.  Rows without a doc_id come last in order.  Rows that repeat both id
+    and text count as one document: what only they share stays.  Different texts
+    with one id are documents of their own, in the order of their hashes.
     """
     rest = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    texts = docs.select(document_key().alias("key"), "text", *[F.col(f"`{c}`").alias(f"_{c}") for c in rest])
+    ids = [document_key().alias("key"), F.xxhash64("text").alias("text_hash")]
+    texts = docs.select(*ids, "text", *[F.col(f"`{c}`").alias(f"_{c}") for c in rest])
     copies = whole_copies(texts)
 
     @F.pandas_udf("struct<text string, n_words long, n_removed long>")
@@ -147,10 +152,10 @@ def remove_repeats(docs: DataFrame, *, size: int = 20) -> DataFrame:
             rows.append((kept.decode(), n, int(gone.sum())))
         return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
 
-    compared = texts.join(copies, "key", "left_anti")
+    compared = texts.join(copies, DOCUMENT, "left_anti")
     later = later_windows(compared, size)
     gone = later.withColumn("copy", F.lit(False)).unionByName(
-        copies.select("key", F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy"))
+        copies.select(*DOCUMENT, F.lit(None).cast("array<int>").alias("starts"), F.lit(True).alias("copy"))
     )
-    joined = texts.join(gone, "key", "left").withColumn("_cut", cut("text", "starts", F.coalesce("copy", F.lit(False))))
+    joined = texts.join(gone, DOCUMENT, "left").withColumn("_cut", cut("text", "starts", F.coalesce("copy", F.lit(False))))
     return joined.select(*[F.col(f"`_{c}`").alias(c) for c in rest], "_cut.*")

@@ -75,6 +75,14 @@ def test_repeated_passages_equal_brute_force(odd_docs):
     assert sorted(r.n_removed == r.n_words for r in rows if r.doc_id is None) == [False, True]
 
 
+def test_passages_of_texts_that_share_an_id(spark):
+    # Made-up texts: id 5 has a copy of document 1 and a text of its own, which document 9 repeats.
+    copied, own = (" ".join(f"{name}{i}" for i in range(30)) for name in "ab")
+    rows = spark.createDataFrame([(1, copied), (5, copied), (5, own), (9, own)], "doc_id long, text string")
+    found = {(r.doc_id, r.n_removed, r.text) for r in substrings.remove_repeats(rows, size=20).collect()}
+    assert found == {(1, 0, copied), (5, 30, ""), (5, 0, own), (9, 30, "")}
+
+
 def test_equal_words_have_equal_hashes():
     import pyarrow as pa
 
