@@ -21,15 +21,20 @@ from audiencelab.llm.keys import document_key, real_id
 from audiencelab.session import materialize
 
 
-def fingerprints(docs: DataFrame, *, shingle: int = 3) -> DataFrame:
+def fingerprints(docs: DataFrame, *, shingle: int = 3, text_hash: bool = False) -> DataFrame:
     """``key`` (see keys) and ``fingerprint`` (signed 64-bit) of every row's whole text.
 
+    With ``text_hash``, a column of this name tells texts with one key apart.
+
     A-Z are lower-cased; words are parted by ASCII white space.  A bit is set
     if it is set in over half of the XXH64 hashes (seed 42) of all
     ``shingle``-word runs, repeats included.  Fewer words form one run; no
     words, or a null text, give fingerprint zero.
     """
 
+    ids = {"key": document_key()} | ({"text_hash": F.xxhash64("text")} if text_hash else {})
+    names = [*ids, "fingerprint"]
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
@@ -46,9 +51,10 @@ def fingerprints(docs: DataFrame, *, shingle: int = 3) -> DataFrame:
                     total += len(hashes)
                 if total:
                     out[row] = np.packbits(2 * votes > total).view(">u8")[0]
-            yield pa.RecordBatch.from_arrays([batch["key"], pa.array(out.view(np.int64))], ["key", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in names[:-1]], pa.array(out.view(np.int64))], names)
 
-    return docs.select(document_key().alias("key"), "text").mapInArrow(scan, "key long, fingerprint long")
+    rows = docs.select(*[column.alias(name) for name, column in ids.items()], "text")
+    return rows.mapInArrow(scan, ", ".join(f"{name} long" for name in names))
 
 
 def spanning_links(fingerprint: np.ndarray, node: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
@@ -163,8 +169,17 @@ def keep_one(docs: DataFrame, *, shingle: int = 3, max_bits: int = 3) -> DataFra
     """The rows of ``docs`` that stay when one document of each group is kept.
 
     The document with the smallest doc_id stays; one without an id stays only
-    where no member has one.  Of rows that repeat the kept id, one stays.
+    where no member has one.  Of rows that repeat both id and text, one stays.
+    Different texts with one id are documents of their own: each group keeps one.
     """
-    first = classes(docs, shingle, max_bits).where("key = component").select(F.col("key").alias("_kept")).distinct()
-    keyed = docs.withColumn("_key", document_key())
-    return keyed.join(first, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).drop("_key")
+    prints = materialize(fingerprints(docs, shingle=shingle, text_hash=True), "fingerprints")
+    firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("key", "text_hash")).alias("first"))
+    # Fingerprints are their own nodes, as one id may have texts in several groups.
+    links = near_links(firsts.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits=max_bits)
+    roots = components(links).withColumnRenamed("node", "fingerprint")
+    group = F.coalesce("component", "fingerprint").alias("group")
+    kept = firsts.join(roots, "fingerprint", "left").groupBy(group).agg(F.min("first").alias("first"))
+    kept = kept.select(F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_text_hash"))
+    keyed = docs.withColumn("_key", document_key()).withColumn("_text_hash", F.xxhash64("text"))
+    document = ["_key", "_text_hash"]
+    return keyed.join(kept, document, "left_semi").dropDuplicates(document).drop(*document)

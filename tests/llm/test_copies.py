@@ -41,6 +41,14 @@ def test_one_of_each_group_stays(odd_docs):
     assert 70 in ids and not {71, 72} & set(ids) and ids.count(None) == 1
 
 
+def test_each_group_keeps_one_where_texts_share_an_id(spark):
+    # Made-up texts: id 5 has a copy of document 1 and two texts of its own, one of which document 9 repeats.
+    copied, own, other = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(1, copied), (5, copied), (5, own), (5, own), (5, other), (9, own)]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == [(1, copied), (5, own), (5, other)]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 160)] + [(159, 200), (7, 7)]
     found = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
