@@ -21,7 +21,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in a language the model knows; texts without letters go."""
+    """Documents that get a language label; null texts and texts without letters go.
+
+    A text in a language that was not learned gets the nearest learned label and stays.
+    """
     model = language_id.fit(jobs.documents(spark, data_dir).where(jobs.fold(4) != 2))
     return language_id.predict(docs, model).where("lang_pred != 'und'").select(docs.columns)
 
