@@ -42,6 +42,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Path of a new folder under the checkpoint folder, deleted when the application ends."""
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(folder)
+    system.deleteOnExit(folder)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` once to a new folder under the checkpoint folder and read it back.
 
@@ -50,12 +60,9 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     is lost later, the rows are re-read from shared storage, not recomputed.
     The folder is deleted when the application ends.
     """
-    spark = df.sparkSession
-    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    written = spark._jvm.org.apache.hadoop.fs.Path(path)
-    written.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(written)
-    return spark.read.parquet(path)
+    path = scratch_folder(df.sparkSession, label)
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def build_session(
