@@ -13,9 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from audiencelab.llm import (
+    alignment,
     byte_bpe,
     fingerprints,
     language_id,
+    lexical_search,
     licenses,
     line_quality,
     packing,
@@ -23,7 +25,9 @@ from audiencelab.llm import (
     simhash,
     substrings,
     toxicity,
+    warc,
 )
+from audiencelab.session import materialize, scratch_folder
 
 #: Phrases that alone give a licence label.
 LICENCE_PHRASES = {
@@ -170,3 +174,45 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, *, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    files = (tokenizer_path(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = materialize(alignment.align(documents(spark, data_dir), *files), "aligned")
+    rated = alignment.rate_links(aligned, alignment.link_counts(aligned))
+    # [{[1, 2], [3]}, {[4], [5]}] becomes 1,2|3;4|5.
+    listed = F.col("groups").cast("string")
+    for old, new in (("]}, {[", ";"), ("], [", "|"), (", ", ","), ("[{[", ""), ("]}]", "")):
+        listed = F.replace(listed, F.lit(old), F.lit(new))
+    groups = F.size("groups").cast("long")
+    return rated.select(
+        "doc_id",
+        "n_a",
+        "n_b",
+        groups.alias("n_groups"),
+        # Each group ends with one link.
+        groups.alias("n_links"),
+        "n_best",
+        "count_sum",
+        F.when(groups > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"),
+    )
+
+
+def search_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return lexical_search.search(documents(spark, data_dir), items, k=10)
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its record in a web archive tells it, after writing and reading the archives."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(spark.read.parquet(f"{data_dir}/pages.parquet"), folder)
+    return warc.read_archives(spark, folder).select(
+        F.col("fields")["page-id"].cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("fields")["refers-to-page-id"].cast("long").alias("refers_to"),
+    )

@@ -20,14 +20,14 @@ HASH_BYTES = 1 << 20
 SLICE_BYTES = 2 << 20
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a batch into row ranges of about ``SLICE_BYTES`` of text (one row at least)."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into row ranges of about ``size`` bytes of text (one row at least)."""
     if batch.num_rows == 0:
         return
     _, offsets = buffer_of(batch.column(column))
     start = 0
     while start < batch.num_rows:
-        stop = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+        stop = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
         stop = min(max(stop, start + 1), batch.num_rows)
         yield batch.slice(start, stop - start)
         start = stop
