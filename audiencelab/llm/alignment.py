@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from audiencelab.llm.byte_bpe import SPLIT_PATTERN
 from audiencelab.llm.words import slices
 
-GROUPS = "array<struct<a: array<int>, b: array<int>>>"
 #: Bytes of text whose tokens are held at a time.
 SLICE_BYTES = 1 << 19
 
@@ -97,13 +96,14 @@ def near_middle(a: np.ndarray, b: np.ndarray, low: np.ndarray, high: np.ndarray)
 
 
 def align(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
-    """(doc_id, n_a, n_b, groups) of every row's whole text.
+    """(doc_id, n_a, n_b, n_groups, a, b) of every row's whole text.
 
     Tokenizer A is a byte-level BPE definition (JSON) whose ids follow the order
     of its merges; B is a sentencepiece model that puts a space before a text.  A
     gets the text with that space, so both see the same bytes, and special tokens'
-    strings are ordinary text to both.  ``groups`` holds each group's ids in
-    order.  A null or empty text, and one whose tokens don't give its bytes back,
+    strings are ordinary text to both.  ``a`` and ``b`` hold the ids in order, 32-bit
+    little-endian; the last id of a group, ``i``, stands there as ``~i``, which is
+    negative.  A null or empty text, and one whose tokens don't give its bytes back,
     has no tokens and no groups.  Rows that repeat an id or a text are aligned
     each on their own; other columns aren't read.
     """
@@ -132,25 +132,42 @@ def align(docs: DataFrame, byte_level_file: str, piece_file: str) -> DataFrame:
                         ids_a += one
                         ids_b += two
                         counts[row] = len(one), len(two)
-                yield grouped(part["doc_id"], np.array(ids_a, np.int32), np.array(ids_b, np.int32), counts)
-
-    def grouped(doc_id: pa.Array, a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+                one, two = np.array(ids_a, "<i4"), np.array(ids_b, "<i4")
+                groups = mark_groups(one, two, counts)
+                columns = [pa.array(counts[:, 0]), pa.array(counts[:, 1]), pa.array(groups)]
+                columns += [parted(ids, n) for ids, n in ((one, counts[:, 0]), (two, counts[:, 1]))]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *columns], names)
+
+    def mark_groups(a: np.ndarray, b: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Invert the last id of each group; returns the groups of each text."""
         ends_a, ends_b = np.cumsum(long_a[a]), np.cumsum(long_b[b])
-        last = np.cumsum(counts[:, 0])[counts[:, 0] > 0] - 1
-        cut_a = shared_ends(ends_a, ends_b, last) if len(last) else last
-        cut_b = np.searchsorted(ends_b, ends_a[cut_a])
-        lists = [
-            pa.ListArray.from_arrays(pa.array(np.append(0, cut + 1), pa.int32()), pa.array(ids))
-            for cut, ids in ((cut_a, a), (cut_b, b))
-        ]
-        rows = np.append(0, np.searchsorted(cut_a, np.cumsum(counts[:, 0]) - 1, "right"))
-        groups = pa.ListArray.from_arrays(pa.array(rows, pa.int32()), pa.StructArray.from_arrays(lists, ["a", "b"]))
-        return pa.RecordBatch.from_arrays(
-            [doc_id, pa.array(counts[:, 0]), pa.array(counts[:, 1]), groups], ["doc_id", "n_a", "n_b", "groups"]
-        )
-
+        stops = np.cumsum(counts[:, 0])
+        last = stops[counts[:, 0] > 0] - 1
+        cut = shared_ends(ends_a, ends_b, last) if len(last) else last
+        for ids, at in ((a, cut), (b, np.searchsorted(ends_b, ends_a[cut]))):
+            ids[at] = ~ids[at]
+        return np.diff(np.searchsorted(cut, stops), prepend=0)
+
+    names = ["doc_id", "n_a", "n_b", "n_groups", "a", "b"]
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(scan, f"doc_id long, n_a long, n_b long, groups {GROUPS}")
+    return rows.mapInArrow(scan, "doc_id long, n_a long, n_b long, n_groups long, a binary, b binary")
+
+
+def parted(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Binary column whose rows take ``counts`` ids each."""
+    offsets = pa.array(np.append(0, 4 * np.cumsum(counts)), pa.int32())
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets.buffers()[1], pa.py_buffer(ids)])
+
+
+def ids_of(column: pa.Array) -> np.ndarray:
+    """All ids of a binary column."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<i4")
+
+
+def links_of(part: pa.RecordBatch) -> np.ndarray:
+    """The last ids of A and B of each group, as one number."""
+    one, two = (~ids[ids < 0].astype(np.int64) for ids in (ids_of(part["a"]), ids_of(part["b"])))
+    return one << 32 | two
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -159,19 +176,25 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     The shorter token's bytes end the longer one, so there are no more such pairs
     than bytes in both vocabularies, however large the corpus.
     """
-    pairs = aligned.select(F.explode("groups").alias("g")).select(
-        F.element_at("g.a", -1).alias("a"), F.element_at("g.b", -1).alias("b")
-    )
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("links"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "a", 4 * SLICE_BYTES):
+                pair, n = np.unique(links_of(part), return_counts=True)
+                columns = [pa.array(x.astype(t)) for x, t in ((pair >> 32, "i4"), (pair & 0xFFFFFFFF, "i4"), (n, "i8"))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b", "links"])
+
+    pairs = aligned.select("a", "b").mapInArrow(count, "a int, b int, links long")
+    return pairs.groupBy("a", "b").agg(F.sum("links").alias("links"))
 
 
 def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add how common a row's links are: n_best and count_sum.
+    """(doc_id, n_a, n_b, n_groups, n_best, count_sum, groups): how common a row's links are.
 
     ``count_sum`` adds up the corpus-wide count of each link's pair, and ``n_best``
     counts the links whose pair is the most frequent one of its B token, ties
-    included.  Rows without groups get zeros.  Earlier columns of these names are
-    replaced.
+    included.  ``groups`` lists the ids, as ``1,2|3;4|5,6`` for two groups.  Rows
+    without groups get zeros and an empty list.
     """
     # As many rows as link_counts gives: bounded by the vocabularies.
     known = counts.toArrow()
@@ -182,17 +205,27 @@ def rate_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     np.maximum.at(most, b, links)
     best = links == most[b]
 
-    @F.arrow_udf("struct<n_best: long, count_sum: long>")
-    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for groups in batches:
-            ends = groups.offsets.to_numpy() - groups.offsets[0].as_py()
-            one, two = groups.flatten().flatten()
-            pair = [x.values.to_numpy()[x.offsets.to_numpy()[1:] - 1].astype(np.int64) for x in (one, two)]
-            at = np.searchsorted(keys, pair[0] << 32 | pair[1])
-            sums = [np.append(0, np.cumsum(x[at], dtype=np.int64)) for x in (best, links)]
-            yield pa.StructArray.from_arrays(
-                [pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums], ["n_best", "count_sum"]
-            )
-
-    rated = aligned.withColumns({"n_best": rate("groups")})
-    return rated.withColumns({"count_sum": F.col("n_best.count_sum"), "n_best": F.col("n_best.n_best")})
+    def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "a", 2 * SLICE_BYTES):
+                ends = np.append(0, np.cumsum(part["n_groups"].to_numpy()))
+                at = np.searchsorted(keys, links_of(part))
+                sums = [np.append(0, np.cumsum(x[at], dtype=np.int64)) for x in (best, links)]
+                columns = [pa.array(s[ends[1:]] - s[ends[:-1]]) for s in sums]
+                yield pa.RecordBatch.from_arrays(
+                    [*(part[c] for c in same), *columns, pa.array(listed(part, ends), pa.string())],
+                    [*same, "n_best", "count_sum", "groups"],
+                )
+
+    def listed(part: pa.RecordBatch, ends: np.ndarray) -> list[str]:
+        sides = []
+        for ids in (ids_of(part["a"]), ids_of(part["b"])):
+            stops = (np.flatnonzero(ids < 0) + 1).tolist()
+            names = list(map(str, np.where(ids < 0, ~ids, ids).tolist()))
+            sides.append([",".join(names[i:j]) for i, j in zip([0, *stops], stops)])
+        groups = [f"{one}|{two}" for one, two in zip(*sides)]
+        return [";".join(groups[i:j]) for i, j in zip(ends[:-1], ends[1:])]
+
+    same = ["doc_id", "n_a", "n_b", "n_groups"]
+    schema = ", ".join(f"{name} long" for name in [*same, "n_best", "count_sum"]) + ", groups string"
+    return aligned.mapInArrow(rate, schema)

@@ -181,21 +181,16 @@ def align_tokenizers(spark: SparkSession, data_dir: str, *, tokenizers: str | No
     files = (tokenizer_path(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
     aligned = materialize(alignment.align(documents(spark, data_dir), *files), "aligned")
     rated = alignment.rate_links(aligned, alignment.link_counts(aligned))
-    # [{[1, 2], [3]}, {[4], [5]}] becomes 1,2|3;4|5.
-    listed = F.col("groups").cast("string")
-    for old, new in (("]}, {[", ";"), ("], [", "|"), (", ", ","), ("[{[", ""), ("]}]", "")):
-        listed = F.replace(listed, F.lit(old), F.lit(new))
-    groups = F.size("groups").cast("long")
     return rated.select(
         "doc_id",
         "n_a",
         "n_b",
-        groups.alias("n_groups"),
+        "n_groups",
         # Each group ends with one link.
-        groups.alias("n_links"),
+        F.col("n_groups").alias("n_links"),
         "n_best",
         "count_sum",
-        F.when(groups > 0, F.sha2(listed, 256)).otherwise("").alias("groups_sha256"),
+        F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"),
     )
 
 

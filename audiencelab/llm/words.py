@@ -34,8 +34,8 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
 
 
 def buffer_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of a string column and the offsets of its rows; a null is an empty row."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """Bytes of a string or binary column and the offsets of its rows; a null is an empty row."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)

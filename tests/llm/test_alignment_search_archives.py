@@ -59,10 +59,14 @@ def test_token_groups_and_link_counts(spark, odd_docs, no_docs):
     )
     docs = odd_docs.select("doc_id", "text").unionByName(extra)
     docs = docs.select("*", F.lit("taken").alias("groups"), F.lit("taken").alias("n_a"), F.lit("taken").alias("a"))
-    aligned = alignment.align(docs, *files)
+    aligned = alignment.align(docs, *files).cache()
     rows = alignment.rate_links(aligned, alignment.link_counts(aligned)).collect()
     want = [(r.doc_id, plain_groups(r.text)) for r in docs.collect()]
-    found = [(r.doc_id, tuple((tuple(g.a), tuple(g.b)) for g in r.groups)) for r in rows]
+
+    def read(listed: str) -> tuple:
+        return tuple(tuple(tuple(map(int, ids.split(","))) for ids in g.split("|")) for g in listed.split(";") if g)
+
+    found = [(r.doc_id, read(r.groups)) for r in rows]
     assert Counter(found) == Counter(want)
     links = Counter((a[-1], b[-1]) for _, groups in want for a, b in groups)
     most = defaultdict(int)
