@@ -161,8 +161,8 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel | None:
     """The toxicity model of a data folder, learned from four of five parts of its labels."""
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(fold(5) != 0)
-    return toxicity.fit(documents(spark, data_dir).select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").where(fold(5) != 0)
+    return toxicity.fit(documents(spark, data_dir), labels)
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,12 +11,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencelab.llm.ngrams import hashed, letters_only, sample_by_class
+from audiencelab.llm.ngrams import hashed, letter_bits, letters_only, sample_by_class
 
 SIZES = (1, 2, 3)
 BITS = 16
@@ -39,9 +38,10 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 def document_frequencies(texts: DataFrame) -> tuple[int, np.ndarray]:
     """Number of texts, and of texts with each n-gram bucket, over all rows."""
+    bits = letter_bits()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = letters_only()
+        table = letters_only(bits)
         found = np.zeros((1 << BITS) + 1, np.int64)
         for batch in batches:
             found[-1] += batch.num_rows
@@ -83,9 +83,10 @@ def fit(docs: DataFrame, *, per_language: int = 500, epochs: int = 4, l1: float
     if n == 0:
         return None
     idf = np.log((1 + n) / (1 + counts)) + 1
+    bits = letter_bits()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = letters_only()
+        table = letters_only(bits)
         for batch in batches:
             parts: dict[int, tuple] = {}
             for part, row, bucket in hashed(batch, SIZES, BITS, table):
@@ -103,7 +104,9 @@ def fit(docs: DataFrame, *, per_language: int = 500, epochs: int = 4, l1: float
 
     drawn = sample_by_class(labelled, "lang", per_language)
     rows = drawn.mapInArrow(features, "doc_id long, lang string, bucket array<int>, share array<float>").toArrow().to_pandas()
-    rows = rows.iloc[np.random.default_rng(5).permutation(len(rows.sort_values("doc_id")))]
+    # Rows arrive in any order; texts that repeat an id are told apart by their n-grams.
+    rows["size"] = rows["bucket"].map(len)
+    rows = rows.sort_values(["doc_id", "lang", "size"]).iloc[np.random.default_rng(5).permutation(len(rows))]
     languages = sorted(set(rows["lang"]))
     target = np.array([languages.index(lang) for lang in rows["lang"]])
     texts = [(b, SCALE * s * idf[b]) for b, s in zip(rows["bucket"], rows["share"])]
@@ -144,14 +147,16 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
     """Add lang_pred and lang_score (0 to 1) to ``docs``, from the whole text alone.
 
     A null text, or one without a letter, is ``und`` with score 0, as is every
-    text without a model.  Earlier columns of these names are replaced.
+    text without a model.  Rows that repeat an id or a text are labelled alike, each on
+    its own.  Earlier columns of these names are replaced.
     """
+    bits = letter_bits()
 
-    @F.pandas_udf("struct<lang_pred string, lang_score double>")
-    def classify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        table = letters_only()
+    @F.arrow_udf("struct<lang_pred: string, lang_score: double>")
+    def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = letters_only(bits)
         for texts in batches:
-            batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+            batch = pa.RecordBatch.from_arrays([texts], ["text"])
             names, best, last = [], [], None
             sums = letters = total = None
 
@@ -177,7 +182,9 @@ def predict(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 close()
             if model is None:
                 names, best = ["und"] * len(texts), [0.0] * len(texts)
-            yield pd.DataFrame({"lang_pred": names, "lang_score": best})
+            columns = [pa.array(names, pa.string()), pa.array(best, pa.float64())]
+            yield pa.StructArray.from_arrays(columns, ["lang_pred", "lang_score"])
 
-    kept = docs.drop("lang_pred", "lang_score")
-    return kept.withColumn("_lang", classify("text")).select(*[F.col(f"`{c}`") for c in kept.columns], "_lang.*")
+    # The struct stands in one of the result columns until it is taken apart.
+    found = docs.drop("lang_score").withColumn("lang_pred", classify("text"))
+    return found.withColumns({"lang_score": F.col("lang_pred.lang_score"), "lang_pred": F.col("lang_pred.lang_pred")})

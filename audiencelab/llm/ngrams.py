@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,9 +13,19 @@ from pyspark.sql import functions as F
 from audiencelab.llm.words import slices
 
 
-def letters_only() -> np.ndarray:
-    """Table by code point: the character's own code if it is a letter, else that of a space."""
-    return np.array([i if chr(i).isalpha() else 32 for i in range(0x110000)], np.uint32)
+#: Bytes of text whose n-grams are held at a time; it bounds memory only.
+SLICE_BYTES = 1 << 18
+
+
+@cache
+def letter_bits() -> np.ndarray:
+    """One bit for each code point, set if the character is a letter: small enough to travel with a task."""
+    return np.packbits([chr(i).isalpha() for i in range(0x110000)])
+
+
+def letters_only(bits: np.ndarray) -> np.ndarray:
+    """Table by code point: the character's own code if its bit is set, else that of a space."""
+    return np.where(np.unpackbits(bits), np.arange(8 * len(bits), dtype=np.uint32), np.uint32(32))
 
 
 def hashed(batch: pa.RecordBatch, sizes: tuple[int, ...], bits: int, table: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -23,7 +34,7 @@ def hashed(batch: pa.RecordBatch, sizes: tuple[int, ...], bits: int, table: np.n
     Texts are lower-cased and what isn't a letter becomes a space; each text is
     taken as if it stood between spaces.
     """
-    for part in slices(batch):
+    for part in slices(batch, size=SLICE_BYTES):
         texts = [f" {(t.as_py() or '').lower()} " for t in part["text"]]
         codes = table[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
         row = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
@@ -42,7 +53,10 @@ def hashed(batch: pa.RecordBatch, sizes: tuple[int, ...], bits: int, table: np.n
 
 
 def sample_by_class(rows: DataFrame, label: str, per_class: int) -> DataFrame:
-    """About ``per_class`` rows of each label, drawn by a hash of doc_id; all where there are fewer."""
+    """About ``per_class`` rows of each label, drawn by a hash of doc_id; all where there are fewer.
+
+    Only doc_id and the label are read to draw.
+    """
     counts = {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
     # One entry per label.
     share = F.lit(0.0)

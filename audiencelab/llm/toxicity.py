@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from audiencelab.llm.ngrams import hashed, letters_only, sample_by_class
+from audiencelab.llm.ngrams import hashed, letter_bits, letters_only, sample_by_class
+from audiencelab.session import materialize
 
 SIZES = (4, 5, 6)
 BITS = 20
@@ -32,33 +33,44 @@ def present(batch: pa.RecordBatch, table: np.ndarray, wanted: np.ndarray | None
     """Per slice of a batch: row and bucket of each distinct (wanted) n-gram of a text."""
     held: list[np.ndarray] = []
     last = None
+
+    def distinct() -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+        cells = np.unique(np.concatenate(held))
+        return last, cells >> BITS, cells & ((1 << BITS) - 1)
+
     for part, row, bucket in hashed(batch, SIZES, BITS, table):
         if last is not None and part is not last:
-            cells = np.unique(np.concatenate(held))
-            yield last, cells >> BITS, cells & ((1 << BITS) - 1)
+            yield distinct()
             held = []
         if wanted is not None:
             hit = wanted[bucket]
             row, bucket = row[hit], bucket[hit]
-        held.append(row.astype(np.int64) << BITS | bucket)
+        held.append(np.unique(row.astype(np.int64) << BITS | bucket))
         last = part
     if last is not None:
-        cells = np.unique(np.concatenate(held))
-        yield last, cells >> BITS, cells & ((1 << BITS) - 1)
+        yield distinct()
 
 
-def fit(labelled: DataFrame, *, per_class: int = 4000, features: int = 20_000, least_clear: float = 3.0, steps: int = 300) -> ToxicityModel | None:
-    """Learn from rows (doc_id, text, toxic 0 or 1); rows with a null are left out.
+def fit(
+    docs: DataFrame, labels: DataFrame, *, per_class: int = 4000, features: int = 20_000, least_clear: float = 3.0,
+    steps: int = 300, l2: float = 1e-3,
+) -> ToxicityModel | None:
+    """Learn from the texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic 0 or 1) marks.
 
-    About ``per_class`` texts of each class are drawn, which bounds what is
-    learned from.  The n-grams used are the ``features`` with the clearest
-    log-count ratios, at least ``least_clear`` standard errors from none.  None unless both classes occur.
+    About ``per_class`` labels of each class are drawn, which bounds what is
+    learned from; only their texts are then looked up.  Null labels and null texts
+    are left out.  The n-grams used are the ``features`` with the clearest
+    log-count ratios, at least ``least_clear`` standard errors from none.  None
+    unless both classes occur.
     """
-    labelled = labelled.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    drawn = sample_by_class(labelled.where("text is not null and toxic in (0, 1)"), "toxic", per_class)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null and toxic in (0, 1)")
+    # At most a few thousand ids per class, so every task can hold them.
+    chosen = F.broadcast(sample_by_class(known, "toxic", per_class))
+    drawn = materialize(docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id"), "labelled_texts")
+    bits = letter_bits()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, found = letters_only(), np.zeros((2, (1 << BITS) + 1), np.int64)
+        table, found = letters_only(bits), np.zeros((2, (1 << BITS) + 1), np.int64)
         for batch in batches:
             np.add.at(found[:, -1], batch["toxic"].to_numpy(), 1)
             for part, row, bucket in present(batch, table):
@@ -95,7 +107,7 @@ def fit(labelled: DataFrame, *, per_class: int = 4000, features: int = 20_000, l
     wanted = ratios != 0
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = letters_only()
+        table = letters_only(bits)
         for batch in batches:
             for part, row, bucket in present(batch, table, wanted):
                 ends = np.searchsorted(row, np.arange(part.num_rows + 1))
@@ -103,11 +115,11 @@ def fit(labelled: DataFrame, *, per_class: int = 4000, features: int = 20_000, l
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], lists], ["doc_id", "toxic", "buckets"])
 
     rows = drawn.mapInArrow(pick, "doc_id long, toxic int, buckets array<int>").toArrow().to_pandas().sort_values("doc_id")
-    learned = regress(rows["buckets"], rows["toxic"].to_numpy(float), ratios, steps)
+    learned = regress(rows["buckets"], rows["toxic"].to_numpy(float), ratios, steps, l2)
     return ToxicityModel((learned[0] * ratios).astype(np.float32), learned[1])
 
 
-def regress(buckets: pd.Series, target: np.ndarray, ratios: np.ndarray, steps: int, l2: float = 1e-3) -> tuple[np.ndarray, float]:
+def regress(buckets: pd.Series, target: np.ndarray, ratios: np.ndarray, steps: int, l2: float) -> tuple[np.ndarray, float]:
     """Weight of each bucket and the bias, by accelerated gradient descent on all rows.
 
     Both classes weigh the same in total.
@@ -143,20 +155,21 @@ def score(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
     """Add ``toxicity`` (0 to 1) to ``docs``, from the whole text alone.
 
     A null or empty text has no n-grams and gets the score of the bias; without
-    a model every row has 0.  An earlier column of this name is replaced.
+    a model every row has 0.  Rows that repeat an id or a text are scored alike,
+    each on its own.  An earlier column of this name is replaced.
     """
+    if model is None:
+        return docs.withColumn("toxicity", F.lit(0.0))
+    bits = letter_bits()
 
-    @F.pandas_udf("double")
-    def rate(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = letters_only()
-        wanted = model.weights != 0 if model else None
+    @F.arrow_udf("double")
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table, wanted = letters_only(bits), model.weights != 0
         for texts in batches:
             found = [np.zeros(0)]
-            if model:
-                batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
-                for part, row, bucket in present(batch, table, wanted):
-                    total = np.bincount(row, model.weights[bucket], minlength=part.num_rows) + model.bias
-                    found.append(1 / (1 + np.exp(-np.clip(total, -50, 50))))
-            yield pd.Series(np.concatenate(found) if model else np.zeros(len(texts)))
+            for part, row, bucket in present(pa.RecordBatch.from_arrays([texts], ["text"]), table, wanted):
+                total = np.bincount(row, model.weights[bucket], minlength=part.num_rows) + model.bias
+                found.append(1 / (1 + np.exp(-np.clip(total, -50, 50))))
+            yield pa.array(np.concatenate(found))
 
     return docs.withColumn("toxicity", rate("text"))

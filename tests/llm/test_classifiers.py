@@ -40,7 +40,7 @@ def test_languages_of_held_out_texts(labelled):
 
 
 def test_toxicity_of_held_out_texts(labelled):
-    model = toxicity.fit(labelled.where("doc_id % 3 != 0"))
+    model = toxicity.fit(labelled, labelled.where("doc_id % 3 != 0"))
     rows = toxicity.score(labelled, model).collect()
     held = [r for r in rows if r.doc_id < 900 and r.doc_id % 3 == 0]
     assert len(rows) == 243 and all(0 <= r.toxicity <= 1 for r in rows)
@@ -49,8 +49,8 @@ def test_toxicity_of_held_out_texts(labelled):
 
 def test_nothing_to_learn_from(labelled):
     none = labelled.where("false")
-    assert language_id.fit(none) is None and toxicity.fit(none) is None
-    assert toxicity.fit(labelled.where("toxic = 0")) is None
+    assert language_id.fit(none) is None and toxicity.fit(none, none) is None
+    assert toxicity.fit(labelled, labelled.where("toxic = 0")) is None
     assert {r.lang_pred for r in language_id.predict(labelled, None).collect()} == {"und"}
     assert {r.toxicity for r in toxicity.score(labelled, None).collect()} == {0.0}
     assert language_id.predict(none, language_id.fit(labelled)).count() == 0
