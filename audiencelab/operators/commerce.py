@@ -9,7 +9,7 @@ does not end up in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelab.functions.columns import (
@@ -25,10 +25,13 @@ from audiencelab.functions.columns import (
 )
 from audiencelab.functions.ranking import global_row_number, tile_of
 from audiencelab.functions.sequences import next_in_sequence, time_bucket
+from audiencelab.functions.skew import spread_join
 from audiencelab.functions.trends import label_periods, latest_struct
 
 FUNNEL_EVENTS = ("view_item", "add_to_cart", "begin_checkout")
 ALL_CUSTOMERS = "All customers"
+# Products of a basket whose pairs one task forms.
+LARGE_BASKET = 500
 
 # Raw columns that order the copies of an event sharing user, time and name.
 COPY_ORDER = (
@@ -62,6 +65,12 @@ FLAT_EVENT_COLUMNS = (
 )
 
 
+def session_key() -> Column:
+    """Session of a raw event: its user and session id, NULL without an id."""
+    number = event_param(F.col("event_params"), "ga_session_id", "int_value")
+    return F.concat(F.col("user_pseudo_id"), F.lit("."), number.cast("string"))
+
+
 def flatten_events(raw: DataFrame) -> DataFrame:
     """Typed, flat events with an ``event_id`` and a ``session_key``.
 
@@ -83,11 +92,7 @@ def flatten_events(raw: DataFrame) -> DataFrame:
             "event_name",
             F.col("_copy").cast("string"),
         ).alias("event_id"),
-        F.concat(
-            F.col("user_pseudo_id"),
-            F.lit("."),
-            event_param(params, "ga_session_id", "int_value").cast("string"),
-        ).alias("session_key"),
+        session_key().alias("session_key"),
         parse_shard_date("event_date").alias("event_date"),
         F.timestamp_micros("event_timestamp").alias("event_ts"),
         "event_timestamp",
@@ -197,18 +202,9 @@ def build_sessions(events: DataFrame, purchases: DataFrame) -> DataFrame:
             F.bool_or(name == "begin_checkout").alias("reached_checkout"),
         )
     )
-    revenue = (
-        purchases.where(F.col("session_key").isNotNull())
-        .groupBy("session_key")
-        .agg(
-            F.count(F.lit(1)).alias("_tx"),
-            F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0.0))).alias("_rev"),
-        )
-    )
-    joined = per_session.join(revenue, on="session_key", how="left")
     source = F.coalesce(F.col("_src.event_source"), F.lit("(direct)"))
     medium = F.coalesce(F.col("_src.event_medium"), F.lit("(none)"))
-    return joined.select(
+    rows = per_session.select(
         "session_key",
         "user_pseudo_id",
         F.col("_first.ga_session_id").alias("ga_session_id"),
@@ -227,11 +223,29 @@ def build_sessions(events: DataFrame, purchases: DataFrame) -> DataFrame:
         "reached_view_item",
         "reached_add_to_cart",
         "reached_checkout",
-        F.col("_tx").isNotNull().alias("reached_purchase"),
-        F.coalesce(F.col("_tx"), F.lit(0)).cast("bigint").alias("transactions"),
-        F.coalesce(F.col("_rev"), F.lit(0.0)).alias("revenue_usd"),
         channel_group(source, medium).alias("channel_group"),
     )
+    return with_orders(rows, purchases)
+
+
+def with_orders(sessions: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Set whether each session led to orders, how many, and their revenue."""
+    orders = (
+        purchases.where(F.col("session_key").isNotNull())
+        .groupBy("session_key")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("transactions"),
+            F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0.0))).alias("revenue_usd"),
+        )
+    )
+    own = [c for c in sessions.columns if c not in ("reached_purchase", "transactions", "revenue_usd", "channel_group")]
+    return sessions.select(*own, "channel_group").join(orders, on="session_key", how="left").select(
+        *own,
+        F.col("transactions").isNotNull().alias("reached_purchase"),
+        F.coalesce("transactions", F.lit(0)).cast("bigint").alias("transactions"),
+        F.coalesce("revenue_usd", F.lit(0.0)).alias("revenue_usd"),
+        "channel_group",
+    )
 
 
 def funnel_daily(sessions: DataFrame) -> DataFrame:
@@ -461,28 +475,39 @@ def customer_revenue_trend(weekly: DataFrame) -> DataFrame:
     )
 
 
-def product_affinity(items: DataFrame) -> DataFrame:
+def product_affinity(items: DataFrame, large: int = LARGE_BASKET) -> DataFrame:
     """Support, confidence and lift of every ordered pair of products bought together.
 
     A basket is the set of distinct known item names of one purchase.
     Identical baskets are counted once with a multiplicity before pairs are
-    formed, and pair counts are combined map-side before the shuffle.
+    formed, and pair counts are combined map-side before the shuffle.  The pairs
+    of a basket with more than ``large`` products are formed by several tasks.
     """
     baskets = (
         items.where(F.col("transaction_key").isNotNull() & is_known("item_name"))
         .groupBy("transaction_key")
         .agg(F.array_sort(F.collect_set("item_name")).alias("basket"))
     )
-    shapes = baskets.groupBy("basket").agg(F.count(F.lit(1)).alias("_times"))
+    shapes = baskets.groupBy("basket").agg(
+        F.count(F.lit(1)).alias("_times"), F.min("transaction_key").alias("_shape")
+    )
     n_baskets = shapes.agg(F.sum("_times").alias("_n"))
     singles = (
         shapes.select(F.explode("basket").alias("product"), "_times")
         .groupBy("product")
         .agg(F.sum("_times").alias("_with"))
     )
-    pairs = (
-        shapes.select(F.explode("basket").alias("product_a"), "basket", "_times")
+    is_large = F.size("basket") > large
+    in_one_task = (
+        shapes.where(~is_large)
+        .select(F.explode("basket").alias("product_a"), "basket", "_times")
         .select("product_a", F.explode("basket").alias("product_b"), "_times")
+    )
+    members = shapes.where(is_large).select("_shape", F.explode("basket").alias("product_a"), "_times")
+    others = members.select("_shape", F.col("product_a").alias("product_b"))
+    spread = spread_join(members, others, "_shape", size=large).select("product_a", "product_b", "_times")
+    pairs = (
+        in_one_task.unionByName(spread)
         .where(F.col("product_a") != F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.sum("_times").alias("transactions_with_both"))
@@ -562,9 +587,7 @@ def next_category(
         .groupBy("segment", "from_category", "to_category")
         .agg(F.count(F.lit(1)).alias("transitions"))
     )
-    rank = Window.partitionBy("segment").orderBy(
-        F.col("transitions").desc(), F.col("to_category"), F.col("from_category")
-    )
+    rank = Window.partitionBy("segment", "from_category").orderBy(F.col("transitions").desc(), "to_category")
     return counted.join(base, on=["segment", "from_category"]).select(
         "segment",
         "from_category",
@@ -576,6 +599,31 @@ def next_category(
     )
 
 
+def user_activity(events: DataFrame, purchases: DataFrame) -> DataFrame:
+    """First and last day, sessions and orders of every user.
+
+    Money is summed as decimals, so the sum, and with it the order of equal
+    spenders, doesn't depend on the order in which rows arrive.
+    """
+    activity = events.groupBy("user_pseudo_id").agg(
+        F.min("event_date").alias("first_seen_date"),
+        F.max("event_date").alias("last_seen_date"),
+        F.count_distinct("session_key").cast("bigint").alias("sessions"),
+    )
+    revenue = F.coalesce(F.col("revenue_usd"), F.lit(0.0)).cast("decimal(28,9)")
+    bought = purchases.groupBy("user_pseudo_id").agg(
+        F.max("purchase_date").alias("last_purchase_date"),
+        F.count(F.lit(1)).alias("_tx"),
+        F.sum(revenue).cast("double").alias("_rev"),
+    )
+    return activity.join(bought, on="user_pseudo_id", how="left").select(
+        *activity.columns,
+        "last_purchase_date",
+        F.coalesce("_tx", F.lit(0)).cast("bigint").alias("transactions"),
+        F.coalesce("_rev", F.lit(0.0)).alias("revenue_usd"),
+    )
+
+
 def rfm_churn(
     events: DataFrame,
     purchases: DataFrame,
@@ -589,25 +637,9 @@ def rfm_churn(
     id), computed with exact distributed row numbers rather than a
     single-task ``NTILE`` window.
     """
-    activity = events.groupBy("user_pseudo_id").agg(
-        F.min("event_date").alias("first_seen_date"),
-        F.max("event_date").alias("last_seen_date"),
-        F.count_distinct("session_key").cast("bigint").alias("sessions"),
-    )
-    bought = purchases.groupBy("user_pseudo_id").agg(
-        F.max("purchase_date").alias("last_purchase_date"),
-        F.count(F.lit(1)).cast("bigint").alias("_tx"),
-        F.sum(F.coalesce(F.col("revenue_usd"), F.lit(0.0))).alias("_rev"),
-    )
     day = F.to_date(F.lit(as_of))
-    users = activity.join(bought, on="user_pseudo_id", how="left").select(
-        "user_pseudo_id",
-        "first_seen_date",
-        "last_seen_date",
-        "sessions",
-        "last_purchase_date",
-        F.coalesce("_tx", F.lit(0)).cast("bigint").alias("transactions"),
-        F.coalesce("_rev", F.lit(0.0)).alias("revenue_usd"),
+    users = user_activity(events, purchases).select(
+        "*",
         F.datediff(day, F.col("last_seen_date")).cast("bigint").alias("days_since_last_seen"),
         F.datediff(day, F.col("last_purchase_date")).cast("bigint").alias("days_since_last_purchase"),
     )
@@ -677,12 +709,11 @@ def cohort_retention(sessions: DataFrame) -> DataFrame:
     )
 
 
-def placeholder_share(events: DataFrame) -> DataFrame:
+def placeholder_share(events: DataFrame, items: DataFrame) -> DataFrame:
     """Share of placeholder and obfuscated values in eight key commerce fields.
 
-    One global aggregate over the events computes every count, items
-    included (through array functions, without exploding), and the result
-    row is unpivoted.
+    One global aggregate over the events and one over the exploded items compute
+    every count, and the two result rows are unpivoted together.
     """
     def known_only(c: str):
         v = F.col(c)
@@ -701,14 +732,6 @@ def placeholder_share(events: DataFrame) -> DataFrame:
             F.count_if(cond & F.coalesce(v.isin(*OBFUSCATED), F.lit(False))),
         )
 
-    def item_field(field: str):
-        items = F.coalesce(F.col("items"), F.array())
-        return (
-            F.sum(F.size(items)),
-            F.sum(F.size(F.filter(items, lambda x: is_placeholder(x[field])))),
-            F.sum(F.size(F.filter(items, lambda x: F.coalesce(x[field].isin(*OBFUSCATED), F.lit(False))))),
-        )
-
     specs = [
         ("events", "event_params.source", known_only("event_source")),
         ("events", "event_params.medium", known_only("event_medium")),
@@ -716,13 +739,14 @@ def placeholder_share(events: DataFrame) -> DataFrame:
         ("events", "traffic_source.source", all_rows("first_touch_source")),
         ("events", "traffic_source.medium", all_rows("first_touch_medium")),
         ("purchases", "ecommerce.transaction_id", all_rows("transaction_id", F.col("event_name") == "purchase")),
-        ("items", "items.item_name", item_field("item_name")),
-        ("items", "items.item_category", item_field("item_category")),
+        ("items", "items.item_name", all_rows("item_name")),
+        ("items", "items.item_category", all_rows("item_category")),
     ]
-    aggs = []
-    for i, (_, _, (total, holder, hidden)) in enumerate(specs):
-        aggs += [total.alias(f"t{i}"), holder.alias(f"p{i}"), hidden.alias(f"o{i}")]
-    one_row = events.agg(*aggs)
+    counts: dict[bool, list[Column]] = {True: [], False: []}
+    for i, (grain, _, (total, holder, hidden)) in enumerate(specs):
+        counts[grain == "items"] += [total.alias(f"t{i}"), holder.alias(f"p{i}"), hidden.alias(f"o{i}")]
+    # One row on both sides.
+    one_row = events.agg(*counts[False]).crossJoin(items.agg(*counts[True]))
     rows = F.array(
         *[
             F.struct(

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelab.functions.columns import ratio
+from audiencelab.functions.skew import spread_join
 from audiencelab.functions.trends import label_periods, latest_struct
 
 UNKNOWN = "(unknown)"
@@ -118,7 +119,7 @@ def daily_engagement(items: DataFrame, articles: DataFrame, threshold: float = 0
         F.count_distinct("impression_key").cast("bigint").alias("impressions"),
         F.count(F.lit(1)).cast("bigint").alias("articles_shown"),
         F.count_if(clicked).cast("bigint").alias("clicks"),
-        F.array_sort(F.collect_set(F.when(clicked, F.col("category")))).alias("clicked_categories"),
+        F.count_distinct(F.when(clicked, F.col("category"))).cast("bigint").alias("clicked_categories"),
     )
     labelled = label_periods(
         daily,
@@ -319,6 +320,44 @@ def pre_disengagement_reads(
     )
 
 
+def read_articles(items: DataFrame, history: DataFrame) -> DataFrame:
+    """Distinct (user_id, news_id) that a reader clicked, in the log or before it."""
+    return items.where("clicked").select("user_id", "news_id").union(history.select("user_id", "news_id")).distinct()
+
+
+def winback_articles(clicked: DataFrame, reads: DataFrame, articles: DataFrame, k: int = 10) -> DataFrame:
+    """Up to ``k`` unread articles for each reader of ``reads``, by what other readers of theirs clicked.
+
+    ``clicked`` holds distinct (user_id, news_id), ``reads`` the articles a reader
+    last read.  Two articles are related by the readers who clicked both, over the
+    square root of the product of the readers of each; a candidate's score sums its
+    relation to all of the reader's last articles.  Readers are only followed from
+    these articles, not from every article to every other.  Very active readers and very
+    popular articles are spread over tasks.
+    """
+    seeds = reads.select("user_id", F.col("news_id").alias("seed")).distinct()
+    readers = clicked.groupBy("news_id").agg(F.count(F.lit(1)).alias("readers"))
+    from_seed = clicked.withColumnRenamed("news_id", "seed").join(seeds.select("seed").distinct(), "seed", "left_semi")
+    both = spread_join(clicked, from_seed, "user_id").where("news_id != seed")
+    both = both.groupBy("seed", "news_id").agg(F.count(F.lit(1)).alias("both"))
+    related = (
+        both.join(readers, "news_id")
+        .join(readers.select(F.col("news_id").alias("seed"), F.col("readers").alias("seed_readers")), "seed")
+        .select("seed", "news_id", (F.col("both") / F.sqrt(F.col("readers") * F.col("seed_readers"))).alias("relation"))
+        .join(articles.select("news_id"), "news_id", "left_semi")
+    )
+    scored = spread_join(seeds, related, "seed").groupBy("user_id", "news_id").agg(F.round(F.sum("relation"), 9).alias("score"))
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), "news_id")
+    ranked = (
+        scored.where("score > 0")
+        .join(clicked, ["user_id", "news_id"], "left_anti")
+        .withColumn("rank", F.row_number().over(best).cast("bigint"))
+        .where(F.col("rank") <= k)
+    )
+    named = ranked.join(articles.select("news_id", "category", "title"), "news_id")
+    return named.select("user_id", "rank", "news_id", "category", "title", "score")
+
+
 def content_quality_summary(
     articles: DataFrame, impressions: DataFrame, items: DataFrame, history: DataFrame
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from audiencelab.operators.commerce import ALL_CUSTOMERS, order_categories
 
 ACCOUNT_KEY = "ga4-online-store"
 ACCOUNT_NAME = "Google Merchandise Store - Online Customers"
-NAME_PREFIX = "GA4 Customer "
+CONTACT_PREFIX, LEAD_PREFIX = "GA4 Customer ", "GA4 Visitor "
 ORDER_PREFIX = "GA4 Order "
 MAX_CONTACTS = 400
 MAX_LEADS = 200
@@ -201,7 +201,7 @@ def crm_contacts(people: DataFrame, best: DataFrame, account_key: str = ACCOUNT_
     return contacts.select(
         "user_pseudo_id",
         F.lit(account_key).alias("account_key"),
-        _last_name(NAME_PREFIX).alias("last_name"),
+        _last_name(CONTACT_PREFIX).alias("last_name"),
         F.lit("Web").alias("lead_source"),
         "acquisition_channel",
         "first_seen_date",
@@ -230,7 +230,7 @@ def crm_leads(people: DataFrame) -> DataFrame:
     """Sampled non-purchasers who showed intent, as lead records."""
     return _sampled(people, "Lead").select(
         "user_pseudo_id",
-        _last_name(NAME_PREFIX).alias("last_name"),
+        _last_name(LEAD_PREFIX).alias("last_name"),
         F.lit("Individual").alias("company"),
         F.lit("Web").alias("lead_source"),
         F.lit("Open - Not Contacted").alias("status"),
@@ -289,18 +289,19 @@ def crm_campaign_members(sessions: DataFrame, people: DataFrame) -> DataFrame:
 
 
 def crm_payloads(
-    records: DataFrame, key: str, lookups: dict[str, tuple[str, str]], names: dict[str, str] | None = None
+    records: DataFrame, key: str, lookups: dict[str, tuple[str, str]], names: dict[str, str] | None = None,
+    leave_out: Sequence[str] = (),
 ) -> DataFrame:
     """JSON payload per record: NULLs omitted, dates ISO, lookups nested.
 
     ``lookups`` maps a column to ``(relationship, parent_key)``; that column
     becomes ``{relationship: {parent_key: value}}``, left out entirely when
     the value is NULL.  ``names`` maps columns to the CRM's own field names;
-    others keep theirs.
+    others keep theirs.  Columns of ``leave_out`` aren't part of the payload.
     """
     names = names or {}
     fields: list[Column] = []
-    for name in records.columns:
+    for name in (c for c in records.columns if c not in leave_out):
         if name in lookups:
             relationship, parent_key = lookups[name]
             nested = F.struct(F.col(name).alias(parent_key))
@@ -313,6 +314,66 @@ def crm_payloads(
     )
 
 
+# Standard fields of the CRM by column.
+STANDARD_FIELDS = {
+    "name": "Name", "type": "Type", "industry": "Industry", "status": "Status", "company": "Company",
+    "amount": "Amount", "last_name": "LastName", "lead_source": "LeadSource", "is_active": "IsActive",
+    "start_date": "StartDate", "end_date": "EndDate", "close_date": "CloseDate", "stage": "StageName",
+}
+# Custom fields that don't follow the rule of field_name, by object, or by column for all objects.
+OWN_FIELDS = {
+    "rfm_segment": "RFM_Segment__c",
+    "lifetime_revenue_usd": "Lifetime_Revenue__c",
+    "next_best_category_probability_pct": "Next_Best_Category_Probability__c",
+    ("Campaign", "campaign"): "GA4_Campaign_Name__c",
+    ("Campaign", "revenue_usd"): "GA4_Revenue__c",
+    ("Campaign", "conversion_rate_pct"): "GA4_Conversion_Rate__c",
+    ("Opportunity", "total_item_quantity"): "GA4_Item_Quantity__c",
+}
+# Columns whose custom fields are marked as the shop's: counts, and the keys of records.
+SHOP_COLUMNS = ("sessions", "users", "transactions", "account_key", "campaign_key", "user_pseudo_id", "transaction_id")
+RECORD_KEYS = {
+    "Account": "account_key", "Campaign": "campaign_key", "Contact": "user_pseudo_id",
+    "Lead": "user_pseudo_id", "Opportunity": "transaction_id",
+}
+# Columns that hold the key of a parent record: relationship and parent object.
+PARENTS = {
+    "Contact": {"account_key": ("Account", "Account")},
+    "Opportunity": {
+        "account_key": ("Account", "Account"),
+        "contact_key": ("GA4_Contact__r", "Contact"),
+        "campaign_key": ("Campaign", "Campaign"),
+    },
+    "CampaignMember": {
+        "campaign_key": ("Campaign", "Campaign"), "contact_key": ("Contact", "Contact"), "lead_key": ("Lead", "Lead"),
+    },
+}
+
+
+def field_name(obj: str, column: str) -> str:
+    """Name of a column's field in the CRM: standard, or its capitalised words and ``__c``."""
+    known = STANDARD_FIELDS.get(column) or OWN_FIELDS.get((obj, column)) or OWN_FIELDS.get(column)
+    words = "_".join(word.capitalize() for word in column.split("_"))
+    return known or ("GA4_" if column in SHOP_COLUMNS else "") + words + "__c"
+
+
+def crm_upload_records(obj: str, records: DataFrame) -> DataFrame:
+    """(object, object_order, record_key, payload): upload records of one object, parents by their keys."""
+    if obj == "CampaignMember":
+        key = F.concat_ws("|", "campaign_key", F.coalesce("contact_key", "lead_key"))
+    else:
+        key = F.col(RECORD_KEYS[obj])
+    lookups = {
+        column: (relationship, field_name(parent, RECORD_KEYS[parent]))
+        for column, (relationship, parent) in PARENTS.get(obj, {}).items()
+    }
+    keyed = records.withColumn("record_key", key)
+    names = {column: field_name(obj, column) for column in records.columns}
+    payloads = crm_payloads(keyed, "record_key", lookups, names, leave_out=["record_key"])
+    order = OBJECT_ORDER.index(obj) + 1
+    return payloads.select(F.lit(obj).alias("object"), F.lit(order).cast("bigint").alias("object_order"), "record_key", "payload")
+
+
 def _lower_key(c: str) -> Column:
     return F.lower(F.col(c))
 

@@ -38,14 +38,12 @@ def article_text(title: Column, abstract: Column) -> Column:
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 
 
-def hashing_embed(texts: DataFrame, key: str, text: str, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Deterministic lexical embedding: signed token hashing, L2-normalised.
+def token_sums(texts: DataFrame, key: str, text: str, dim: int = DEFAULT_DIM) -> DataFrame:
+    """(key, sums): each lower-cased word of a text adds +1 or -1, by a second hash, to one of ``dim`` slots.
 
-    Each lower-cased word adds +1 or -1 (by a second hash) to one of ``dim``
-    slots.  Tokens are exploded and summed per ``(key, slot)`` with a hash
-    aggregate, so long texts cost no more than their length and the work
-    spreads over the cluster.  Texts with no word get no row.  It is lexical,
-    not semantic; it stands in where no language model is available.
+    Words are exploded and summed per ``(key, slot)`` with a hash aggregate, so
+    long texts cost no more than their length.  Texts with no word, or whose sums are
+    all 0, get no row.
     """
     tokens = texts.select(
         key, F.explode(F.split(F.lower(F.col(text)), TOKEN_PATTERN)).alias("_t")
@@ -58,11 +56,17 @@ def hashing_embed(texts: DataFrame, key: str, text: str, dim: int = DEFAULT_DIM)
     )
     dense = slots.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("_slot", "_v"))).alias("_m"))
     vector = F.transform(F.sequence(F.lit(0), F.lit(dim - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    norm = F.sqrt(F.aggregate(F.col("_vec"), F.lit(0.0), lambda acc, x: acc + x * x))
-    return (
-        dense.select(key, vector.alias("_vec"))
-        .where(norm > 0)
-        .select(key, F.transform("_vec", lambda x: (x / norm).cast("float")).alias("embedding"))
+    return dense.select(key, vector.alias("sums")).where(F.exists("sums", lambda x: x != 0))
+
+
+def hashing_embed(texts: DataFrame, key: str, text: str, dim: int = DEFAULT_DIM) -> DataFrame:
+    """Deterministic lexical embedding: :func:`token_sums` scaled to length 1.
+
+    It is lexical, not semantic; it stands in where no language model is available.
+    """
+    norm = F.sqrt(F.aggregate("sums", F.lit(0.0), lambda acc, x: acc + x * x))
+    return token_sums(texts, key, text, dim).select(
+        key, F.transform("sums", lambda x: (x / norm).cast("float")).alias("embedding")
     )
 
 
@@ -109,14 +113,15 @@ def _blocks(vectors: DataFrame, key: str, column: str, size: int) -> DataFrame:
     return vectors.select(key, column).mapInPandas(pack, f"{key}s array<{kind}>, dim int, {column} binary")
 
 
-def nearest_articles(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+def nearest_articles(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, digits: int | None = None) -> DataFrame:
     """Exact top-``k`` articles by cosine distance for each query vector.
 
     ``vectors`` has ``news_id, embedding``; ``queries`` has ``query_id,
     query_vector``.  Both are packed into blocks, and each block of queries
     meets each block of articles as one small matrix, so memory does not depend
     on the number of either.  Up to ``k`` articles a query leave each meeting;
-    equal distances go by article id.
+    equal distances go by article id.  With ``digits``, distances are rounded before
+    they are compared.
     """
     articles = _blocks(usable_vectors(vectors, "embedding"), "news_id", "embedding", ARTICLE_BLOCK)
     asked = _blocks(usable_vectors(queries, "query_vector"), "query_id", "query_vector", QUERY_BLOCK)
@@ -132,12 +137,14 @@ def nearest_articles(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) ->
                 # The product's last bits depend on the blocks: what is close to the
                 # k-th place is compared again, number by number.
                 edge = np.partition(near, -k, axis=1)[:, -k] if k < len(held) else np.full(len(wanted), -2.0)
-                q, n = np.nonzero(near >= edge[:, None] - 1e-9)
-                found = pd.DataFrame(
-                    {"query_id": query_ids[q], "news_id": news_ids[n], "distance": 1.0 - (wanted[q] * held[n]).sum(axis=1)}
-                )
+                q, n = np.nonzero(near >= edge[:, None] - slack)
+                distance = 1.0 - (wanted[q] * held[n]).sum(axis=1)
+                if digits is not None:
+                    distance = np.round(distance, digits) + 0.0
+                found = pd.DataFrame({"query_id": query_ids[q], "news_id": news_ids[n], "distance": distance})
                 yield found.sort_values(["query_id", "distance", "news_id"]).groupby("query_id").head(k)
 
+    slack = 1e-9 if digits is None else 1e-9 + 10.0**-digits
     # Blocks, not rows, are paired: every query must be held against every article.
     pairs = asked.select("query_ids", "query_vector", "dim").crossJoin(
         articles.select("news_ids", "embedding", F.col("dim").alias("other_dim"))
@@ -166,6 +173,23 @@ def semantic_search(
     return decorate_hits(hits, items, articles)
 
 
+def question_search(requests: DataFrame, items: DataFrame, articles: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` articles nearest to each typed question, by the words they share.
+
+    Questions and articles are encoded alike, and their unscaled sums are compared
+    in double precision.  A question without words gets no row.
+    """
+    texts = articles.select("news_id", article_text(F.col("title"), F.col("abstract")).alias("text"))
+    asked = requests.where(F.col("kind") == "search").select(F.col("request_id").alias("query_id"), "text")
+    hits = nearest_articles(
+        token_sums(texts, "news_id", "text").withColumnRenamed("sums", "embedding"),
+        token_sums(asked, "query_id", "text").withColumnRenamed("sums", "query_vector"),
+        k,
+        digits=9,
+    )
+    return decorate_hits(hits, items, articles)
+
+
 def decorate_hits(hits: DataFrame, items: DataFrame, articles: DataFrame) -> DataFrame:
     """Add article attributes and engagement (0 when never shown) to search hits."""
     engagement = items.groupBy("news_id").agg(

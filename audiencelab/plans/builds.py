@@ -130,7 +130,7 @@ def build_commerce(
         "next_category": lambda: C.next_category(purchases, items, acquisition),
         "rfm_churn": lambda: C.rfm_churn(ev, purchases, commerce_jobs.AS_OF, commerce_jobs.CHURN_DAYS),
         "cohort_retention": lambda: C.cohort_retention(sessions),
-        "placeholder_share": lambda: C.placeholder_share(ev),
+        "placeholder_share": lambda: C.placeholder_share(ev, items),
     })
     return w.result()
 
@@ -465,6 +465,32 @@ def sync_crm(
     )
 
 
+#: Tables of the CRM objects, parents first.
+CRM_OBJECTS = {
+    "Account": "crm_accounts", "Campaign": "crm_campaigns", "Contact": "crm_contacts",
+    "Lead": "crm_leads", "Opportunity": "crm_opportunities", "CampaignMember": "crm_campaign_members",
+}
+#: Most records that the CRM takes in one upload file.
+RECORDS_PER_FILE = 5000
+
+
+def write_upload_files(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Write a folder of JSON lines per CRM object under ``root``, parents first; returns all records."""
+    for obj in M.OBJECT_ORDER:
+        records = M.crm_upload_records(obj, tables[obj])
+        write_table(records, root, f"crm_records/{obj}")
+        lines = read_written(spark, root, f"crm_records/{obj}").select("payload")
+        lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(table_location(root, f"crm_upload/{obj}"))
+    return reduce(DataFrame.unionByName, [read_written(spark, root, f"crm_records/{obj}") for obj in M.OBJECT_ORDER])
+
+
+def crm_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the CRM tables and write their records as upload files under the CRM's own field names."""
+    with _run(spark) as run:
+        _crm(spark, data_dir, run)
+        return write_upload_files(spark, {obj: read_written(spark, run, t) for obj, t in CRM_OBJECTS.items()}, run)
+
+
 def crm_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the CRM tables, then validate, merge and stage them object by object."""
     with _run(spark) as run:
@@ -473,11 +499,7 @@ def crm_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _sync(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     _crm(spark, data_dir, run)
-    names = {
-        "Account": "crm_accounts", "Campaign": "crm_campaigns", "Contact": "crm_contacts",
-        "Lead": "crm_leads", "Opportunity": "crm_opportunities", "CampaignMember": "crm_campaign_members",
-    }
-    tables = {obj: read_written(spark, run, name) for obj, name in names.items()}
+    tables = {obj: read_written(spark, run, name) for obj, name in CRM_OBJECTS.items()}
     current_contacts = readers.read_table(spark, data_dir, "crm_contacts_export", schemas.CRM_CONTACTS)
     current_members = readers.read_table(spark, data_dir, "crm_members_export", schemas.CRM_MEMBERS)
     results = readers.read_table(spark, data_dir, "crm_load_results", schemas.CRM_LOAD_RESULTS)

@@ -176,4 +176,5 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def placeholder_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.placeholder_share(events(spark, data_dir))
+    ev = shared_events(spark, data_dir)
+    return C.placeholder_share(ev, C.explode_items(ev, C.dedupe_purchases(ev)))

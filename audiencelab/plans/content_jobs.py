@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelab.operators import content as E
+from audiencelab.session import materialize
 from audiencelab.sources import readers
 
 TREND_THRESHOLD = 0.10
@@ -84,6 +85,16 @@ def pre_disengagement_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def winback_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unread articles for each reader who drops off."""
+    imps = materialize(parse_impressions(spark, data_dir), "impressions")
+    items, history, arts = E.explode_impressions(imps), E.click_history(imps), articles(spark, data_dir)
+    status = E.disengagement(imps, items, DISENGAGED_DAYS)
+    reads = E.pre_disengagement_reads(status, items, history, arts, RECENT_READS)
+    clicked = materialize(E.read_articles(items, history), "clicked_articles")
+    return E.winback_articles(clicked, materialize(reads.select("user_id", "news_id"), "last_reads"), arts)
+
+
 def content_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     imps = parse_impressions(spark, data_dir)
     return E.content_quality_summary(

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelab.operators import commerce as C
 from audiencelab.operators import content as E
 from audiencelab.operators import reporting as R
 from audiencelab.plans import commerce_jobs, content_jobs
+from audiencelab.session import materialize
+from audiencelab.sources import readers, schemas
+
+#: First and last shard of each period.
+PERIODS = (("20201101", "20201130"), ("20201201", "20201231"), ("20210101", "20210131"))
 
 
 def _status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +34,16 @@ def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def period_comparison(
+    spark: SparkSession, data_dir: str, periods: Sequence[tuple[str, str]] = PERIODS, churn_days: int = 14
+) -> DataFrame:
+    """Headline metrics of the shop for any shard ranges, each built as if it were all there is."""
+    raw = readers.read_table(spark, data_dir, "web_events", schemas.WEB_EVENTS)
+    ev = materialize(C.flatten_events(R.in_periods(raw, periods)), "flatten_events")
+    purchases = materialize(C.dedupe_purchases(ev), "dedupe_purchases")
+    return R.period_comparison(C.build_sessions(ev, purchases), C.user_activity(ev, purchases), periods, churn_days)
+
+
 def trend_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.trend_distribution(
         commerce_jobs.customer_revenue_trend(spark, data_dir),

@@ -33,6 +33,15 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def question_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.question_search(
+        _requests(spark, data_dir),
+        content_jobs.explode_impressions(spark, data_dir),
+        content_jobs.articles(spark, data_dir),
+        V.TOP_K,
+    )
+
+
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return V.semantic_search_approx(_vectors(spark, data_dir), _requests(spark, data_dir), V.TOP_K)
 

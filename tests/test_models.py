@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -69,6 +70,69 @@ def test_products_bought_together(shop):
     assert pairs["Lamp", "Rug"]["lift"] == pytest.approx(1.5, abs=1e-3)
 
 
+def test_pairs_of_a_huge_basket_are_complete(spark):
+    """A made-up order of 5,000 products beside small ones, spread over several tasks."""
+    goods = [(f"t{o}", f"p{n}") for o, size in ((0, 5000), (1, 3), (2, 2), (3, 3)) for n in range(size)]
+    items = spark.createDataFrame(goods, "transaction_key string, item_name string")
+    pairs = C.product_affinity(items)
+    assert pairs.where("product_a in ('p0', 'p7', 'p4000')").count() == 3 * 4999
+    some = {(r.product_a, r.product_b): r for r in pairs.where("product_a in ('p0', 'p2') and product_b in ('p1', 'p4999')").collect()}
+    assert some["p0", "p1"].transactions_with_both == 4 and some["p2", "p1"].transactions_with_both == 3
+    assert some["p0", "p4999"].transactions_with_both == 1 and some["p0", "p4999"].transactions_with_a == 4
+    small = items.where("transaction_key != 't0'")
+    assert sorted(C.product_affinity(small, large=2).collect()) == sorted(C.product_affinity(small).collect())
+
+
+def test_hidden_values_of_items_count_for_kept_orders_only(shop):
+    found = {(r.grain, r.field): r for r in C.placeholder_share(shop["events"], shop["items"]).collect()}
+    # Two goods viewed or in a cart, five bought; the repeated order's vase counts once.
+    assert found["items", "items.item_name"].total_rows == 7
+    assert found["events", "event_params.source"].obfuscated_rows == 1
+    assert found["purchases", "ecommerce.transaction_id"].total_rows == 4
+
+
+def test_next_categories_are_ranked_from_each_category(spark, shop):
+    """7.1 buys Light and Floor goods, then Decor: one link from each of the two categories."""
+    rows = C.next_category(shop["purchases"], shop["items"], shop["acquisition"]).where("segment = 'All customers'").collect()
+    assert {(r.from_category, r.to_category, r.rank_in_segment, r.probability) for r in rows} == {
+        ("Light", "Decor", 1, 1.0), ("Floor", "Decor", 1, 1.0)
+    }
+
+
+def test_funnel_channels_and_cohorts(shop):
+    days = {(str(r.session_date), r.channel_group): r for r in C.funnel_daily(shop["sessions"]).collect()}
+    first = days["2020-12-01", "Paid Search"]
+    assert (first.sessions, first.view_item_sessions, first.purchase_sessions, first.view_to_cart_rate) == (1, 1, 0, 0.0)
+    assert days["2020-12-04", "Email"].session_conversion_rate == 1.0
+    channels = {r.channel_group: r for r in C.channel_performance(shop["sessions"]).collect()}
+    email, ad = channels["Email"], channels["Paid Search"]
+    assert (email.sessions, email.users, email.transactions, email.revenue_usd) == (2, 2, 2, 200.0)
+    assert (ad.users, ad.converting_sessions, ad.avg_order_value_usd, ad.revenue_per_session_usd) == (1, 1, 15.0, 7.5)
+    weeks = {(str(r.cohort_week), r.week_number): (r.cohort_users, r.active_users) for r in C.cohort_retention(shop["sessions"]).collect()}
+    assert weeks == {("2020-11-30", 0): (3, 3), ("2020-11-30", 1): (3, 1)}
+
+
+def test_revenue_trends(shop):
+    weekly = C.weekly_revenue_trend(shop["purchases"])
+    found = {(r.user_pseudo_id, str(r.week_start)): (r.trend, r.revenue_change_pct) for r in weekly.collect()}
+    assert found == {
+        ("7.1", "2020-11-30"): ("Baseline", None),
+        ("7.1", "2020-12-07"): ("Contraction", pytest.approx(-0.85)),
+        ("7.2", "2020-11-30"): ("Insufficient history", None),
+    }
+    latest = {r.user_pseudo_id: (r.revenue_usd, r.last_week_revenue_usd, r.latest_trend) for r in C.customer_revenue_trend(weekly).collect()}
+    assert latest == {"7.1": (115.0, 15.0, "Contraction"), "7.2": (100.0, 100.0, "Insufficient history")}
+
+
+def test_scores_and_churn(shop):
+    rows = {r.user_pseudo_id: r for r in C.rfm_churn(shop["events"], shop["purchases"], "2021-01-04", 30).collect()}
+    buyer = rows["7.1"]
+    assert (buyer.transactions, buyer.revenue_usd, buyer.days_since_last_purchase, buyer.is_churned) == (2, 115.0, 25, False)
+    assert (buyer.recency_score, buyer.frequency_score, buyer.monetary_score) == (2, 2, 2)
+    assert rows["7.2"].is_lapsed_purchaser is False and rows["7.2"].days_since_last_purchase == 30
+    assert rows["7.3"].rfm_segment == "Non-purchaser" and rows["7.3"].recency_score is None
+
+
 def test_buyers_are_contacts_and_carts_are_leads(shop):
     trend = C.customer_revenue_trend(C.weekly_revenue_trend(shop["purchases"]))
     rfm = C.rfm_churn(shop["events"], shop["purchases"])
@@ -76,6 +140,7 @@ def test_buyers_are_contacts_and_carts_are_leads(shop):
     assert {r["user_pseudo_id"]: r["crm_type"] for r in people.collect()} == {"7.1": "Contact", "7.2": "Contact", "7.3": "Lead"}
     assert M.crm_opportunities(shop["purchases"], people, shop["sessions"]).count() == 3
     assert M.crm_campaigns(shop["sessions"]).count() == 3
+    assert M.crm_leads(people).first().last_name == "GA4 Visitor " + hashlib.md5(b"7.3").hexdigest()[:8]
 
 
 @pytest.fixture(scope="module")
@@ -114,6 +179,9 @@ def test_reader_profiles(spark, news):
         "U71": "Insufficient history",
     }
     daily = E.daily_engagement(news["items"], news["articles"], 0.1)
+    days = {(r.user_id, str(r.activity_date)): r for r in daily.collect()}
+    assert [days["U70", f"2019-11-{d}"].clicked_categories for d in (10, 11)] == [1, 1]
+    assert (days["U70", "2019-11-11"].clicks, days["U70", "2019-11-11"].trend) == (2, "Engagement expansion")
     drift = E.topic_drift(news["items"], news["history"], news["articles"], 3, 0.2)
     reads = E.pre_disengagement_reads(status, news["items"], news["history"], news["articles"], 10)
     asked = ["U70", "U99", "u70", "U70\n"]
