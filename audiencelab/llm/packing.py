@@ -7,7 +7,6 @@ whenever that raises the sum of squared fills, until sequences run empty.
 
 from __future__ import annotations
 
-import json
 import random
 import re
 from collections.abc import Callable, Iterator
@@ -20,8 +19,8 @@ from pyspark.sql import functions as F
 
 from audiencelab.session import materialize
 
-#: Distinct words whose ids a task remembers; beyond it, the memory starts anew.
-WORD_CACHE = 250_000
+#: Bytes of words and ids that a task remembers; beyond it, the memory starts anew.
+WORD_CACHE = 32 << 20
 #: Letters that are composed already and have one lower-case form, and punctuation
 #: that starts no contraction: what most words consist of.
 LETTERS = "".join(map(chr, [*range(65, 91), *range(97, 123), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
@@ -30,6 +29,24 @@ PLAIN_WORD = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 GROUP_PIECES = 50_000
 
 
+class Memory:
+    """Ids of words, forgotten all at once when they take more than ``WORD_CACHE`` bytes."""
+
+    def __init__(self) -> None:
+        self.known, self.size = {"": b""}, 0
+
+    def missing(self, words: set[str]) -> set[str]:
+        """Words to be looked up anew so that all of ``words`` are known."""
+        if self.size > WORD_CACHE:
+            self.known, self.size = {"": b""}, 0
+        return {word for word in words if word not in self.known}
+
+    def add(self, words: list[str], ids: list[bytes]) -> None:
+        self.known.update(zip(words, ids))
+        # Python keeps about 150 bytes beside the text and ids of an entry.
+        self.size += 150 * len(words) + sum(map(len, words)) + sum(map(len, ids))
+
+
 def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """Function from words without spaces to their ids, by the tokenizer of this definition.
 
@@ -42,16 +59,14 @@ def word_encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import WhitespaceSplit
 
     whole = Tokenizer.from_str(definition)
     split, normal = whole.pre_tokenizer, whole.normalizer
     letters = str.maketrans({c: split.pre_tokenize_str(normal.normalize_str(c))[0][0] for c in LETTERS})
-    parts = json.loads(definition)
-    suffix = parts["model"]["end_of_word_suffix"]
-    merging = Tokenizer.from_str(
-        json.dumps(parts | {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}, "added_tokens": []})
-    )
-    vocabulary = merging.get_vocab()
+    merging = Tokenizer(whole.model)
+    merging.pre_tokenizer = WhitespaceSplit()
+    suffix, vocabulary = whole.model.end_of_word_suffix, merging.get_vocab()
     is_end = np.zeros(max(vocabulary.values()) + 1, bool)
     is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
 
@@ -90,18 +105,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, *, capacity: int = 2048,
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_encoder(definition)
-        known: dict[str, bytes] = {"": b""}
+        memory = Memory()
         for batch in batches:
             rows: tuple[list, ...] = ([], [], [], [], [])
             held = 0
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 words = (text.as_py() or "").replace("\n", " ").split(" ")
-                new = [w for w in set(words) if w not in known]
+                new = list(memory.missing(set(words)))
                 if new:
-                    if len(known) > WORD_CACHE:
-                        known = {"": b""}
-                        new = [w for w in set(words) if w]
-                    known.update(zip(new, encode(new)))
+                    memory.add(new, encode(new))
+                known = memory.known
                 ids = b"".join([known[w] for w in words]) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
