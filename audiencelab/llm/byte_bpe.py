@@ -3,26 +3,37 @@
 A corpus repeats its words, so merging runs once per distinct word of the whole
 corpus: texts are split, the distinct words of each block of documents are
 shuffled to where each is encoded, and their ids return to the block, whose
-texts are then put together by position.
+texts are then put together by position.  Words travel in lists, one per block and
+destination, since a row of its own would cost more than most words; texts travel
+compressed, about a megabyte together.
 """
 
 from __future__ import annotations
 
 import base64
+import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencelab.llm.keys import document_key, real_id
+from audiencelab.llm.words import slices
 
 #: How published rank files of this kind split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Consecutive ids that share one word list. Larger blocks repeat fewer words.
 BLOCK_IDS = 4096
+#: Bytes of words a task remembers; beyond them it starts anew, and may send or merge a word again.
+WORD_MEMORY = 32 << 20
+#: Bytes of a block's texts that are compressed together.
+TEXT_BYTES = 1 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,36 +52,72 @@ def encode(docs: DataFrame, ranks_file: str, *, pattern: str = SPLIT_PATTERN) ->
     keyed = docs.select(document_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     keyed = keyed.withColumn("block", F.floor(F.col("key") / BLOCK_IDS))
 
+    sizes = pa.list_(pa.int32())
+    groups = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words that are no tokens by themselves, once per block as long as its rows come together."""
+        """Each block's words that are no tokens by themselves, in lists by where they are encoded."""
         import regex
 
         split = regex.compile(pattern).findall
-        seen: dict[int, set[str]] = {}
+
+        def lists(seen: dict[int, set[str]]) -> Iterator[pa.RecordBatch]:
+            for block, words in seen.items():
+                dealt = defaultdict(list)
+                for word in sorted(words):
+                    if (raw := word.encode()) not in ranks:
+                        dealt[zlib.crc32(raw) % groups].append(word)
+                rows = [(block, group, "".join(w), list(map(len, w))) for group, w in dealt.items()]
+                if rows:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.string(), sizes))],
+                        ["block", "part", "text", "lengths"],
+                    )
+
+        seen, held = defaultdict(set), 0
         for batch in batches:
-            new: list[tuple[int, str]] = []
             for block, text in zip(batch["block"].to_pylist(), batch["text"]):
-                if block not in seen:
-                    seen = {block: set()}
                 fresh = set(split(text.as_py())) - seen[block]
                 seen[block] |= fresh
-                new += [(block, w) for w in fresh if w.encode() not in ranks]
-            blocks, words = zip(*new) if new else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(blocks, pa.int64()), pa.array(words, pa.string())], ["block", "text"])
+                held += sum(map(len, fresh))
+                if held > WORD_MEMORY // 4:
+                    yield from lists(seen)
+                    seen, held = defaultdict(set), 0
+        yield from lists(seen)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by word, so each distinct word is merged once."""
+        """All lists with a word come to one task, which merges it once."""
         from tiktoken import Encoding
 
         merge = Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        last, ids = None, b""
+        merged, held = {}, 0
+        for batch in batches:
+            ids, counts = [], []
+            for text, lengths in zip(batch["text"].to_pylist(), batch["lengths"].to_pylist()):
+                found = []
+                for word in cut(text, lengths):
+                    if word not in merged:
+                        if held > WORD_MEMORY // 4:
+                            merged, held = {}, 0
+                        merged[word] = merge(word)
+                        held += len(word)
+                    found.append(merged[word])
+                ids.append([i for word in found for i in word])
+                counts.append(list(map(len, found)))
+            columns = [batch["block"], batch["text"], batch["lengths"], pa.array(ids, sizes), pa.array(counts, sizes)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "text", "lengths", "ids", "counts"])
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Keys and texts of a block as compressed Arrow streams."""
+        options = pa.ipc.IpcWriteOptions(compression="zstd")
         for batch in batches:
-            out = []
-            for word in batch["text"].to_pylist():
-                if word != last:
-                    last, ids = word, np.array(merge(word), "<u4").tobytes()
-                out.append(ids)
-            yield pa.RecordBatch.from_arrays([batch["block"], batch["text"], pa.array(out, pa.binary())], ["block", "text", "ids"])
+            for block in pc.unique(batch["block"]):
+                for part in slices(batch.filter(pc.equal(batch["block"], block)), size=TEXT_BYTES):
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, part.schema, options=options) as stream:
+                        stream.write_batch(part)
+                    packed = pa.array([sink.getvalue().to_pybytes()], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array([block.as_py()], pa.int64()), packed], ["block", "texts"])
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block's words come first, then its texts."""
@@ -80,33 +127,35 @@ def encode(docs: DataFrame, ranks_file: str, *, pattern: str = SPLIT_PATTERN) ->
         tokens = {token.decode(): np.uint32(rank).tobytes() for token, rank in ranks.items() if whole(token)}
         block, known = None, dict(tokens)
         for batch in batches:
-            keys, found = [], []
-            columns = (batch[c].to_pylist() for c in ("block", "key", "ids"))
-            for (b, key, ids), text in zip(zip(*columns), batch["text"]):
-                if b != block:
-                    block, known = b, dict(tokens)
-                if ids is not None:
-                    known[text.as_py()] = ids
-                else:
-                    keys.append(key)
-                    found.append(b"".join([known[w] for w in split(text.as_py())]))
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-            values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), lists], ["key", "token_ids"])
-
-    words = keyed.select("block", "text").mapInArrow(list_words, "block long, text string")
-    encoded = (
-        words.repartition("text").sortWithinPartitions("text").mapInArrow(encode_words, "block long, text string, ids binary")
+            for row in range(batch.num_rows):
+                b, text, lengths, ids, counts, texts = (column[row] for column in batch.columns)
+                if b.as_py() != block:
+                    block, known = b.as_py(), dict(tokens)
+                if not texts.is_valid:
+                    raw = ids.values.to_numpy().astype("<u4").tobytes()
+                    known.update(zip(cut(text.as_py(), lengths.as_py()), cut(raw, [4 * n for n in counts.as_py()])))
+                    continue
+                part = pa.ipc.open_stream(texts.as_buffer()).read_all()
+                found = [b"".join([known[w] for w in split(t.as_py())]) for t in part["text"]]
+                ends = pa.array(np.cumsum([0, *(len(x) // 4 for x in found)]), pa.int32())
+                lists = pa.ListArray.from_arrays(ends, pa.array(np.frombuffer(b"".join(found), "<i4")))
+                yield pa.RecordBatch.from_arrays([part["key"].combine_chunks(), lists], ["key", "token_ids"])
+
+    words = keyed.select("block", "text").mapInArrow(list_words, "block long, part int, text string, lengths array<int>")
+    encoded = words.repartition("part").mapInArrow(
+        encode_words, "block long, text string, lengths array<int>, ids array<int>, counts array<int>"
     )
-    rows = encoded.withColumn("key", F.lit(None).cast("long")).unionByName(
-        keyed.withColumn("ids", F.lit(None).cast("binary"))
-    )
-    together = rows.repartition("block").sortWithinPartitions("block", F.col("ids").isNull())
+    rows = encoded.unionByName(keyed.mapInArrow(pack_texts, "block long, texts binary"), allowMissingColumns=True)
+    together = rows.repartition("block").sortWithinPartitions("block", F.col("texts").isNotNull())
     ids = together.mapInArrow(assemble, "key long, token_ids array<int>")
     return ids.select(real_id("key").alias("doc_id"), "token_ids")
 
 
+def cut(joined: str | bytes, lengths: list[int]) -> list[str] | list[bytes]:
+    """Consecutive parts of the given lengths."""
+    return [joined[a:b] for a, b in pairwise(accumulate(lengths, initial=0))]
+
+
 def whole(token: bytes) -> bool:
     """True if the token's bytes are a text of their own, not a part of a character."""
     try:
