@@ -171,6 +171,28 @@ def explode_items(events: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def abandoned_carts(items: DataFrame, acquisition: DataFrame) -> DataFrame:
+    """What each user put in the cart or took to checkout and has not bought since, in any session.
+
+    Only known item ids count.  Name, price and time come from the rows without a later
+    purchase: the first known name in binary order, and the highest price of the latest instant.
+    """
+    known = items.where(is_known("item_id"))
+    bought = known.where("event_name = 'purchase'").groupBy("user_pseudo_id", "item_id").agg(F.max("event_ts").alias("_bought"))
+    carts = known.where(F.col("event_name").isin("add_to_cart", "begin_checkout"))
+    left = carts.join(bought, ["user_pseudo_id", "item_id"], "left").where("_bought is null or event_ts > _bought")
+    rows = left.groupBy("user_pseudo_id", "item_id").agg(
+        F.min(F.when(is_known("item_name"), F.col("item_name"))).alias("item_name"),
+        F.when(F.bool_or(F.col("event_name") == "begin_checkout"), "Checkout").otherwise("Add to cart").alias("highest_funnel_stage"),
+        # A missing price sorts below every price.
+        F.max(F.struct("event_ts", "price_usd")).alias("_last"),
+    )
+    return rows.join(acquisition, "user_pseudo_id", "left").select(
+        "user_pseudo_id", "item_id", "item_name", "highest_funnel_stage",
+        F.col("_last.event_ts").alias("last_cart_ts"), F.col("_last.price_usd").alias("price_usd"), "acquisition_channel",
+    )
+
+
 def build_sessions(events: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per session: where it came from, funnel depth and deduplicated revenue.
 

@@ -271,22 +271,14 @@ def disengagement(impressions: DataFrame, items: DataFrame, days: int = 2) -> Da
     )
 
 
-def pre_disengagement_reads(
-    status: DataFrame,
-    items: DataFrame,
-    history: DataFrame,
-    articles: DataFrame,
-    k: int = 10,
-) -> DataFrame:
-    """The last ``k`` articles each Disengaged or Passive reader clicked.
+def last_reads(readers: DataFrame, items: DataFrame, history: DataFrame, k: int = 10) -> DataFrame:
+    """The last ``k`` articles that each of ``readers`` (user_id, engagement_status) clicked.
 
     Logged clicks come first, newest first, then history by recency; ties go
     by article id.  ``row_number() <= k`` lets Spark keep only the top ``k``
     per reader before the shuffle (a group limit), so heavy readers are cheap.
     """
-    at_risk = status.where(F.col("engagement_status").isin("Disengaged", "Passive")).select(
-        "user_id", "engagement_status"
-    )
+    readers = readers.select("user_id", "engagement_status")
     reads = items.where(F.col("clicked")).select(
         "user_id",
         "news_id",
@@ -307,12 +299,24 @@ def pre_disengagement_reads(
     order = Window.partitionBy("user_id").orderBy(
         "_src", F.col("clicked_at").desc(), "_rr", "news_id"
     )
-    ranked = (
-        reads.join(at_risk, on="user_id", how="left_semi")
+    return (
+        reads.join(readers, on="user_id", how="left_semi")
         .withColumn("read_rank", F.row_number().over(order).cast("bigint"))
         .where(F.col("read_rank") <= k)
-        .join(at_risk, on="user_id")
+        .join(readers, on="user_id")
     )
+
+
+def pre_disengagement_reads(
+    status: DataFrame,
+    items: DataFrame,
+    history: DataFrame,
+    articles: DataFrame,
+    k: int = 10,
+) -> DataFrame:
+    """The last ``k`` articles each Disengaged or Passive reader clicked, with what they are about."""
+    at_risk = status.where(F.col("engagement_status").isin("Disengaged", "Passive"))
+    ranked = last_reads(at_risk, items, history, k)
     attrs = articles.select("news_id", "category", "subcategory", "title", "abstract")
     return ranked.join(attrs, on="news_id", how="left").select(
         "user_id", "engagement_status", "read_rank", "news_id", "clicked_at", "source",

@@ -19,6 +19,7 @@ from audiencelab.functions.columns import (
     week_start,
 )
 from audiencelab.operators import commerce as C
+from audiencelab.operators import forecast
 from audiencelab.session import materialize
 from audiencelab.sources import readers, schemas
 
@@ -26,6 +27,7 @@ START, END = readers.DEFAULT_START, readers.DEFAULT_END
 AS_OF = "2021-01-31"
 CHURN_DAYS = 30
 TREND_THRESHOLD = 0.10
+FORECAST_FROM = "2020-12-31"
 
 
 def _raw_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,3 +180,14 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def placeholder_share(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = shared_events(spark, data_dir)
     return C.placeholder_share(ev, C.explode_items(ev, C.dedupe_purchases(ev)))
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods left in carts, for reminder campaigns."""
+    ev = shared_events(spark, data_dir)
+    return C.abandoned_carts(C.explode_items(ev, C.dedupe_purchases(ev)), C.acquisition_channel(ev))
+
+
+def return_forecast(spark: SparkSession, data_dir: str, as_of: str = FORECAST_FROM) -> DataFrame:
+    """Chance of each recent shopper to come back within 30 days after ``as_of``."""
+    return forecast.return_forecast(events(spark, data_dir), as_of, CHURN_DAYS)

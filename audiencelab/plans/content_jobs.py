@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from audiencelab.operators import content as E
+from audiencelab.operators import themes
 from audiencelab.session import materialize
 from audiencelab.sources import readers
 
@@ -95,6 +96,15 @@ def winback_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.winback_articles(clicked, materialize(reads.select("user_id", "news_id"), "last_reads"), arts)
 
 
+def disengagement_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms in the last reads of readers who drop off, compared with engaged readers."""
+    imps = materialize(parse_impressions(spark, data_dir), "impressions")
+    items = E.explode_impressions(imps)
+    readers = E.disengagement(imps, items, DISENGAGED_DAYS).where("engagement_status != 'Insufficient history'")
+    reads = materialize(E.last_reads(readers, items, E.click_history(imps), RECENT_READS), "last_reads")
+    return themes.disengagement_themes(reads, articles(spark, data_dir))
+
+
 def content_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     imps = parse_impressions(spark, data_dir)
     return E.content_quality_summary(

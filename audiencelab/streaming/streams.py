@@ -1,10 +1,11 @@
 """Structured Streaming versions of three jobs, for rows that keep arriving.
 
 Each stream reads its input folder incrementally, keeps its running state in
-Spark's state store under the reliable checkpoint folder, and writes the full
-current result of every micro-batch to a new ``epoch=N`` folder.  A replayed
-epoch rewrites its own folder, so a restart from the checkpoint neither loses
-nor repeats rows; the latest epoch is the current answer.  With
+Spark's state store under the reliable checkpoint folder, and writes the rows that
+a micro-batch changed to a new ``epoch=N`` folder, so that a batch costs what its
+input touches, not what the stream has ever seen.  A replayed epoch rewrites its own
+folder, so a restart from the checkpoint neither loses nor repeats rows; the latest
+row of each key is the current answer.  With
 ``availableNow`` the stream processes what is there and stops, which is how
 the jobs below are run to completion.
 """
@@ -28,28 +29,29 @@ def _stream_id(name: str, source: str) -> str:
     return f"{name}-{hashlib.sha1(source.encode('utf-8')).hexdigest()[:12]}"
 
 
-def run_to_snapshot(stream: DataFrame, name: str, source: str) -> DataFrame:
-    """Run an aggregating stream until its input is consumed; return its latest result."""
+def run_to_snapshot(stream: DataFrame, name: str, source: str, keys: list[str]) -> DataFrame:
+    """Run a stream that aggregates by ``keys`` until its input is consumed; return its latest rows."""
     spark = stream.sparkSession
     sid = _stream_id(name, source)
     checkpoint = f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{sid}"
     out = f"{table_root(spark)}/streams/{sid}"
 
-    def write_epoch(batch: DataFrame, epoch: int) -> None:
+    def write_changes(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out}/epoch={epoch}")
 
     query = (
-        stream.writeStream.outputMode("complete")
-        .foreachBatch(write_epoch)
+        stream.writeStream.outputMode("update")
+        .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .queryName(sid.replace("-", "_"))
         .start()
     )
     query.awaitTermination()
-    epochs = spark.read.parquet(out)
-    latest = epochs.agg(F.max("epoch")).first()[0]
-    return epochs.where(F.col("epoch") == latest).drop("epoch")
+    changes = spark.read.parquet(out)
+    values = [c for c in stream.columns if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_latest"))
+    return latest.select(*keys, "_latest.*")
 
 
 def stream_files(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -99,7 +101,7 @@ def _purchase_state(spark: SparkSession, path: str, name: str) -> DataFrame:
         # Without a transaction id each event is its own order and keeps its own values.
         F.collect_list(F.when(~known, purchase)).alias("_orders"),
     )
-    snapshot = run_to_snapshot(state, name, path)
+    snapshot = run_to_snapshot(state, name, path, ["_key", "_known"])
     orders = F.when(F.col("_known"), F.array("_kept")).otherwise(F.array_sort("_orders"))
     expanded = snapshot.select("_key", "_known", F.posexplode(orders).alias("_n", "_first"))
     return expanded.select(
@@ -139,7 +141,7 @@ def session_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_or(name == "begin_checkout").alias("reached_checkout"),
         )
     )
-    sessions = run_to_snapshot(rollup, "session_rollup", path)
+    sessions = run_to_snapshot(rollup, "session_rollup", path, ["session_key"])
     converted = (
         _purchase_state(spark, path, "session_purchases")
         .where(F.col("session_key").isNotNull())
@@ -162,4 +164,4 @@ def article_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("times_shown"),
         F.count_if(F.col("clicked")).cast("bigint").alias("clicks"),
     )
-    return run_to_snapshot(counts, "article_engagement", path)
+    return run_to_snapshot(counts, "article_engagement", path, ["news_id"])

@@ -125,6 +125,21 @@ def test_unkeyed_purchases_keep_their_values(spark, scratch_dir):
     assert len({r["transaction_key"] for r in found}) == 2
 
 
+def test_a_stream_writes_only_the_rows_that_new_lines_change(spark, scratch_dir):
+    from tests.samples import text_lines
+
+    folder = f"{scratch_dir}/behavior_lines.parquet"
+    shown = [" ".join(f"N{n}-{n % 2}" for n in range(50)), "N3-1 N3-0 N99-0"]
+    for number, articles in enumerate(shown):
+        line = [str(number), "U1", "11/10/2019 8:00:00 AM", "", articles]
+        text_lines(spark, [("train", line)]).write.mode("append").parquet(folder)
+        found = {r.news_id: (r.times_shown, r.clicks) for r in streams.article_engagement_stream(spark, scratch_dir).collect()}
+    assert len(found) == 51 and found["N3"] == (3, 2) and found["N99"] == (1, 0) and found["N5"] == (1, 1)
+    name = streams._stream_id("article_engagement", folder)
+    written = spark.read.parquet(f"{table_root(spark)}/streams/{name}").groupBy("epoch").count().collect()
+    assert sorted(r["count"] for r in written if r["count"]) == [2, 50]
+
+
 def test_full_build_writes_every_table_and_reruns_identically(spark, small_dir):
     root = table_root(spark)
     runs = []
