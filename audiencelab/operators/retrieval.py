@@ -1,11 +1,9 @@
 """Article embeddings, nearest-article search and reader profiles.
 
-Search scores every article against a size-checked table of query vectors:
-the catalogue stays partitioned, each task scores its own articles with
-numpy against the broadcast queries and keeps only its ``k`` best per query,
-and a final per-query top-``k`` merges the partial lists.  For large
-catalogues :func:`semantic_search_approx` narrows the candidates with
-random-hyperplane hashing before scoring exactly.
+Exact search packs articles and queries into blocks and compares block with block;
+each comparison hands on its ``k`` best articles per query, and a final per-query
+top-``k`` merges them.  ``vector_index`` has the approximate search for large
+catalogues.
 """
 
 from __future__ import annotations
@@ -16,7 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 DEFAULT_DIM = 32
 HASHING_MODEL = "token-hash-32"
@@ -97,7 +94,7 @@ def usable_vectors(vectors: DataFrame, column: str) -> DataFrame:
     return vectors.where(v.isNotNull() & (F.size(v) > 0) & nonzero)
 
 
-def _blocks(vectors: DataFrame, key: str, column: str, size: int) -> DataFrame:
+def vector_blocks(vectors: DataFrame, key: str, column: str, size: int) -> DataFrame:
     """Rows of up to ``size`` unit vectors each: their keys, length and numbers."""
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -123,8 +120,8 @@ def nearest_articles(vectors: DataFrame, queries: DataFrame, k: int = TOP_K, dig
     equal distances go by article id.  With ``digits``, distances are rounded before
     they are compared.
     """
-    articles = _blocks(usable_vectors(vectors, "embedding"), "news_id", "embedding", ARTICLE_BLOCK)
-    asked = _blocks(usable_vectors(queries, "query_vector"), "query_id", "query_vector", QUERY_BLOCK)
+    articles = vector_blocks(usable_vectors(vectors, "embedding"), "news_id", "embedding", ARTICLE_BLOCK)
+    asked = vector_blocks(usable_vectors(queries, "query_vector"), "query_id", "query_vector", QUERY_BLOCK)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -205,90 +202,6 @@ def decorate_hits(hits: DataFrame, items: DataFrame, articles: DataFrame) -> Dat
     )
 
 
-# Approximate search.
-
-
-def _hyperplanes(dim: int, tables: int, bits: int, seed: int) -> np.ndarray:
-    return np.random.default_rng(seed).standard_normal((tables, bits, dim))
-
-
-def _signature_udf(tables: int, bits: int, seed: int):
-    """A vectorized UDF giving one bucket code per hash table for each vector.
-
-    Bit ``b`` of table ``t``'s code is set when the vector lies on the
-    non-negative side of hyperplane ``(t, b)``; the planes depend only on the
-    seed and the vector length, so articles and queries share them.
-    """
-    weights = 1 << np.arange(bits)
-
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def signatures(vectors: pd.Series) -> pd.Series:
-        out: list = [None] * len(vectors)
-        lengths = vectors.map(len).to_numpy()
-        for dim in np.unique(lengths):
-            rows = np.flatnonzero(lengths == dim)
-            mat = np.stack(vectors.iloc[rows].to_numpy()).astype(np.float64)
-            planes = _hyperplanes(int(dim), tables, bits, seed)
-            sides = np.einsum("nd,tbd->ntb", mat, planes) >= 0
-            codes = (sides * weights).sum(axis=2).astype(np.int32)
-            for row, code in zip(rows, codes):
-                out[row] = code
-        return pd.Series(out, index=vectors.index, dtype=object)
-
-    return signatures
-
-
-def cosine_distance(a: Column, b: Column) -> Column:
-    """1 - cosine similarity of two float arrays, computed in double."""
-
-    def dot(x: Column, y: Column) -> Column:
-        return F.aggregate(
-            F.zip_with(x, y, lambda p, q: p.cast("double") * q.cast("double")), F.lit(0.0), lambda acc, v: acc + v
-        )
-
-    return F.lit(1.0) - dot(a, b) / (F.sqrt(dot(a, a)) * F.sqrt(dot(b, b)))
-
-
-def semantic_search_approx(
-    vectors: DataFrame,
-    requests: DataFrame,
-    k: int = TOP_K,
-    tables: int = 48,
-    bits: int = 6,
-    seed: int = 7,
-) -> DataFrame:
-    """Approximate top ``k`` per search request via random-hyperplane hashing.
-
-    Articles and queries are hashed into ``tables`` tables of ``2**bits``
-    buckets; a query is scored exactly against the articles sharing a bucket
-    in any table.  Candidates are found by an equi-join of ids on
-    ``(table, signature)`` and made distinct before any vector is attached,
-    so each returned distance is exact and only the candidate set is
-    approximate.
-    """
-    signatures = _signature_udf(tables, bits, seed)
-    arts = usable_vectors(vectors, "embedding").select("news_id", "embedding")
-    qs = (
-        requests.where(F.col("kind") == "search")
-        .transform(lambda d: usable_vectors(d, "query_vector"))
-        .select(F.col("request_id").alias("query_id"), "query_vector")
-    )
-    art_keys = arts.select("news_id", F.posexplode(signatures("embedding")).alias("table", "signature"))
-    query_keys = qs.select("query_id", F.posexplode(signatures("query_vector")).alias("table", "signature"))
-    candidates = query_keys.join(art_keys, on=["table", "signature"]).select("query_id", "news_id").distinct()
-    scored = (
-        candidates.join(qs, on="query_id")
-        .join(arts, on="news_id")
-        .select("query_id", "news_id", cosine_distance(F.col("query_vector"), F.col("embedding")).alias("distance"))
-    )
-    best = Window.partitionBy("query_id").orderBy("distance", "news_id")
-    return (
-        scored.withColumn("rank", F.row_number().over(best).cast("bigint"))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", "news_id", "distance")
-    )
-
-
 # Reader profiles.
 
 

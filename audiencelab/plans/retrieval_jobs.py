@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from audiencelab.operators import content as E
 from audiencelab.operators import retrieval as V
-from audiencelab.operators import sketches
+from audiencelab.operators import sketches, topics, vector_index
 from audiencelab.plans import commerce_jobs, content_jobs
 from audiencelab.sources import readers, schemas
 
@@ -43,7 +43,11 @@ def question_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.semantic_search_approx(_vectors(spark, data_dir), _requests(spark, data_dir), V.TOP_K)
+    return vector_index.semantic_search_approx(_vectors(spark, data_dir), _requests(spark, data_dir), V.TOP_K)
+
+
+def article_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return topics.article_topics(_vectors(spark, data_dir), topics.TOPICS)
 
 
 def reader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
