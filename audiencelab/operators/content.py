@@ -166,15 +166,27 @@ def reader_engagement_trend(daily: DataFrame) -> DataFrame:
 
 
 def category_performance(items: DataFrame, history: DataFrame, articles: DataFrame) -> DataFrame:
-    """Exposure, clicks, reach and past clicks per category and subcategory."""
+    """Exposure, clicks, reach and past clicks per category and subcategory.
+
+    Rows are summed per reader before they are shuffled, so readers are counted as
+    rows; distinct counts side by side would copy each row once per count.
+    """
+    group = ["category", "subcategory"]
     clicked = F.coalesce(F.col("clicked"), F.lit(False))
-    shown = with_category(items, articles).groupBy("category", "subcategory").agg(
-        F.count_distinct("news_id").alias("articles_shown_distinct"),
-        F.count(F.lit(1)).alias("times_shown"),
-        F.count_if(clicked).alias("clicks"),
-        F.count_distinct("user_id").alias("readers_shown"),
-        F.count_distinct(F.when(clicked, F.col("user_id"))).alias("readers_clicked"),
+    readers = with_category(items, articles).groupBy(*group, "user_id").agg(
+        F.count(F.lit(1)).alias("shown"), F.count_if(clicked).alias("clicks")
+    )
+    known = F.col("user_id").isNotNull()
+    reach = readers.groupBy(*group).agg(
+        F.sum("shown").alias("times_shown"),
+        F.count_if(known).alias("readers_shown"),
+        F.count_if(known & (F.col("clicks") > 0)).alias("readers_clicked"),
+        F.sum("clicks").alias("clicks"),
+    )
+    variety = with_category(items.select("news_id").distinct(), articles).groupBy(*group).agg(
+        F.count("news_id").alias("articles_shown_distinct")
     )
+    shown = reach.join(variety, on=group)
     past = with_category(history, articles).groupBy("category", "subcategory").agg(
         F.count(F.lit(1)).alias("history_clicks")
     )

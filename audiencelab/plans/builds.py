@@ -1,7 +1,9 @@
 """Build jobs: rebuild whole groups of tables and write each one.
 
 Every build writes to a run folder of its own and publishes it when complete,
-so builds may overlap and a stopped one changes nothing.  Every model is
+so builds may overlap and a stopped one changes nothing.  ``resume``, the folder
+of a stopped run over the same data, saves the work of the tables it finished:
+they are copied to the new run and only the others are built.  Every model is
 deterministic (ties are broken on full keys, samples come from hashes).  Within
 a group, each model reads the tables written before it, which also cuts the
 query lineage between models.  Shoppers and readers are never joined.
@@ -28,7 +30,16 @@ from audiencelab.operators import retrieval as V
 from audiencelab.plans import commerce_jobs, content_jobs, crm_jobs
 from audiencelab.session import table_root
 from audiencelab.sources import readers, schemas
-from audiencelab.sources.sinks import export_csv, new_run, publish, read_written, table_location, write_table
+from audiencelab.sources.sinks import (
+    export_csv,
+    finished_tables,
+    is_finished,
+    new_run,
+    publish,
+    read_written,
+    table_location,
+    write_table,
+)
 
 COMMERCE_TABLES = (
     "flatten_events", "dedupe_purchases", "explode_items", "build_sessions", "funnel_daily",
@@ -52,9 +63,16 @@ RESULT_SCHEMA = "table_name string, row_count bigint"
 
 
 @contextmanager
-def _run(spark: SparkSession) -> Iterator[str]:
-    """Folder of a new run, published if the block ends well."""
+def _run(spark: SparkSession, resume: str | None = None) -> Iterator[str]:
+    """Folder of a new run, published if the block ends well.
+
+    It starts with the tables that the stopped run ``resume`` finished; that run's folder stays as it is.
+    """
     run = new_run(table_root(spark))
+    if resume:
+        _write_all(spark, run, {
+            name: lambda name=name: read_written(spark, resume, name) for name in finished_tables(spark, resume)
+        })
     yield run
     publish(spark, table_root(spark), run)
 
@@ -63,54 +81,46 @@ def _run(spark: SparkSession) -> Iterator[str]:
 PARALLEL_WRITES = 8
 
 
+def _write_all(spark: SparkSession, run: str, builds: dict[str, Callable[[], DataFrame]]) -> None:
+    """Write tables that don't read each other at once; those the run has already are left as they are.
+
+    One Spark job per table keeps the cluster busy while small tables finish.
+    """
+
+    def write(name: str) -> None:
+        if not is_finished(spark, run, name):
+            write_table(builds[name](), run, name)
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        for future in [pool.submit(write, name) for name in builds]:
+            future.result()
+
+
 class _Writer:
     """Writes models in order and reads each back for the models after it."""
 
-    def __init__(self, spark: SparkSession, root: str, start_at: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.start_at = start_at
-        self.started = start_at is None
         self.counts: list[tuple[str, int]] = []
 
     def put(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        if not self.started and name == self.start_at:
-            self.started = True
-        if self.started:
-            write_table(build(), self.root, name)
-        table = read_written(self.spark, self.root, name)
-        self.counts.append((name, table.count()))
-        return table
+        return self.put_all({name: build})[name]
 
     def put_all(self, builds: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Write independent models at once: one Spark job per table, run concurrently.
-
-        The tables only read tables already written, so their order does not
-        matter; running them together keeps the cluster busy while small
-        tables finish.
-        """
-        todo = list(builds)
-        if not self.started and self.start_at in todo:
-            self.started = True
-        if self.started:
-            with ThreadPoolExecutor(max_workers=min(PARALLEL_WRITES, len(todo))) as pool:
-                for future in [pool.submit(write_table, builds[n](), self.root, n) for n in todo]:
-                    future.result()
-        tables = {}
-        for name in todo:
-            tables[name] = read_written(self.spark, self.root, name)
-            self.counts.append((name, tables[name].count()))
+        """Write models that only read tables written before."""
+        _write_all(self.spark, self.root, builds)
+        tables = {name: read_written(self.spark, self.root, name) for name in builds}
+        self.counts += [(name, table.count()) for name, table in tables.items()]
         return tables
 
     def result(self) -> DataFrame:
         return self.spark.createDataFrame(self.counts, RESULT_SCHEMA)
 
 
-def build_commerce(
-    spark: SparkSession, raw_events: DataFrame, root: str, start_at: str | None = None
-) -> DataFrame:
+def build_commerce(spark: SparkSession, raw_events: DataFrame, root: str) -> DataFrame:
     """Write the fifteen commerce tables from raw shard rows; one result row per table."""
-    w = _Writer(spark, root, start_at)
+    w = _Writer(spark, root)
     ev = w.put("flatten_events", lambda: C.flatten_events(raw_events))
     purchases = w.put("dedupe_purchases", lambda: C.dedupe_purchases(ev))
     base = w.put_all({
@@ -140,8 +150,8 @@ def _commerce(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     return build_commerce(spark, raw, run)
 
 
-def commerce_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _run(spark) as run:
+def commerce_build(spark: SparkSession, data_dir: str, resume: str | None = None) -> DataFrame:
+    with _run(spark, resume) as run:
         return _commerce(spark, data_dir, run)
 
 
@@ -153,8 +163,7 @@ def load_content(spark: SparkSession, news: DataFrame, behaviors: DataFrame, roo
         if n == 0:
             raise ValueError(f"no lines for {name}")
         counts.append((name, n))
-    for name, rows in (("raw_news", news), ("raw_behaviors", behaviors)):
-        write_table(rows, root, name)
+    _write_all(spark, root, {"raw_news": lambda: news, "raw_behaviors": lambda: behaviors})
     return spark.createDataFrame(
         [(name, read_written(spark, root, name).count()) for name, _ in counts], RESULT_SCHEMA
     )
@@ -169,16 +178,14 @@ def _content_load(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     )
 
 
-def content_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _run(spark) as run:
+def content_load(spark: SparkSession, data_dir: str, resume: str | None = None) -> DataFrame:
+    with _run(spark, resume) as run:
         return _content_load(spark, data_dir, run)
 
 
-def build_content(
-    spark: SparkSession, news: DataFrame, behaviors: DataFrame, root: str, start_at: str | None = None
-) -> DataFrame:
+def build_content(spark: SparkSession, news: DataFrame, behaviors: DataFrame, root: str) -> DataFrame:
     """Write the eleven content tables from parsed news and behaviour rows."""
-    w = _Writer(spark, root, start_at)
+    w = _Writer(spark, root)
     first = w.put_all({
         "dedupe_articles": lambda: E.dedupe_articles(news),
         "parse_impressions": lambda: E.parse_impressions(behaviors),
@@ -217,8 +224,8 @@ def _content(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
     )
 
 
-def content_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    with _run(spark) as run:
+def content_build(spark: SparkSession, data_dir: str, resume: str | None = None) -> DataFrame:
+    with _run(spark, resume) as run:
         return _content(spark, data_dir, run)
 
 
@@ -226,9 +233,9 @@ def build_crm(spark: SparkSession, t: crm_jobs.CommerceTables, root: str) -> Dat
     """Write the eight CRM tables from commerce tables; people are sampled by user-id hash."""
     w = _Writer(spark, root)
     # Every column of each person, kept for the objects shaped from them.
-    write_table(
-        M.crm_people(t.rfm, t.acquisition, t.sessions, t.customer_trend), root, "crm_people_profile"
-    )
+    _write_all(spark, root, {
+        "crm_people_profile": lambda: M.crm_people(t.rfm, t.acquisition, t.sessions, t.customer_trend)
+    })
     people = read_written(spark, root, "crm_people_profile")
     best = w.put(
         "next_best_category",
@@ -246,9 +253,9 @@ def build_crm(spark: SparkSession, t: crm_jobs.CommerceTables, root: str) -> Dat
     return w.result()
 
 
-def crm_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def crm_build(spark: SparkSession, data_dir: str, resume: str | None = None) -> DataFrame:
     """Write the commerce tables, then the CRM tables shaped from them."""
-    with _run(spark) as run:
+    with _run(spark, resume) as run:
         return _crm(spark, data_dir, run)
 
 
@@ -297,9 +304,9 @@ def build_reports(
     return w.result()
 
 
-def reporting_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_build(spark: SparkSession, data_dir: str, resume: str | None = None) -> DataFrame:
     """Write the commerce and content tables, then the reports built from them."""
-    with _run(spark) as run:
+    with _run(spark, resume) as run:
         return _reports(spark, data_dir, run)
 
 
@@ -338,9 +345,9 @@ def reporting_export(spark: SparkSession, data_dir: str) -> DataFrame:
         return export_reports(spark, run, run + "/exports")
 
 
-def full_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def full_build(spark: SparkSession, data_dir: str, resume: str | None = None) -> DataFrame:
     """Commerce, content, CRM and reporting, one after another; later groups read earlier tables."""
-    with _run(spark) as run:
+    with _run(spark, resume) as run:
         parts = [_commerce(spark, data_dir, run), _content_load(spark, data_dir, run)]
         raw_news, raw_behaviors = read_written(spark, run, "raw_news"), read_written(spark, run, "raw_behaviors")
         parts.append(build_content(spark, raw_news, raw_behaviors, run))

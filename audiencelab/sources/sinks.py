@@ -37,12 +37,33 @@ def current_run(spark: SparkSession, root: str) -> str:
     return spark.read.parquet(f"{root.rstrip('/')}/published_runs").agg(F.max_by("run", "published_at")).first()[0]
 
 
-def write_table(df: DataFrame, run: str, name: str) -> str:
-    """Write ``df`` as table ``name`` of a run; returns its location.
+def _children(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what a folder holds; none if there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in system.listStatus(path)) if system.exists(path) else []
 
-    A run that is taken up again after a failure writes its tables anew, so they
-    equal those of an uninterrupted one.
-    """
+
+def is_finished(spark: SparkSession, run: str, name: str) -> bool:
+    """Whether table ``name`` of a run is complete: Spark marks it after the last file."""
+    return "_SUCCESS" in _children(spark, table_location(run, name))
+
+
+def finished_tables(spark: SparkSession, run: str) -> list[str]:
+    return [name for name in _children(spark, run) if is_finished(spark, run, name)]
+
+
+def stopped_runs(spark: SparkSession, root: str) -> list[str]:
+    """Folders of runs that were never published, newest first: they stopped, or are still at work."""
+    root = root.rstrip("/")
+    runs = {f"{root}/runs/{name}" for name in _children(spark, f"{root}/runs")}
+    if _children(spark, f"{root}/published_runs"):
+        runs -= {row.run for row in spark.read.parquet(f"{root}/published_runs").select("run").collect()}
+    return sorted(runs, reverse=True)
+
+
+def write_table(df: DataFrame, run: str, name: str) -> str:
+    """Write ``df`` as table ``name`` of a run; returns its location."""
     path = table_location(run, name)
     df.write.mode("overwrite").parquet(path)
     return path

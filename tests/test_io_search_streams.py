@@ -17,7 +17,7 @@ from audiencelab.operators import retrieval as V
 from audiencelab.plans import builds, commerce_jobs, content_jobs, retrieval_jobs
 from audiencelab.session import table_root
 from audiencelab.sources import readers, schemas
-from audiencelab.sources.sinks import current_run, export_csv, read_written
+from audiencelab.sources.sinks import current_run, export_csv, finished_tables, read_written, stopped_runs
 from audiencelab.streaming import streams
 
 
@@ -169,3 +169,29 @@ def test_builds_overlap_and_a_stopped_one_changes_nothing(spark, small_dir, monk
         builds.commerce_build(spark, small_dir)
     assert current_run(spark, table_root(spark)) == published
     assert read_written(spark, published, "cohort_retention").count() > 0
+
+
+def test_a_stopped_build_is_taken_up(spark, small_dir, monkeypatch):
+    def fail(*_):
+        raise RuntimeError("stopped")
+
+    root = table_root(spark)
+    with monkeypatch.context() as broken:
+        broken.setattr(builds.E, "daily_engagement", fail)
+        with pytest.raises(RuntimeError):
+            builds.content_build(spark, small_dir)
+    stopped = stopped_runs(spark, root)[0]
+    done = finished_tables(spark, stopped)
+    assert {"dedupe_articles", "parse_impressions", "explode_impressions", "click_history"} <= set(done)
+    assert "daily_engagement" not in done
+    whole = sorted(map(tuple, builds.content_build(spark, small_dir).collect()))
+    want = current_run(spark, root)
+    with monkeypatch.context() as costly:  # finished tables must not be built again
+        costly.setattr(builds.E, "explode_impressions", fail)
+        costly.setattr(builds.E, "parse_impressions", fail)
+        assert sorted(map(tuple, builds.content_build(spark, small_dir, resume=stopped).collect())) == whole
+    got = current_run(spark, root)
+    assert got not in (want, stopped) and finished_tables(spark, stopped) == done
+    for name, _ in whole:
+        one, other = read_written(spark, want, name), read_written(spark, got, name)
+        assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0
