@@ -98,7 +98,8 @@ def judge(
     docs: DataFrame,
     *,
     host: str = "source",
-    max_documents: int = 20,
+    most_share: float = 0.01,
+    least_documents: int = 20,
     least_left: float = 0.5,
     least_words: int = 10,
     most_repeated_pct: int = 20,
@@ -111,10 +112,12 @@ def judge(
       n_symbols: characters of ``#*$%&|<>``.
     * n_dup_lines: lines with a word that equal an earlier line of the text.
     * n_repeat_words: words in 5-word windows that the text holds twice or more.
-    * left_words: words outside lines that more than ``max_documents`` different
-      documents of the same ``host`` contain.  Lines count as equal if their
-      words are, whatever the case, digits and white space; exact copies of a
-      document count once, as a copied text is not boilerplate.
+    * left_words: words outside frequent lines.  A line is frequent if more than
+      ``most_share`` of the different documents of its ``host`` contain it, and more
+      than ``least_documents`` of them; so a host's growth alone changes no verdict.
+      Lines count as equal if their words are, whatever the case, digits and white
+      space; exact copies of a document count once, as a copied text is not
+      boilerplate.
 
     ``base_failed``: fewer than ``least_words`` words, or over
     ``most_repeated_pct`` percent of them repeated.  ``kept``: not failed, and at
@@ -152,12 +155,15 @@ def judge(
     )
     each = files.select("file", "host", "document", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
     each = each.select("file", "host", "document", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    hosts = files.select("host", "document").distinct().groupBy("host").agg(F.count("*").alias("documents"))
     frequent = (
         each.select("host", "line", "document")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count("*").alias("n"))
-        .where(F.col("n") > max_documents)
+        .where(F.col("n") > least_documents)
+        .join(hosts, "host")
+        .where(F.col("n") > most_share * F.col("documents"))
         .select("host", "line")
     )
     removed = each.join(frequent, ["host", "line"]).groupBy("file").agg(F.sum("words").alias("removed"))

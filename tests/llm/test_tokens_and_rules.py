@@ -134,5 +134,16 @@ def test_documents_of_frequent_lines_go(spark, host, kept):
     rows = [(i, f"{menu.upper() if i % 2 else menu}\nonly{i} here", "h" if host == "same" else f"h{i}") for i in range(6)]
     rows.append((6, " ".join(f"w{i}" for i in range(30)) + f"\n{menu}", "h"))
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    found = {r.doc_id: r.kept for r in line_quality.judge(docs, max_documents=3).collect()}
+    found = {r.doc_id: r.kept for r in line_quality.judge(docs, least_documents=3).collect()}
     assert [found[i] for i in range(6)] == kept and found[6]
+
+
+@pytest.mark.parametrize("others, kept", [(20, False), (700, True)])
+def test_a_line_is_frequent_by_its_share_of_the_host(spark, others, kept):
+    """Six short documents share a menu; the host's other documents don't."""
+    menu = "Home news sport weather and more from all of our many pages"
+    rows = [(i, f"{menu}\nonly{i} here", "h") for i in range(6)]
+    rows += [(i, " ".join(f"w{i}x{n}" for n in range(12)), "h") for i in range(6, 6 + others)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    found = {r.doc_id: r.kept for r in line_quality.judge(docs, least_documents=3).collect()}
+    assert [found[i] for i in range(6)] == [kept] * 6 and all(found[i] for i in range(6, 6 + others))
