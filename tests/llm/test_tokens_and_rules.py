@@ -143,7 +143,9 @@ def test_a_line_is_frequent_by_its_share_of_the_host(spark, others, kept):
     """Six short documents share a menu; the host's other documents don't."""
     menu = "Home news sport weather and more from all of our many pages"
     rows = [(i, f"{menu}\nonly{i} here", "h") for i in range(6)]
-    rows += [(i, " ".join(f"w{i}x{n}" for n in range(12)), "h") for i in range(6, 6 + others)]
+    # Digits are alike in compared lines, so the other documents' words are told apart by letters.
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows += [(i, " ".join(f"w{i}x{n}" for n in range(12)).translate(letters), "h") for i in range(6, 6 + others)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = {r.doc_id: r.kept for r in line_quality.judge(docs, least_documents=3).collect()}
     assert [found[i] for i in range(6)] == [kept] * 6 and all(found[i] for i in range(6, 6 + others))
