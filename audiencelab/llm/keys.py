@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Real ids lie below this value; stand-ins for missing ids lie above it.
@@ -21,3 +21,14 @@ def document_key() -> Column:
 def real_id(column: str) -> Column:
     """The doc_id behind a key: null for a stand-in."""
     return F.when(F.col(column) < MISSING_FROM, F.col(column))
+
+
+def free_names(rows: DataFrame, *names: str) -> list[str]:
+    """Names for helper columns, each made longer until no column of ``rows`` has it."""
+    taken = {column.lower() for column in rows.columns}
+    free = []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        free.append(name)
+    return free

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from audiencelab.llm.keys import free_names
 from audiencelab.session import materialize
 
 #: Bytes of words and ids that a task remembers; beyond it, the memory starts anew.
@@ -225,18 +226,19 @@ def pack(pieces: DataFrame, *, capacity: int = 2048, group_pieces: int = GROUP_P
     pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces")
     groups = max(1, round(pieces.count() / group_pieces))
     keys = [F.col(c) for c, kind in pieces.dtypes if not kind.startswith("map")]
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int"))
+    [group] = free_names(pieces, "_group")
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int"))
 
     def fill(table: pa.Table) -> pa.Table:
         lengths = table["length"].to_numpy()
         bins = exchange(best_fit(lengths, capacity), lengths, capacity)
         sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-        first = table["_group"][0].as_py() << 32
+        first = table[group][0].as_py() << 32
         for number, members in enumerate(bins):
             sequence[members] = first + number
             offset[members] = np.cumsum(lengths[members]) - lengths[members]
-        table = table.drop_columns("_group")
+        table = table.drop_columns(group)
         return table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("_group").applyInArrow(fill, schema)
+    return dealt.groupBy(group).applyInArrow(fill, schema)

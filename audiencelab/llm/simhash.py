@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencelab.llm.graph import components
-from audiencelab.llm.keys import document_key, real_id
+from audiencelab.llm.keys import document_key, free_names, real_id
 from audiencelab.session import materialize
 
 
@@ -155,16 +155,27 @@ def near_duplicates(docs: DataFrame, *, shingle: int = 3, max_bits: int = 3) ->
 
 
 def classes(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """(key, fingerprint, component) per row of ``docs``, by document key."""
+    """(key, fingerprint, component) per row of ``docs``, by document key; a component is its smallest key."""
     prints = materialize(fingerprints(docs, shingle=shingle), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("node"))
-    roots = components(near_links(distinct, max_bits=max_bits))
-    named = distinct.join(roots, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component")
-    )
+    firsts = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
+    grouped = materialize(group_fingerprints(firsts, max_bits), "groups")
+    smallest = grouped.groupBy("group").agg(F.min("first").alias("component"))
+    named = grouped.join(smallest, "group").select("fingerprint", "component")
     return prints.join(named, "fingerprint").select("key", "fingerprint", "component")
 
 
+def group_fingerprints(firsts: DataFrame, max_bits: int) -> DataFrame:
+    """Add each fingerprint's ``group``, the smallest fingerprint reachable over links.
+
+    Fingerprints are their own nodes, as one id may have texts in several groups.
+    """
+    links = near_links(firsts.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits=max_bits)
+    roots = components(links).withColumnRenamed("node", "fingerprint")
+    return firsts.join(roots, "fingerprint", "left").select(
+        *firsts.columns, F.coalesce("component", "fingerprint").alias("group")
+    )
+
+
 def keep_one(docs: DataFrame, *, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` that stay when one document of each group is kept.
 
@@ -174,12 +185,8 @@ def keep_one(docs: DataFrame, *, shingle: int = 3, max_bits: int = 3) -> DataFra
     """
     prints = materialize(fingerprints(docs, shingle=shingle, text_hash=True), "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min(F.struct("key", "text_hash")).alias("first"))
-    # Fingerprints are their own nodes, as one id may have texts in several groups.
-    links = near_links(firsts.select(F.col("fingerprint").alias("node"), "fingerprint"), max_bits=max_bits)
-    roots = components(links).withColumnRenamed("node", "fingerprint")
-    group = F.coalesce("component", "fingerprint").alias("group")
-    kept = firsts.join(roots, "fingerprint", "left").groupBy(group).agg(F.min("first").alias("first"))
-    kept = kept.select(F.col("first.key").alias("_key"), F.col("first.text_hash").alias("_text_hash"))
-    keyed = docs.withColumn("_key", document_key()).withColumn("_text_hash", F.xxhash64("text"))
-    document = ["_key", "_text_hash"]
+    kept = group_fingerprints(firsts, max_bits).groupBy("group").agg(F.min("first").alias("first"))
+    document = key, text_hash = free_names(docs, "_key", "_text_hash")
+    kept = kept.select(F.col("first.key").alias(key), F.col("first.text_hash").alias(text_hash))
+    keyed = docs.withColumn(key, document_key()).withColumn(text_hash, F.xxhash64("text"))
     return keyed.join(kept, document, "left_semi").dropDuplicates(document).drop(*document)

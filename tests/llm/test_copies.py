@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from audiencelab.llm import fingerprints, graph, simhash, substrings
+from audiencelab.llm import fingerprints, graph, packing, simhash, substrings
 from audiencelab.llm.words import buffer_of, span_hashes, spans, window_hashes, word_bytes
 
 
@@ -49,6 +49,22 @@ def test_each_group_keeps_one_where_texts_share_an_id(spark):
     assert sorted(map(tuple, kept)) == [(1, copied), (5, own), (5, other)]
 
 
+def test_texts_that_share_an_id_link_no_groups(spark):
+    one, other = ("first text about ships and the sea", "second text on trees in a wood")
+    rows = [(3, one), (5, one), (5, other), (8, other)]
+    found = simhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == [(3, 3), (5, 3), (5, 5), (8, 5)]
+
+
+def test_columns_named_like_helpers_are_kept(spark):
+    rows = [(1, "same text", "a", 7, 1, 5), (2, "same text", "b", 8, 2, 6), (3, "another one here", "c", 9, 3, 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, _TEXT_HASH int, _group int, length int")
+    assert sorted(map(tuple, simhash.keep_one(docs).collect())) == [rows[0], rows[2]]
+    packed = packing.pack(docs, capacity=20)
+    assert packed.columns == [*docs.columns, "sequence_id", "offset"]
+    assert sorted(tuple(r)[:6] for r in packed.collect()) == rows
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 160)] + [(159, 200), (7, 7)]
     found = {r.node: r.component for r in graph.components(spark.createDataFrame(links, "a long, b long")).collect()}
