@@ -51,6 +51,24 @@ def test_winback_articles_equal_scoring_every_article(spark):
     assert all(got[k][1] == pytest.approx(want[k][1], abs=2e-9) for k in want)
 
 
+def test_winback_scores_few_articles_but_all_that_can_be_best(spark):
+    """A made-up log with groups of readers, and one article that relates to every other."""
+    rng = random.Random(3)
+    clicks = {(f"U{u}", f"N{n}") for u in range(60) for n in range(1, 121) if rng.random() < (0.4 if n % 6 == u % 6 else 0.02)}
+    clicks |= {(f"U{u}", "N0") for u in range(60)}
+    reads = [(u, n) for u, n in sorted(clicks) if n in ("N0", "N6", "N7", "N8", "N9", "N10", "N11")]
+    clicked = spark.createDataFrame(sorted(clicks), "user_id string, news_id string")
+    seeds = spark.createDataFrame(reads, "user_id string, seed string")
+    related = E.related_articles(clicked, seeds, clicked.select("news_id").distinct()).localCheckpoint()
+    every = seeds.join(related, "seed").join(clicked, ["user_id", "news_id"], "left_anti")
+    scores = defaultdict(list)
+    for r in every.groupBy("user_id", "news_id").agg({"relation": "sum"}).collect():
+        scores[r[0]].append((-round(r[2], 9), r[1]))
+    found = {tuple(r) for r in E.winback_candidates(clicked, seeds, related, k=3, strongest=20).collect()}
+    assert {(u, n) for u, s in scores.items() for _, n in sorted(s)[:3]} <= found
+    assert len(found) < sum(map(len, scores.values())) / 2
+
+
 def test_spread_join_pairs_every_row(spark):
     many = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), ("alone", 2), (None, 3)], "k string, a int")
     few = spark.createDataFrame([("hot", i) for i in range(7)] + [("cold", 9), ("other", 9)], "k string, b int")
