@@ -47,6 +47,21 @@ def shop(spark):
     }
 
 
+def test_only_repeated_events_are_shuffled_to_number_them(spark, monkeypatch):
+    """Made-up events: one logged three times, one twice with different goods, two once."""
+    bought = {"order": None, "revenue": 1.0}
+    events = [("7.1", 0, 1, "purchase", AD, bought)] * 3
+    events += [("7.2", 0, 1, "purchase", AD, {**bought, "goods": [g]}) for g in (LAMP, RUG)]
+    events += [("7.3", 0, 1, "purchase", AD, bought), ("7.1", 1, 1, "purchase", AD, bought)]
+    flat = C.flatten_events(shop_events(spark, events))
+    numbers = sorted((r.user_pseudo_id, r.event_date.day, int(r.event_id[-1])) for r in flat.collect())
+    assert numbers == [("7.1", 1, 1), ("7.1", 1, 2), ("7.1", 1, 3), ("7.1", 2, 1), ("7.2", 1, 1), ("7.2", 1, 2), ("7.3", 1, 1)]
+    once = flat._jdf.queryExecution().executedPlan().toString().split("Window")[0]
+    assert "LeftAnti" in once and "hashpartitioning" not in once
+    monkeypatch.setattr(C, "BROADCAST_HASHES", -1)
+    assert sorted(C.flatten_events(shop_events(spark, events)).collect(), key=str) == sorted(flat.collect(), key=str)
+
+
 def test_repeated_orders_count_once(shop):
     found = {r["transaction_key"]: r["revenue_usd"] for r in shop["purchases"].collect()}
     assert found == {"a": 100.0, "b": 15.0, "c": 100.0}
