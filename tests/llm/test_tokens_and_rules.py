@@ -67,6 +67,21 @@ def test_encoding_equals_the_library_and_decodes(odd_docs, no_docs):
     assert byte_bpe.encode(no_docs, path).count() == 0
 
 
+def test_texts_are_sent_once_and_in_blocks(odd_docs, monkeypatch, scratch_dir, spark):
+    odd_docs.write.parquet(f"{scratch_dir}/docs")
+    docs = spark.read.parquet(f"{scratch_dir}/docs")
+    path = jobs.tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    want = Counter((r.doc_id, tuple(r.token_ids)) for r in byte_bpe.encode(docs, path).collect())
+    monkeypatch.setattr(byte_bpe, "BLOCK_WORDS", 20)
+    monkeypatch.setattr(byte_bpe, "STEP", 7)
+    encoded = byte_bpe.encode(docs, path)
+    assert Counter((r.doc_id, tuple(r.token_ids)) for r in encoded.collect()) == want
+    # Words are encoded from the same shuffled rows that hold the texts.
+    frame = encoded.groupBy().count()
+    frame.collect()
+    assert "ReusedExchange" in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_shards_hold_the_mixture(odd_docs, no_docs, scratch_dir, spark):
     rows = sharding.interleave(odd_docs, shards=4).collect()
     assert len(rows) == odd_docs.count()
