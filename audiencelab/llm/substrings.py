@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from audiencelab.llm.keys import document_key
@@ -103,9 +103,9 @@ def later_windows(texts: DataFrame, size: int) -> DataFrame:
     repeated = found.groupBy("seed").count().where("count > 1").select("seed")
     by_text = found.join(repeated, "seed").groupBy(*DOCUMENT).agg(F.collect_set("seed").alias("repeated"))
     windows = candidate_windows(texts.join(by_text, DOCUMENT), size)
-    place = F.struct(*DOCUMENT, "start")
-    first = windows.groupBy("window").agg(F.min(place).alias("first"))
-    later = windows.join(first, "window").where(place != F.col("first"))
+    # Rows that repeat a document have its first place too, hence ranks instead of row numbers.
+    order = F.rank().over(Window.partitionBy("window").orderBy(*DOCUMENT, "start"))
+    later = windows.withColumn("place", order).where("place > 1")
     return later.groupBy(*DOCUMENT).agg(F.collect_set("start").alias("starts"))
 
 

@@ -165,3 +165,10 @@ def test_no_documents(no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
     assert simhash.keep_one(no_docs).count() == 0
     assert substrings.remove_repeats(no_docs).count() == 0
+
+
+def test_windows_are_made_and_compared_once(odd_docs):
+    texts = odd_docs.selectExpr("doc_id as key", "xxhash64(text) as text_hash", "text")
+    plan = substrings.later_windows(texts, 20)._jdf.queryExecution().optimizedPlan().toString()
+    # Seeds are counted and looked up; windows are ordered in the rows that are sent.
+    assert plan.count("MapInArrow") == 3
