@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from audiencelab.functions.ranking import global_row_number, tile_of
 from audiencelab.functions.sequences import next_in_sequence
+from audiencelab.operators import commerce
+from audiencelab.plans import commerce_jobs
 
 
 @pytest.mark.parametrize("n", [1, 2, 4, 5, 6, 7, 11, 59, 300])
@@ -51,3 +53,9 @@ def test_next_in_sequence_equals_lead(spark):
     got = sorted((r["key"], r["nxt"]) for r in ours.collect())
     want = sorted((r["key"], r["nxt"]) for r in brute.collect())
     assert got == want
+
+
+def test_flat_events_lie_in_small_files(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(commerce, "EVENTS_PER_FILE", 100)
+    events = commerce_jobs.shared_events(spark, small_dir)
+    assert events.groupBy(F.input_file_name()).count().where("count > 100").count() == 0
