@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from audiencelab.functions.ranking import global_row_number, tile_of
 from audiencelab.functions.sequences import next_in_sequence
-from audiencelab.operators import commerce
+from audiencelab.operators import commerce, reporting
 from audiencelab.plans import commerce_jobs
 
 
@@ -59,3 +59,25 @@ def test_flat_events_lie_in_small_files(spark, small_dir, monkeypatch):
     monkeypatch.setattr(commerce, "EVENTS_PER_FILE", 100)
     events = commerce_jobs.shared_events(spark, small_dir)
     assert events.groupBy(F.input_file_name()).count().where("count > 100").count() == 0
+
+
+def test_weekly_channels_reads_sessions_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(channel):
+        read.add(1)
+        return channel
+
+    # Made-up sessions of three channels in two weeks.
+    rows = [(f"channel {i % 3}", f"week {i % 2}", i % 4 == 0, i % 2, float(i)) for i in range(12)]
+    sessions = spark.createDataFrame(
+        rows, "channel_group string, session_week string, reached_purchase boolean, transactions long, revenue_usd double"
+    ).withColumn("channel_group", seen("channel_group"))
+    found = {(r.week_start, r.channel): (r.sessions, r.converting_sessions, r.transactions, r.revenue_usd)
+             for r in reporting.weekly_channels(sessions, 1).collect()}
+    assert found == {
+        ("week 0", "channel 2"): (2, 1, 0, 10.0), ("week 1", "channel 2"): (2, 0, 2, 16.0),
+        ("week 0", "Other"): (4, 2, 0, 20.0), ("week 1", "Other"): (4, 0, 4, 20.0),
+    }
+    assert read.value == len(rows)
