@@ -46,7 +46,7 @@ def build_tables(spark: SparkSession, raw: DataFrame, run: str) -> None:
 
     put("purchase_events", raw.where("event_name = 'purchase'"))
     put("session_shards", first_shards(raw))
-    events = materialize(C.flatten_events(raw), "flatten_events")
+    events = commerce_jobs.write_events(raw)
     purchases = put("dedupe_purchases", C.dedupe_purchases(events))
     sessions = put("build_sessions", C.build_sessions(events, purchases))
     put("funnel_daily", C.funnel_daily(sessions))

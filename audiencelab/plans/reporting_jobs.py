@@ -39,7 +39,7 @@ def period_comparison(
 ) -> DataFrame:
     """Headline metrics of the shop for any shard ranges, each built as if it were all there is."""
     raw = readers.read_table(spark, data_dir, "web_events", schemas.WEB_EVENTS)
-    ev = materialize(C.flatten_events(R.in_periods(raw, periods)), "flatten_events")
+    ev = commerce_jobs.write_events(R.in_periods(raw, periods))
     purchases = materialize(C.dedupe_purchases(ev), "dedupe_purchases")
     return R.period_comparison(C.build_sessions(ev, purchases), C.user_activity(ev, purchases), periods, churn_days)
 

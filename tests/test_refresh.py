@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from audiencelab.functions.changes import count_changes
-from audiencelab.plans import refresh
+from audiencelab.operators import commerce
+from audiencelab.plans import commerce_jobs, refresh
 from audiencelab.session import table_root
 from audiencelab.sources.sinks import current_run, new_run, publish, read_written
 from tests.samples import shop_events
@@ -85,3 +86,12 @@ def test_changes_between_versions(spark):
     old = spark.createDataFrame([("a", 1.0, None), ("b", 2.0, "x"), (None, 3.0, "y"), ("d", 4.0, "z")], columns)
     new = spark.createDataFrame([("a", 1.0000000001, None), ("b", 2.0, "changed"), (None, 3.0, "y"), ("e", None, None)], columns)
     assert tuple(count_changes(old, new, ["k"]).first()) == (1, 1, 1)
+
+
+def test_events_are_written_in_small_files_without_page_addresses(spark, raw, monkeypatch):
+    written = []
+    monkeypatch.setattr(commerce_jobs, "materialize", lambda df, *how: written.append((*how, df.columns)) or df)
+    build(spark, raw, shard(0))
+    (label, rows_per_file, columns), = written
+    assert (label, rows_per_file) == ("flatten_events", commerce.EVENTS_PER_FILE)
+    assert "page_location" not in columns
