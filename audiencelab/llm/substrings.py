@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -129,28 +128,35 @@ def remove_repeats(docs: DataFrame, *, size: int = 20) -> DataFrame:
     texts = docs.select(*ids, "text", *[F.col(f"`{c}`").alias(f"_{c}") for c in rest])
     copies = whole_copies(texts)
 
-    @F.pandas_udf("struct<text string, n_words long, n_removed long>")
-    def cut(text: pd.Series, starts: pd.Series, copy: pd.Series) -> pd.DataFrame:
-        rows = []
-        for value, found, whole in zip(text, starts, copy):
-            raw = (value or "").encode()
-            data = np.frombuffer(raw, np.uint8)
-            begin, _ = spans(word_bytes(data), np.array([0, len(data)]))
-            n = len(begin)
-            if whole and n >= size:
-                found = np.arange(n - size + 1)
-            if found is None or not len(found):
-                rows.append((value, n, 0))
-                continue
-            at = np.asarray(found)
-            at = at[at + size <= n]
-            change = np.bincount(at, minlength=n + 1) - np.bincount(at + size, minlength=n + 1)
-            gone = np.cumsum(change)[:n] > 0
-            bounds = np.append(begin, len(data))
-            drop = np.repeat(gone, np.diff(bounds))
-            kept = raw[: bounds[0]] + data[bounds[0] :][~drop].tobytes()
-            rows.append((kept.decode(), n, int(gone.sum())))
-        return pd.DataFrame(rows, columns=["text", "n_words", "n_removed"])
+    result = pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()})
+
+    @F.arrow_udf("struct<text string, n_words long, n_removed long>")
+    def cut(text: pa.Array, starts: pa.Array, copy: pa.Array) -> pa.Array:
+        parts = [pa.array([], result)]
+        for part in slices(pa.RecordBatch.from_arrays([text, starts, copy], ["text", "starts", "copy"])):
+            kept, counts = [], []
+            for value, found, whole in zip(part["text"], part["starts"], part["copy"].to_pylist()):
+                raw = (value.as_py() or "").encode()
+                data = np.frombuffer(raw, np.uint8)
+                begin, _ = spans(word_bytes(data), np.array([0, len(data)]))
+                n = len(begin)
+                at = found.values.to_numpy() if found.is_valid else np.zeros(0, int)
+                if whole and n >= size:
+                    at = np.arange(n - size + 1)
+                if not len(at):
+                    kept.append(raw if value.is_valid else None)
+                    counts.append((n, 0))
+                    continue
+                at = at[at + size <= n]
+                change = np.bincount(at, minlength=n + 1) - np.bincount(at + size, minlength=n + 1)
+                gone = np.cumsum(change)[:n] > 0
+                bounds = np.append(begin, len(data))
+                drop = np.repeat(gone, np.diff(bounds))
+                kept.append(raw[: bounds[0]] + data[bounds[0] :][~drop].tobytes())
+                counts.append((n, int(gone.sum())))
+            columns = [pa.array(kept, pa.binary()).cast(pa.string()), *map(pa.array, zip(*counts))]
+            parts.append(pa.StructArray.from_arrays(columns, fields=list(result)))
+        return pa.concat_arrays(parts)
 
     compared = texts.join(copies, DOCUMENT, "left_anti")
     later = later_windows(compared, size)

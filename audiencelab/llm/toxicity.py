@@ -11,7 +11,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,16 +114,16 @@ def fit(
                 yield pa.RecordBatch.from_arrays([part["doc_id"], part["toxic"], lists], ["doc_id", "toxic", "buckets"])
 
     rows = drawn.mapInArrow(pick, "doc_id long, toxic int, buckets array<int>").toArrow().to_pandas().sort_values("doc_id")
-    learned = regress(rows["buckets"], rows["toxic"].to_numpy(float), ratios, steps, l2)
+    learned = regress(list(rows["buckets"]), rows["toxic"].to_numpy(float), ratios, steps, l2)
     return ToxicityModel((learned[0] * ratios).astype(np.float32), learned[1])
 
 
-def regress(buckets: pd.Series, target: np.ndarray, ratios: np.ndarray, steps: int, l2: float) -> tuple[np.ndarray, float]:
+def regress(buckets: list[np.ndarray], target: np.ndarray, ratios: np.ndarray, steps: int, l2: float) -> tuple[np.ndarray, float]:
     """Weight of each bucket and the bias, by accelerated gradient descent on all rows.
 
     Both classes weigh the same in total.
     """
-    row = np.repeat(np.arange(len(buckets)), buckets.map(len).to_numpy())
+    row = np.repeat(np.arange(len(buckets)), [len(b) for b in buckets])
     used, column = np.unique(np.concatenate([*buckets, np.zeros(0, np.int32)]), return_inverse=True)
     x = ratios[used][column]
     weigh = np.where(target == 1, 0.5 / target.sum(), 0.5 / (1 - target).sum())

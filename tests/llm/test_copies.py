@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -172,3 +175,9 @@ def test_windows_are_made_and_compared_once(odd_docs):
     plan = substrings.later_windows(texts, 20)._jdf.queryExecution().optimizedPlan().toString()
     # Seeds are counted and looked up; windows are ordered in the rows that are sent.
     assert plan.count("MapInArrow") == 3
+
+
+def test_tasks_load_no_pandas():
+    # Each Python worker would hold it, about 45 MB, through all stages.
+    code = "import sys, corpus_pipeline; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code]).returncode == 0
